@@ -117,7 +117,8 @@ def merge_commits(store: DataFrame, positions: DataFrame, group: str) -> DataFra
                            "next_offset",
                            F.lit(None).cast("timestamp").alias("expires_at"))
     kept = before.join(new.select("topic", "partition"), ["topic", "partition"], "left_anti")
-    return kept.unionByName(new)
+    return kept.unionByName(new).select(
+        "consumer_group", "topic", "partition", "next_offset", "expires_at")
 
 
 def consumer_lag(envelopes: DataFrame, commits: DataFrame, group: str, topic: str,
