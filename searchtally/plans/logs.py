@@ -28,9 +28,12 @@ from searchtally.plans.common import (
     log_records,
     valid_log_records,
 )
+from searchtally.session import enable_legacy_charsets, run_dir
+from searchtally.sinks.stream import read_batches
+from searchtally.sinks.tables import write_rolled_files
 from searchtally.sources.logs import decode_legacy_lines
 from searchtally.sources.tables import read_table
-from searchtally.session import enable_legacy_charsets
+from searchtally.streaming.jobs import fan_out
 
 # ---------------------------------------------------------------- cleaning
 
@@ -244,3 +247,36 @@ PUBLISH_RECORDS_SQL = f"""
 SELECT 'weblog' AS topic, CAST(NULL AS VARCHAR) AS key, array_to_string(fields, ',') AS value
 FROM ({SQL_CLEANED_LOG}) WHERE len(fields) = 6
 """
+
+
+# ---------------------------------------------------------------- writing back
+
+
+def log_file_cleaning(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The offline cleaning pass: every line with tabs and spaces turned into
+    commas, written back as one text folder per input file with lines in
+    order.  Returns the cleaned lines (file_name, line_no, value)."""
+    cleaned = normalized_log_lines(spark, base)
+    write_rolled_files(cleaned, out or run_dir(spark, "cleaned-logs"))
+    return cleaned
+
+
+LOG_FILE_CLEANING_SQL = NORMALIZED_LOG_LINES_SQL
+
+
+def collector_fan_out(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge both hosts' cleaned lines and deliver every line to two sinks:
+    the message topic (every line, no key) and the archive (lines with six
+    fields, keyed and resolved as the archive ingest does).  Returns the
+    published messages as read back from the topic sink."""
+    out = out or run_dir(spark, "fan-out")
+    lines = cleaned_log_fields(spark, base).select("file_name", "line_no", "value")
+    fan_out(lines, 0, topic_root=f"{out}/topic", archive_root=f"{out}/archive")
+    return read_batches(spark, f"{out}/topic").select("topic", "key", "value")
+
+
+COLLECTOR_FAN_OUT_SQL = """
+SELECT 'weblog' AS topic, CAST(NULL AS VARCHAR) AS key,
+       translate(value, chr(9) || ' ', ',,') AS value
+FROM search_log
+"""

@@ -29,7 +29,8 @@ from searchtally.operators import offsets as offset_ops
 from searchtally.operators.records import WEBLOG_COLUMNS, parse_weblogs
 from searchtally.operators import user as user_ops
 from searchtally.operators.user import map_records
-from searchtally.plans.common import messages
+from searchtally.plans.common import SQL_WEBLOG_TOPIC, messages
+from searchtally.plans.serving import SQL_TOPIC_TITLE_COUNTS
 from searchtally.session import enable_legacy_charsets, run_dir
 from searchtally.sinks.stream import (
     VersionedServingTable,
@@ -267,3 +268,60 @@ def log_replay_backfill(spark: SparkSession, directory: str, files_per_batch: in
     return _or_empty(lambda: latest_updates(spark, f"{run}/updates", "titleName"),
                      spark, "titleName string, count bigint")
 
+
+
+# ---------------------------------------------------------------- stated results
+
+SEARCH_TERM_COUNT_STREAM_SQL = f"""
+SELECT fields[3] AS titleName, count(*) AS count
+FROM ({SQL_WEBLOG_TOPIC}) WHERE len(fields) >= 6 GROUP BY 1
+"""
+
+SEARCH_COUNT_SERVING_JOB_SQL = f"""
+WITH b AS ({SQL_TOPIC_TITLE_COUNTS})
+SELECT titleName, CAST(count AS BIGINT) AS count FROM served_counts s
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.titleName = s.titleName)
+UNION ALL SELECT titleName, count FROM b
+"""
+
+ARCHIVE_STREAM_INGEST_SQL = f"""
+SELECT id, v.datetime, v.userid, v.searchname, v.retorder, v.cliorder, v.cliurl FROM (
+  SELECT fields[2] || '-' || fields[1] AS id,
+         arg_max({{'datetime': fields[1], 'userid': fields[2], 'searchname': fields[3],
+                  'retorder': fields[4], 'cliorder': fields[5], 'cliurl': fields[6]}},
+                 ("timestamp", "partition", "offset")) AS v
+  FROM ({SQL_WEBLOG_TOPIC}) WHERE len(fields) = 6 GROUP BY 1)
+"""
+
+STREAM_TO_FILES_SQL = f"""
+SELECT "partition", "offset", fields[1] AS datetime, fields[2] AS userid,
+       fields[3] AS searchname, fields[4] AS retorder, fields[5] AS cliorder,
+       fields[6] AS cliurl
+FROM ({SQL_WEBLOG_TOPIC}) WHERE len(fields) >= 6
+"""
+
+OFFSET_RESUME_STREAM_SQL = """
+WITH latest AS (
+  SELECT "partition", arg_max({'n': next_offset, 'e': expires_at}, (committed_at, commit_id)) AS w
+  FROM offset_commits WHERE consumer_group = 'offsetdemo' AND topic = 'log' GROUP BY 1),
+start AS (SELECT "partition", w.n AS start_offset FROM latest
+          WHERE w.e IS NULL OR w.e > TIMESTAMPTZ '2026-07-01 00:00:00+00')
+SELECT decode(m.value) AS context, CAST(m."offset" AS VARCHAR) AS "offset"
+FROM topic_messages m JOIN start s ON s."partition" = m."partition"
+WHERE m.topic = 'log' AND m."offset" >= s.start_offset
+"""
+
+STREAM_FROM_OFFSETS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM topic_messages
+WHERE topic = 'weblog' AND (("partition" = 0 AND "offset" >= 100) OR "partition" = 1)
+"""
+
+SOCKET_WORD_COUNT_STREAM_SQL = """
+SELECT tok AS value, count(*) AS count
+FROM (SELECT unnest(CASE WHEN v IS NULL THEN NULL
+        WHEN v <> '' AND rtrim(v, ' ') = '' THEN []::VARCHAR[]
+        ELSE string_split(rtrim(v, ' '), ' ') END) AS tok
+      FROM (SELECT decode(value) AS v FROM topic_messages WHERE topic = 'wordfeed'))
+GROUP BY 1
+"""

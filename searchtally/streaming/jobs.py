@@ -208,3 +208,30 @@ def count_path_quarantine(lines: DataFrame, keep: tuple[str, ...] = ("partition"
                           ) -> DataFrame:
     """Lines the count path rejects (null or fewer than six fields)."""
     return count_path_rejects(lines, keep=keep)
+
+
+def fan_out(lines: DataFrame, batch_id: int, topic_root: str, archive_root: str,
+            topic: str = "weblog", cache: bool = False) -> None:
+    """Deliver one batch of cleaned lines to both sinks: every line published
+    to ``topic`` without a key, and the lines with six fields archived under
+    their row key (last line per key by file day, file name, line number).
+
+    Usable as a ``foreachBatch`` body (with ``cache`` so the batch is read
+    once); each sink's output is named by the batch id, so a replay rewrites
+    the same files.  ``lines`` has file_name, line_no and the cleaned value.
+    """
+    if cache:
+        lines.persist()
+    try:
+        published = lines.select(F.lit(topic).alias("topic"),
+                                 F.lit(None).cast("string").alias("key"), "value")
+        write_batch(published, topic_root, batch_id)
+        valid, _ = split_by_arity(lines, keep=["file_name", "line_no"])
+        keyed = with_row_key(valid).withColumn(
+            "file_day", F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1))
+        latest = latest_per_key(keyed, "id", ["file_day", "file_name", "line_no"],
+                                list(WEBLOG_COLUMNS))
+        write_batch(latest, archive_root, batch_id)
+    finally:
+        if cache:
+            lines.unpersist()
