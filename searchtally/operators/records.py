@@ -60,8 +60,15 @@ def payload_with_offset(envelopes: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Add ``fields`` (the comma fields of ``column``) and ``n_fields``."""
-    return (lines.withColumn("fields", split_fields(column))
+    """Add ``fields`` (the comma fields of ``column``) and ``n_fields``.
+
+    The split is pinned by a one-row ``inline``: Catalyst would otherwise copy
+    the split expression into every filter and projection that reads the
+    fields and evaluate it once for each, while the generator's output is
+    computed once per line.
+    """
+    pinned = F.inline(F.array(F.struct(split_fields(column).alias("fields"))))
+    return (lines.select("*", pinned)
             .withColumn("n_fields", field_count("fields")))
 
 
