@@ -203,8 +203,16 @@ def tokenize(lines: DataFrame, column: str = "value", keep: Sequence[str] = (),
 
 def format_rows(df: DataFrame, template: str, columns: Sequence[str],
                 name: str = "line") -> DataFrame:
-    """Render each row as text with a ``printf``-style template."""
-    return df.withColumn(name, F.format_string(template, *[F.col(c) for c in columns]))
+    """Render each row as text with a ``printf``-style template.
+
+    As with SQL string concatenation, a null in any rendered column gives a
+    null line rather than the text ``null``.
+    """
+    any_null = F.lit(False)
+    for c in columns:
+        any_null = any_null | F.col(c).isNull()
+    text = F.format_string(template, *[F.col(c) for c in columns])
+    return df.withColumn(name, F.when(any_null, F.lit(None).cast("string")).otherwise(text))
 
 
 def join_fields(records: DataFrame, columns: Sequence[str] = WEBLOG_COLUMNS,

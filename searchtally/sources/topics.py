@@ -100,10 +100,10 @@ def stream_stored_topic(spark: SparkSession, directory: str,
                         glob: str | None = None) -> DataFrame:
     """Stream a stored envelope table (Parquet files under ``directory``).
 
-    Files are taken oldest first and each exactly once; ``glob`` restricts the
-    files of the folder that belong to the topic export.
+    Files are found in sub-folders too, taken oldest first and each exactly
+    once; ``glob`` restricts the files that belong to the topic export.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
