@@ -7,13 +7,14 @@ constants state the same results in DuckDB SQL over the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from searchtally.operators import archive as archive_ops
-from searchtally.operators.counts import ingest_counter
-from searchtally.operators.records import WEBLOG_COLUMNS, with_row_key
-from searchtally.plans.common import SQL_CLEANED_LOG, cleaned_log_fields, log_lines
+from searchtally.functions.text import normalize_delimiters
+from searchtally.operators.counts import COUNTER_COLUMN, COUNTER_ROW
+from searchtally.operators.records import WEBLOG_COLUMNS, with_fields, with_row_key
+from searchtally.plans.common import SQL_CLEANED_LOG, log_lines
 from searchtally.session import run_dir
 from searchtally.sinks.tables import write_archive
 from searchtally.sources.archive import list_tables, register_view
@@ -90,20 +91,28 @@ def ingest_logs_to_archive(spark: SparkSession, base: str, out: str | None = Non
     given).
     """
     out = out or run_dir(spark, "archive-ingest")
-    parsed = cleaned_log_fields(spark, base)
+    received = Observation("lines_received")
+    lines = log_lines(spark, base).observe(received, F.count(F.lit(1)).alias("n"))
+    cleaned = lines.select("host", "file_name", "line_no", F.col("value").alias("raw_value"),
+                           normalize_delimiters("value").alias("value"))
+    parsed = with_fields(cleaned)
     valid = parsed.filter(F.col("n_fields") == len(WEBLOG_COLUMNS)).select(
         "file_name", "line_no",
         F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1).alias("file_day"),
         *[F.get("fields", i).alias(c) for i, c in enumerate(WEBLOG_COLUMNS)])
-    rejected = parsed.filter(~F.coalesce(F.col("n_fields") == len(WEBLOG_COLUMNS),
-                                         F.lit(False)))
     keyed = with_row_key(valid)
     latest = archive_ops.latest_per_key(keyed, "id", ["file_day", "file_name", "line_no"],
                                         WEBLOG_COLUMNS)
+    # The archive write scans every line once; the observation counts them on
+    # the way, so the ingest counter needs no scan of its own.
     write_archive(latest, f"{out}/records")
+    counter = spark.createDataFrame([(COUNTER_ROW, COUNTER_COLUMN, received.get["n"])],
+                                    "id string, qualifier string, count bigint")
+    counter.write.mode("overwrite").parquet(f"{out}/counter")
+    rejected = parsed.filter(~F.coalesce(F.col("n_fields") == len(WEBLOG_COLUMNS),
+                                         F.lit(False)))
     rejected.select("host", "file_name", "line_no", F.col("raw_value").alias("value"),
                     "n_fields").write.mode("overwrite").parquet(f"{out}/rejects")
-    ingest_counter(log_lines(spark, base)).write.mode("overwrite").parquet(f"{out}/counter")
     return spark.read.parquet(f"{out}/records").select("id", *WEBLOG_COLUMNS)
 
 

@@ -280,3 +280,58 @@ SELECT 'weblog' AS topic, CAST(NULL AS VARCHAR) AS key,
        translate(value, chr(9) || ' ', ',,') AS value
 FROM search_log
 """
+
+
+# ---------------------------------------------------------------- collector checks
+
+
+def _previous_line(lines: DataFrame, column: str, name: str) -> DataFrame:
+    """Each line paired with the line before it in the same file.
+
+    An equi-join on (file_name, line_no) against the lines shifted by one, so
+    the work spreads by line and no file is sorted in a single task.
+    """
+    prev = lines.select("file_name", (F.col("line_no") + 1).alias("line_no"),
+                        F.col(column).alias(name))
+    return lines.join(prev, ["file_name", "line_no"], "inner")
+
+
+def replayed_line_report(spark: SparkSession, base: str) -> DataFrame:
+    """Non-empty collector lines that repeat the line before them exactly, the
+    mark of a collector replaying its last line: (file_name, line_no, value)."""
+    lines = log_lines(spark, base).select("file_name", "line_no", "value")
+    paired = _previous_line(lines, "value", "previous")
+    return (paired.filter((F.col("value") != "") & (F.col("value") == F.col("previous")))
+            .select("file_name", "line_no", "value"))
+
+
+REPLAYED_LINE_REPORT_SQL = """
+SELECT c.file_name, c.line_no, c.value
+FROM search_log c JOIN search_log p ON p.file_name = c.file_name AND p.line_no = c.line_no - 1
+WHERE c.value <> '' AND c.value = p.value
+"""
+
+# Access times are HH:MM:SS, so text order is time order.
+ACCESS_TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def late_line_report(spark: SparkSession, base: str) -> DataFrame:
+    """Lines whose access time is earlier than the line before them in the same
+    file (late lines, or previous-day lines at the top of a file):
+    (file_name, line_no, datetime, previous_datetime).  Only lines whose first
+    field is a well-formed time are compared."""
+    parsed = cleaned_log_fields(spark, base)
+    timed = (parsed.select("file_name", "line_no", field("fields", 0).alias("datetime"))
+             .filter(F.col("datetime").rlike(ACCESS_TIME_PATTERN)))
+    paired = _previous_line(timed, "datetime", "previous_datetime")
+    return (paired.filter(F.col("datetime") < F.col("previous_datetime"))
+            .select("file_name", "line_no", "datetime", "previous_datetime"))
+
+
+LATE_LINE_REPORT_SQL = f"""
+WITH t AS (SELECT file_name, line_no, fields[1] AS datetime FROM ({SQL_CLEANED_LOG})
+           WHERE regexp_full_match(fields[1], '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}'))
+SELECT c.file_name, c.line_no, c.datetime, p.datetime AS previous_datetime
+FROM t c JOIN t p ON p.file_name = c.file_name AND p.line_no = c.line_no - 1
+WHERE c.datetime < p.datetime
+"""
