@@ -255,7 +255,7 @@ def term_count_snapshots_per_file(spark: SparkSession, directory: str) -> DataFr
 LEGACY_LINE_SCHEMA = "path string, line_no bigint, raw binary"
 
 
-def log_replay_backfill(spark: SparkSession, directory: str, files_per_batch: int = 4
+def log_replay_backfill(spark: SparkSession, directory: str, files_per_batch: int = 8
                         ) -> DataFrame:
     """Replay an old collector's stored files through the streaming term count,
     a bounded number of files per batch, decoding their GBK bytes once.

@@ -7,8 +7,8 @@ loses input; outputs are written per batch id so a replayed batch changes
 nothing.  ``trigger`` is a processing-time interval such as ``"5 seconds"``
 for a live job, or None for a bounded run over what is present at start.
 
-Aggregation state is kept by the RocksDB state store provider configured in
-:mod:`searchtally.session`, so state with many keys spills to local disk and
+Aggregation state is kept by the RocksDB state store provider (see
+:func:`use_rocksdb_state`), so state with many keys spills to local disk and
 is checkpointed incrementally instead of living on the JVM heap.
 """
 
@@ -40,6 +40,20 @@ from searchtally.sinks.stream import (
 )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming aggregation state in RocksDB unless the session already
+    names a provider: state with many keys then lives on local disk with
+    incremental checkpoints instead of on the JVM heap.  The provider is
+    recorded in a query's checkpoint when it first starts."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _start(writer, trigger: str | None) -> StreamingQuery:
     if trigger:
         return run_until_done(writer.trigger(processingTime=trigger), available_now=False)
@@ -69,6 +83,7 @@ def term_count_stream(lines: DataFrame, out: str, checkpoint: str,
     totals; every batch's updates are stored under its batch id in ``out``.
     ``lines`` has a text column ``value`` of comma-separated fields.
     """
+    use_rocksdb_state(lines.sparkSession)
     counts = search_term_counts(parse_weblogs(lines, keep=keep))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -80,6 +95,7 @@ def term_snapshot_stream(lines: DataFrame, out: str, checkpoint: str,
                          trigger: str | None = None) -> StreamingQuery:
     """Running records per raw search term, the whole table emitted after
     every batch (complete mode), stored under each batch id in ``out``."""
+    use_rocksdb_state(lines.sparkSession)
     counts = search_term_counts(parse_weblogs(lines))
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
@@ -94,6 +110,7 @@ def serving_stream(lines: DataFrame, serving: VersionedServingTable, checkpoint:
     running count per title, and each batch's changed absolute totals upserted
     into the serving table (``sink`` overrides where they go, such as a JDBC
     upsert)."""
+    use_rocksdb_state(lines.sparkSession)
     counts = title_counts(parse_weblogs(lines))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -168,6 +185,7 @@ def word_count_stream(lines: DataFrame, out: str, checkpoint: str,
     """Running word counts, the complete table emitted every trigger and
     stored under each batch id (read the newest with
     :func:`searchtally.sinks.stream.latest_snapshot`)."""
+    use_rocksdb_state(lines.sparkSession)
     counts = word_counts(lines)
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(per_batch_writer(out)))
