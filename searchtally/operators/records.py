@@ -117,6 +117,15 @@ def split_by_arity(lines: DataFrame, keep: Sequence[str] = (),
     return valid, rejected
 
 
+def merge_feeds(*feeds: DataFrame) -> DataFrame:
+    """Merge several hosts' feeds into one, duplicates kept.  A union by
+    column name: no shuffle, each feed's partitions pass through."""
+    merged = feeds[0]
+    for feed in feeds[1:]:
+        merged = merged.unionByName(feed)
+    return merged
+
+
 def clean_lines(raw: DataFrame, column: str = "value") -> DataFrame:
     """Clean raw collector lines, keeping the original as ``raw_value``."""
     return raw.withColumn("raw_value", F.col(column)).withColumn(column, _normalize(column))

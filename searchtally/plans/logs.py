@@ -17,6 +17,7 @@ from searchtally.operators import counts
 from searchtally.operators.records import (
     WEBLOG_COLUMNS,
     join_fields,
+    merge_feeds,
     to_cells,
     with_row_key,
     with_surrogate_key,
@@ -64,7 +65,7 @@ def merged_feeds(spark: SparkSession, base: str) -> DataFrame:
                          "value")
     legacy = transcoded_legacy_lines(spark, base).select(
         F.col("path").alias("source"), F.col("line_no").alias("position"), "value")
-    return hosts.unionByName(legacy)
+    return merge_feeds(hosts, legacy)
 
 
 # ---------------------------------------------------------------- counting
