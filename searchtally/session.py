@@ -29,14 +29,26 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for cluster sessions.  Batch shuffles start wide and adaptive
+# execution merges small partitions up to the advisory size, so one setting
+# serves gigabytes and hundreds of terabytes alike.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "searchtally",
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect.
 
-    ``shuffle_partitions`` should be sized so one shuffle partition holds a
-    few hundred megabytes at the target data size; streaming checkpoints then
-    fix that number for the life of the query.
+    ``shuffle_partitions`` sets the partition count of shuffles.  Streaming
+    aggregations fix it in their checkpoint for the life of the query, so for
+    large state it should be sized up front (a few hundred megabytes of state
+    per partition); batch shuffles are resized by adaptive execution.  A
+    session that is not local also gets :data:`CLUSTER_CONF`.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -47,7 +59,12 @@ def build_session(master: str | None = None, app_name: str = "searchtally",
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not _is_local(spark):
+        for key, value in CLUSTER_CONF.items():
+            if key not in (conf or {}):
+                spark.conf.set(key, value)
+    return spark
 
 
 def enable_legacy_charsets(spark: SparkSession) -> None:

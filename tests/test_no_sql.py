@@ -4,6 +4,7 @@ versions, exact round trips and error bounds."""
 from __future__ import annotations
 
 import os
+import urllib.parse
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,7 +78,7 @@ def test_cleaned_files_round_trip(spark, small_base, tmp_path):
     for folder in sorted(os.listdir(out)):
         if not folder.startswith("file_name="):
             continue
-        name = __import__("urllib.parse").parse.unquote(folder[len("file_name="):])
+        name = urllib.parse.unquote(folder[len("file_name="):])
         parts = sorted(p for p in os.listdir(os.path.join(out, folder)) if p.startswith("part-"))
         text = "".join(open(os.path.join(out, folder, p), encoding="utf-8", newline="").read()
                        for p in parts)

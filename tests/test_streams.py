@@ -3,8 +3,10 @@ offset commits and stream-equals-batch, on small files built here."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from searchtally.operators import offsets as offset_ops
@@ -83,7 +85,7 @@ def test_serving_table_replay_changes_nothing(spark, tmp_path):
 
 def _envelopes(spark, offsets, partition=0):
     rows = [(None, bytearray(f"v{o}".encode()), "log", partition, o,
-             __import__("datetime").datetime(2026, 6, 1), 0) for o in offsets]
+             dt.datetime(2026, 6, 1), 0) for o in offsets]
     return spark.createDataFrame(rows, topic_src.ENVELOPE_SCHEMA)
 
 
@@ -112,7 +114,6 @@ def test_offset_range_start_inclusive_end_exclusive(spark):
     env = _envelopes(spark, range(60))
     got = topic_src.scan_offset_range(env, {"log": {0: 23}}, {"log": {0: 50}})
     assert sorted(r.offset for r in got.collect()) == list(range(23, 50))
-    import pytest
     with pytest.raises(ValueError):
         topic_src.scan_offset_range(env, {"log": {0: -1}})
     with pytest.raises(ValueError):
