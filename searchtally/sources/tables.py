@@ -14,3 +14,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read a stored table.  Later projections and filters are pruned and
     pushed into the Parquet scan by Catalyst."""
     return spark.read.parquet(table_path(base, name))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A table stored in a few large row groups is read by as many tasks, which
+    leaves most cores idle during CPU-heavy parsing.  When the scan has fewer
+    partitions than the default parallelism, the rows are spread round-robin
+    over that many partitions first.  The condition bounds the shuffled data
+    to a few splits' worth, and a large table, which arrives in many splits,
+    is never shuffled here.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
