@@ -253,3 +253,15 @@ def fan_out(lines: DataFrame, batch_id: int, topic_root: str, archive_root: str,
     finally:
         if cache:
             lines.unpersist()
+
+
+def fan_out_stream(lines: DataFrame, topic_root: str, archive_root: str, checkpoint: str,
+                   trigger: str | None = None) -> StreamingQuery:
+    """The collector fan-out as a stream: each micro-batch of cleaned lines
+    (file_name, line_no, value) is cached once and delivered to both the topic
+    and the archive under its batch id (:func:`fan_out`)."""
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        fan_out(batch, batch_id, topic_root, archive_root, cache=True)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
+    return _start(writer, trigger)

@@ -150,3 +150,38 @@ def test_serving_stream_equals_batch_upsert(spark, small_base, tmp_path):
     want = upsert_counts(served_counts(spark, small_base),
                          title_counts(parse_weblogs(common.topic_text(spark, small_base, "weblog"))))
     assert got == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_serving_job_survives_restart(spark, tmp_path):
+    src = str(tmp_path / "in")
+    os.makedirs(src)
+    initial = str(tmp_path / "initial")
+    # Made-up serving rows: one title the stream will update, one it will not.
+    spark.createDataFrame([("a", 100), ("kept", 7)], "titleName string, count int") \
+        .write.parquet(initial)
+    table = VersionedServingTable(str(tmp_path / "serving"), initial)
+    ckpt = str(tmp_path / "ckpt")
+    _write_file(spark, src, "f1", ["[a]", "a", "b"], 1_700_000_000)
+    jobs.serving_stream(_cleaned_stream(spark, src), table, ckpt)
+    first = {r.titleName: r["count"] for r in table.current(spark).collect()}
+    assert first == {"a": 2, "b": 1, "kept": 7}
+    _write_file(spark, src, "f2", ["a", "[c]"], 1_700_000_100)
+    jobs.serving_stream(_cleaned_stream(spark, src), table, ckpt)
+    second = {r.titleName: r["count"] for r in table.current(spark).collect()}
+    assert second == {"a": 3, "b": 1, "c": 1, "kept": 7}
+
+
+def test_fan_out_stream_delivers_every_line_to_both_sinks(spark, tmp_path):
+    src = str(tmp_path / "in")
+    os.makedirs(src)
+    _write_file(spark, src, "f1", ["[a]", "[b]"], 1_700_000_000)
+    _write_file(spark, src, "f2", ["[a] x"], 1_700_000_100)
+    lines = _cleaned_stream(spark, src).select("file_name", "line_no", "value")
+    topic, archive = str(tmp_path / "topic"), str(tmp_path / "archive")
+    jobs.fan_out_stream(lines, topic, archive, str(tmp_path / "ckpt"))
+    published = read_batches(spark, topic).collect()
+    assert len(published) == 3 and {r.topic for r in published} == {"weblog"}
+    # Both valid lines share the user and second, so the later one is archived;
+    # the seven-field line is published but not archived.
+    archived = read_batches(spark, archive).collect()
+    assert [(r.id, r.searchname) for r in archived] == [("u1-10:00:00", "[b]")]
