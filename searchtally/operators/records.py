@@ -126,11 +126,6 @@ def merge_feeds(*feeds: DataFrame) -> DataFrame:
     return merged
 
 
-def clean_lines(raw: DataFrame, column: str = "value") -> DataFrame:
-    """Clean raw collector lines, keeping the original as ``raw_value``."""
-    return raw.withColumn("raw_value", F.col(column)).withColumn(column, _normalize(column))
-
-
 def with_row_key(records: DataFrame, user: str = "userid", time: str = "datetime",
                  name: str = "id") -> DataFrame:
     """Add the archive row key ``userid-datetime``.

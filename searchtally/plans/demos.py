@@ -34,11 +34,12 @@ GROUP BY 1
 """
 
 
-def student_score_join(spark: SparkSession, base: str) -> DataFrame:
+def student_score_join(spark: SparkSession, base: str, show: bool = False) -> DataFrame:
     """Names joined to scores on an integer id, each pair rendered as a line.
 
     Customers stand in for students (id, name) and orders for scores
-    (id = customer key, score = order key).
+    (id = customer key, score = order key).  With ``show`` every joined line
+    is printed, a partition at a time.
     """
     names = read_table(spark, base, "customer").select(
         F.col("c_custkey").cast("bigint").alias("id"), F.col("c_name").alias("name"))
@@ -46,7 +47,10 @@ def student_score_join(spark: SparkSession, base: str) -> DataFrame:
         F.col("o_custkey").cast("bigint").alias("id"),
         F.col("o_orderkey").cast("bigint").alias("score"))
     joined = join_by_key(names, scores, "id")
-    return format_rows(joined, STUDENT_LINE_TEMPLATE, ["id", "name", "score"])
+    lines = format_rows(joined, STUDENT_LINE_TEMPLATE, ["id", "name", "score"])
+    if show:
+        print_lines(lines)
+    return lines
 
 
 STUDENT_SCORE_JOIN_SQL = """

@@ -6,10 +6,10 @@ constants state the same results in DuckDB SQL over the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchtally.functions.text import field, strip_brackets, utf8_text
+from searchtally.functions.text import strip_brackets, utf8_text
 from searchtally.operators import offsets as offset_ops
 from searchtally.operators.counts import batch_word_counts
 from searchtally.operators.records import (
@@ -184,17 +184,22 @@ FROM ({SQL_WORDFEED_TOKENS})
 
 
 def topic_batch_word_counts(spark: SparkSession, base: str, topic: str = WORDFEED_TOPIC,
-                            interval: str = "5 seconds") -> DataFrame:
+                            interval: str = "5 seconds", show: int = 0) -> DataFrame:
     """Token counts within each 5-second interval of the word feed, nothing
     carried over between intervals: (batch_start, value, count).
 
     The interval is taken from the record timestamp, the stored stand-in for
-    a 5-second processing-time trigger.
+    a 5-second processing-time trigger.  With ``show`` the first ``show``
+    counts of each interval are printed; the live version is
+    :func:`searchtally.streaming.jobs.batch_word_count_stream`.
     """
     msgs = messages(spark, base).filter(F.col("topic") == topic)
     lines = msgs.select(F.window("timestamp", interval).start.alias("batch_start"),
                         utf8_text("value").alias("value"))
-    return batch_word_counts(lines, "batch_start")
+    counts = batch_word_counts(lines, "batch_start")
+    if show:
+        print_batch_heads(counts, show)
+    return counts
 
 
 TOPIC_BATCH_WORD_COUNTS_SQL = """
@@ -208,11 +213,16 @@ GROUP BY 1, 2
 
 
 def print_batch_heads(counts: DataFrame, n: int = 10) -> None:
-    """Print up to ``n`` counts of each batch, batches in time order."""
-    from pyspark.sql import Window
+    """Print up to ``n`` counts of each batch, batches in time order.
+
+    The heads are picked per batch by a window partitioned by batch and reach
+    the driver a partition at a time.
+    """
     w = Window.partitionBy("batch_start").orderBy(F.col("count").desc(), "value")
     heads = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
-    heads.orderBy("batch_start", "_r").drop("_r").show(truncate=False)
+    for row in heads.orderBy("batch_start", "_r").toLocalIterator():
+        print(row["batch_start"], row["value"], row["count"], sep="\t")
+
 
 # ---------------------------------------------------------------- checks
 

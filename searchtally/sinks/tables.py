@@ -7,7 +7,6 @@ only reruns its tasks; a job's folder is complete once Spark has committed it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_archive(records: DataFrame, path: str, key: str = "id") -> None:
@@ -42,8 +41,3 @@ def write_table_version(df: DataFrame, root: str, version: int) -> None:
     version again leaves the table as it was.
     """
     df.write.mode("overwrite").parquet(f"{root}/v={version}")
-
-
-def with_nulls_as(df: DataFrame, column: str, value) -> DataFrame:
-    """Replace nulls in ``column`` by ``value``."""
-    return df.withColumn(column, F.coalesce(F.col(column), F.lit(value)))

@@ -26,7 +26,6 @@ from searchtally.operators.archive import latest_per_key
 from searchtally.operators.counts import search_term_counts, title_counts, word_counts
 from searchtally.operators.records import (
     WEBLOG_COLUMNS,
-    clean_titles,
     count_path_rejects,
     parse_weblogs,
     split_by_arity,
@@ -217,11 +216,6 @@ def files_stream(records: DataFrame, out: str, checkpoint: str,
     return _start(writer, trigger)
 
 
-def title_records(lines: DataFrame) -> DataFrame:
-    """Records with their cleaned title, for jobs that count titles."""
-    return clean_titles(parse_weblogs(lines))
-
-
 def count_path_quarantine(lines: DataFrame, keep: tuple[str, ...] = ("partition", "offset")
                           ) -> DataFrame:
     """Lines the count path rejects (null or fewer than six fields)."""
