@@ -34,6 +34,7 @@ from searchtally.plans.serving import SQL_TOPIC_TITLE_COUNTS
 from searchtally.session import enable_legacy_charsets, run_dir
 from searchtally.sinks.stream import (
     VersionedServingTable,
+    await_done,
     latest_snapshot,
     latest_updates,
     read_batches,
@@ -70,8 +71,10 @@ def search_term_count_stream(spark: SparkSession, base: str) -> DataFrame:
     topic in update mode, with unparseable messages quarantined."""
     run = run_dir(spark, "term-count-stream")
     lines = jobs.weblog_text(topic_stream(spark, base))
-    jobs.quarantine(jobs.count_path_quarantine(lines), f"{run}/rejects", f"{run}/ckpt-rejects")
+    rejects = jobs.quarantine(jobs.count_path_quarantine(lines), f"{run}/rejects",
+                              f"{run}/ckpt-rejects", wait=False)
     jobs.term_count_stream(lines, f"{run}/updates", f"{run}/ckpt-counts")
+    await_done(rejects)
     return _or_empty(lambda: latest_updates(spark, f"{run}/updates", "titleName"),
                      spark, "titleName string, count bigint")
 
@@ -82,9 +85,11 @@ def search_count_serving_job(spark: SparkSession, base: str) -> DataFrame:
     the serving table, rejects quarantined.  Returns the serving table."""
     run = run_dir(spark, "serving-job")
     lines = jobs.weblog_text(topic_stream(spark, base))
-    jobs.quarantine(jobs.count_path_quarantine(lines), f"{run}/rejects", f"{run}/ckpt-rejects")
+    rejects = jobs.quarantine(jobs.count_path_quarantine(lines), f"{run}/rejects",
+                              f"{run}/ckpt-rejects", wait=False)
     serving = VersionedServingTable(f"{run}/serving", table_path(base, "served_counts"))
     jobs.serving_stream(lines, serving, f"{run}/ckpt-serving")
+    await_done(rejects)
     return serving.current(spark)
 
 

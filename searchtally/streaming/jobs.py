@@ -53,10 +53,10 @@ def use_rocksdb_state(spark) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _start(writer, trigger: str | None) -> StreamingQuery:
+def _start(writer, trigger: str | None, wait: bool = True) -> StreamingQuery:
     if trigger:
         return run_until_done(writer.trigger(processingTime=trigger), available_now=False)
-    return run_until_done(writer, available_now=True)
+    return run_until_done(writer, available_now=True, wait=wait)
 
 
 def weblog_text(envelopes: DataFrame, topic: str = "weblog") -> DataFrame:
@@ -66,12 +66,14 @@ def weblog_text(envelopes: DataFrame, topic: str = "weblog") -> DataFrame:
 
 
 def quarantine(rejects: DataFrame, out: str, checkpoint: str,
-               trigger: str | None = None) -> StreamingQuery:
+               trigger: str | None = None, wait: bool = True) -> StreamingQuery:
     """Append rejected lines to a Parquet folder; the file sink's commit log
-    makes each reject land exactly once, across restarts too."""
+    makes each reject land exactly once, across restarts too.  Without
+    ``wait`` a bounded run returns at once and runs beside the caller's other
+    queries (see :func:`searchtally.sinks.stream.await_done`)."""
     writer = (rejects.writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _start(writer, trigger)
+    return _start(writer, trigger, wait)
 
 
 def term_count_stream(lines: DataFrame, out: str, checkpoint: str,
