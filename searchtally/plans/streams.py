@@ -75,7 +75,8 @@ def search_term_count_stream(spark: SparkSession, base: str) -> DataFrame:
                               f"{run}/ckpt-rejects", wait=False)
     jobs.term_count_stream(lines, f"{run}/updates", f"{run}/ckpt-counts")
     await_done(rejects)
-    return _or_empty(lambda: latest_updates(spark, f"{run}/updates", "titleName"),
+    return _or_empty(lambda: latest_updates(spark, f"{run}/updates", "titleName")
+                     .select("titleName", "count"),
                      spark, "titleName string, count bigint")
 
 
@@ -270,7 +271,8 @@ def log_replay_backfill(spark: SparkSession, directory: str, files_per_batch: in
     raw = stream_stored_lines(spark, directory, files_per_batch, schema=LEGACY_LINE_SCHEMA)
     text = raw.select(drop_trailing_cr(decode_charset("raw", "GBK")).alias("value"))
     jobs.term_count_stream(_cleaned(text), f"{run}/updates", f"{run}/ckpt")
-    return _or_empty(lambda: latest_updates(spark, f"{run}/updates", "titleName"),
+    return _or_empty(lambda: latest_updates(spark, f"{run}/updates", "titleName")
+                     .select("titleName", "count"),
                      spark, "titleName string, count bigint")
 
 

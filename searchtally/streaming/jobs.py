@@ -33,6 +33,8 @@ from searchtally.operators.records import (
 )
 from searchtally.sinks.stream import (
     VersionedServingTable,
+    committed_versions,
+    snapshots_root,
     per_batch_writer,
     run_until_done,
     write_batch,
@@ -144,14 +146,45 @@ def archive_stream(records_text: DataFrame, out: str, rejects_out: str, checkpoi
     return _start(writer, trigger)
 
 
+ARCHIVE_ORDER = ("timestamp", "partition", "offset")
+
+
+def _archive_rows(spark, out: str, upto: int | None = None) -> DataFrame:
+    """Stored archive rows: the newest snapshot plus the batches after it."""
+    snaps = committed_versions(spark, snapshots_root(out), "upto=")
+    batches = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*")
+    if upto is not None:
+        batches = batches.filter(F.col("batch_id") <= upto)
+    cols = ["id", *ARCHIVE_ORDER, *WEBLOG_COLUMNS]
+    if not snaps:
+        return batches.select(*cols)
+    newest = max(snaps)
+    snapshot = spark.read.parquet(f"{snapshots_root(out)}/upto={newest}").select(*cols)
+    return snapshot.unionByName(batches.filter(F.col("batch_id") > newest).select(*cols))
+
+
 def read_archive(spark, out: str) -> DataFrame:
     """The archive written by :func:`archive_stream`: per key, the record with
-    the latest timestamp, then partition, then offset, over all batches."""
-    stored = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*")
-    latest = latest_per_key(stored, "id", ["timestamp", "partition", "offset"], WEBLOG_COLUMNS)
+    the latest timestamp, then partition, then offset, over the newest
+    snapshot (:func:`compact_archive`) and all batches after it."""
+    latest = latest_per_key(_archive_rows(spark, out), "id", list(ARCHIVE_ORDER),
+                            WEBLOG_COLUMNS)
     return latest.select("id", *WEBLOG_COLUMNS)
 
 
+def compact_archive(spark, out: str) -> int | None:
+    """Resolve the streamed archive up to its newest committed batch into a
+    snapshot that later reads start from.  Nothing is deleted."""
+    ids = committed_versions(spark, out, "batch_id=")
+    if not ids:
+        return None
+    upto = max(ids)
+    resolved = latest_per_key(_archive_rows(spark, out, upto), "id", list(ARCHIVE_ORDER),
+                              [*ARCHIVE_ORDER, *WEBLOG_COLUMNS])
+    resolved.write.mode("overwrite").parquet(f"{snapshots_root(out)}/upto={upto}")
+    return upto
+
+
 def offset_tracking_stream(envelopes: DataFrame, out: str, commits_out: str, group: str,
                            checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Emit each payload with its offset and, after the batch is written,

@@ -13,7 +13,12 @@ from searchtally.operators import offsets as offset_ops
 from searchtally.operators.counts import search_term_counts, title_counts
 from searchtally.operators.records import parse_weblogs
 from searchtally.plans import common
-from searchtally.sinks.stream import VersionedServingTable, latest_updates, read_batches
+from searchtally.sinks.stream import (
+    VersionedServingTable,
+    compact_updates,
+    latest_updates,
+    read_batches,
+)
 from searchtally.sources import topics as topic_src
 from searchtally.sources.logs import LOG_LINE_SCHEMA, stream_stored_lines
 from searchtally.streaming import jobs
@@ -55,6 +60,11 @@ def test_update_mode_emits_changed_totals_across_restart(spark, tmp_path):
     assert _emitted(spark, out) == {0: {"a": 2, "b": 1}, 1: {"a": 3, "c": 1}}
     final = {r.titleName: r["count"] for r in latest_updates(spark, out, "titleName").collect()}
     assert final == {"a": 3, "b": 1, "c": 1}
+    assert compact_updates(spark, out, "titleName") == 1
+    _write_file(spark, src, "f3", ["c"], 1_700_000_200)
+    jobs.term_count_stream(_cleaned_stream(spark, src), out, ckpt)
+    final = {r.titleName: r["count"] for r in latest_updates(spark, out, "titleName").collect()}
+    assert final == {"a": 3, "b": 1, "c": 2}
 
 
 def test_complete_mode_emits_whole_table(spark, tmp_path):
@@ -132,7 +142,8 @@ def test_stream_equals_batch_over_split_topic(spark, small_base, tmp_path):
     out = str(tmp_path / "out")
     jobs.term_count_stream(jobs.weblog_text(stream), out, str(tmp_path / "ck"))
     assert read_batches(spark, out).select("batch_id").distinct().count() == 3
-    streamed = sorted(map(tuple, latest_updates(spark, out, "titleName").collect()))
+    streamed = sorted(map(tuple, latest_updates(spark, out, "titleName")
+                          .select("titleName", "count").collect()))
     batch = sorted(map(tuple, search_term_counts(common.topic_records(spark, small_base))
                        .collect()))
     assert streamed == batch
@@ -185,3 +196,19 @@ def test_fan_out_stream_delivers_every_line_to_both_sinks(spark, tmp_path):
     # the seven-field line is published but not archived.
     archived = read_batches(spark, archive).collect()
     assert [(r.id, r.searchname) for r in archived] == [("u1-10:00:00", "[b]")]
+
+
+def test_archive_stream_compaction_keeps_the_same_archive(spark, small_base, tmp_path):
+    msgs = common.messages(spark, small_base)
+    src = str(tmp_path / "topic")
+    for i in range(2):
+        msgs.filter(F.col("offset") % 2 == i).coalesce(1).write.parquet(f"{src}/slice{i}")
+        for f in os.listdir(f"{src}/slice{i}"):
+            os.utime(f"{src}/slice{i}/{f}", (1_700_000_000 + i, 1_700_000_000 + i))
+    out, rejects = str(tmp_path / "archive"), str(tmp_path / "rejects")
+    stream = topic_src.stream_stored_topic(spark, src, max_files_per_trigger=1)
+    jobs.archive_stream(jobs.weblog_text(stream), out, rejects, str(tmp_path / "ck"))
+    before = sorted(map(tuple, jobs.read_archive(spark, out).collect()))
+    assert jobs.compact_archive(spark, out) == 1
+    after = sorted(map(tuple, jobs.read_archive(spark, out).collect()))
+    assert after == before and len(before) > 0
