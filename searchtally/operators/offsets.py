@@ -87,7 +87,7 @@ def render_offset_spec(spec: DataFrame, max_partitions: int = 100_000) -> str:
     """Render (topic, partition, start_offset) as the Kafka source's JSON spec.
 
     A spec has one entry per topic partition, so it is small; the bound is
-    checked before anything reaches the driver.
+    checked before anything reaches the Spark driver.
     """
     rows = spec.select("topic", "partition", "start_offset").limit(max_partitions + 1).collect()
     if len(rows) > max_partitions:

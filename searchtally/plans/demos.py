@@ -62,7 +62,7 @@ FROM customer JOIN orders ON c_custkey = o_custkey
 
 
 def print_lines(df: DataFrame, column: str = "line") -> None:
-    """Print every line of ``df``.  The lines stream through the driver a
+    """Print every line of ``df``.  The lines stream through the Spark driver a
     partition at a time, never all at once."""
     for row in df.select(column).toLocalIterator():
         print(row[column])

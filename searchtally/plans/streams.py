@@ -162,7 +162,7 @@ def socket_word_count_stream(spark: SparkSession, base: str,
                              view: str = "live_word_counts") -> DataFrame:
     """Running word counts over the word feed, the complete table emitted
     every trigger; the newest table is registered as the SQL view ``view``,
-    so the result stays queryable without passing through the driver."""
+    so the result stays queryable without passing through the Spark driver."""
     run = run_dir(spark, "word-count-stream")
     msgs = topic_stream(spark, base).filter(F.col("topic") == "wordfeed")
     lines = msgs.select(utf8_text("value").alias("value"))

@@ -216,7 +216,7 @@ def print_batch_heads(counts: DataFrame, n: int = 10) -> None:
     """Print up to ``n`` counts of each batch, batches in time order.
 
     The heads are picked per batch by a window partitioned by batch and reach
-    the driver a partition at a time.
+    the Spark driver a partition at a time.
     """
     w = Window.partitionBy("batch_start").orderBy(F.col("count").desc(), "value")
     heads = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)

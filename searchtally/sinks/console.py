@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 def console_stream(df: DataFrame, mode: str = "update", rows: int = 20,
                    checkpoint: str | None = None) -> DataStreamWriter:
     """A writer printing each micro-batch's rows (``mode``: append, update or
-    complete).  Printing goes through the driver, so keep it to small results
+    complete).  Printing goes through the Spark driver, so keep it to small results
     or development."""
     writer = (df.writeStream.format("console").outputMode(mode)
               .option("numRows", rows).option("truncate", "false"))
@@ -20,6 +20,6 @@ def console_stream(df: DataFrame, mode: str = "update", rows: int = 20,
 
 def memory_stream(df: DataFrame, name: str, mode: str = "complete") -> DataStreamWriter:
     """A writer keeping the result as the in-memory table ``name``, queryable
-    with SQL.  The table lives on the driver, so use it for small results; a
+    with SQL.  The table lives on the Spark driver, so use it for small results; a
     large result belongs in a file or table sink."""
     return df.writeStream.format("memory").queryName(name).outputMode(mode)

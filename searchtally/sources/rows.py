@@ -10,5 +10,5 @@ from pyspark.sql import DataFrame, SparkSession
 
 def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of ``rows`` with the DDL ``schema``.  The rows travel from
-    the driver, so this is for small, fixed inputs only."""
+    the Spark driver, so this is for small, fixed inputs only."""
     return spark.createDataFrame(list(rows), schema)

@@ -13,7 +13,7 @@ from searchtally.plans import archive, logs, streams
 from tests.conftest import data_dir
 
 
-def gbk_reference(raw: bytes) -> str:
+def gbk_by_rule(raw: bytes) -> str:
     """Decode GBK left to right: ASCII bytes as themselves, a lead byte with a
     fit trail byte as the pair's character (U+FFFD if unassigned), any other
     byte as one U+FFFD."""
@@ -37,11 +37,11 @@ def gbk_reference(raw: bytes) -> str:
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_transcode_matches_reference_decoder(spark, scale):
+def test_transcode_matches_rule_decoder(spark, scale):
     base = data_dir(scale)
     got = {(r.path, r.line_no): r.value for r in logs.transcoded_legacy_lines(spark, base).collect()}
     table = pq.read_table(os.path.join(base, "legacy_log_bytes.parquet")).to_pylist()
-    want = {(r["path"], r["line_no"]): gbk_reference(r["raw"]) for r in table}
+    want = {(r["path"], r["line_no"]): gbk_by_rule(r["raw"]) for r in table}
     assert got.keys() == want.keys()
     # Pairs the GBK tables disagree on: Python's codec leaves them undefined
     # while the JVM maps them into the private use area; either is accepted.
