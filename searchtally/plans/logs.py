@@ -8,7 +8,7 @@ two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtally.functions.text import field
@@ -336,3 +336,50 @@ SELECT c.file_name, c.line_no, c.datetime, p.datetime AS previous_datetime
 FROM t c JOIN t p ON p.file_name = c.file_name AND p.line_no = c.line_no - 1
 WHERE c.datetime < p.datetime
 """
+
+
+# ---------------------------------------------------------------- traffic profile
+
+
+def top_user_cookies(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The ``n`` user cookies with the most counted records, with their share of
+    all counted records: (rank, userid, records, share).  A crawler cookie
+    shows up here and distorts the term counts it feeds.
+
+    Records per cookie are a partial-then-final count; the top-n is a per-task
+    top-n and one merge.  The total is a scalar subquery summing the same
+    per-cookie counts, so Spark reuses their shuffle instead of reading the
+    logs again, and no join is needed.
+    """
+    records = log_records(spark, base)
+    per_user = records.groupBy("userid").agg(F.count(F.lit(1)).alias("records"))
+    total = per_user.agg(F.sum("records")).scalar()
+    top = per_user.orderBy(F.col("records").desc(), F.col("userid").asc()).limit(n)
+    order = Window.orderBy(F.col("records").desc(), F.col("userid").asc())
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), "userid",
+                      "records", (F.col("records") / total).alias("share"))
+
+
+TOP_USER_COOKIES_SQL = f"""
+WITH r AS (SELECT fields[2] AS userid FROM ({SQL_CLEANED_LOG}) WHERE len(fields) >= 6),
+     u AS (SELECT userid, count(*) AS records FROM r GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, userid) AS INTEGER) AS rank, userid,
+       records, records / (SELECT count(*) FROM r) AS share
+FROM u ORDER BY records DESC, userid LIMIT 10
+"""
+
+
+def records_per_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Counted records per hour of access time (00-23), for lines whose time
+    field is well formed: (hour, records)."""
+    records = log_records(spark, base).filter(F.col("datetime").rlike(ACCESS_TIME_PATTERN))
+    return (records.groupBy(F.substring("datetime", 1, 2).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
+RECORDS_PER_HOUR_SQL = f"""
+SELECT substr(fields[1], 1, 2) AS hour, count(*) AS records
+FROM ({SQL_CLEANED_LOG})
+WHERE len(fields) >= 6 AND regexp_full_match(fields[1], '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+GROUP BY 1
+"""
