@@ -20,19 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from searchtally.functions.text import utf8_text
+from searchtally.functions.text import normalize_delimiters, utf8_text
 from searchtally.operators import offsets as offset_ops
 from searchtally.operators.archive import latest_per_key
 from searchtally.operators.counts import search_term_counts, title_counts, word_counts
 from searchtally.operators.records import (
     WEBLOG_COLUMNS,
     count_path_rejects,
+    merge_feeds,
     parse_weblogs,
     split_by_arity,
     with_row_key,
 )
 from searchtally.sinks.stream import (
     VersionedServingTable,
+    await_done,
     committed_versions,
     snapshots_root,
     per_batch_writer,
@@ -108,7 +110,8 @@ def term_snapshot_stream(lines: DataFrame, out: str, checkpoint: str,
 
 def serving_stream(lines: DataFrame, serving: VersionedServingTable, checkpoint: str,
                    trigger: str | None = None,
-                   sink: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                   sink: Callable[[DataFrame, int], None] | None = None,
+                   wait: bool = True) -> StreamingQuery:
     """The live search count: records, brackets stripped from the term, a
     running count per title, and each batch's changed absolute totals upserted
     into the serving table (``sink`` overrides where they go, such as a JDBC
@@ -118,7 +121,7 @@ def serving_stream(lines: DataFrame, serving: VersionedServingTable, checkpoint:
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(sink or serving))
-    return _start(writer, trigger)
+    return _start(writer, trigger, wait)
 
 
 def archive_stream(records_text: DataFrame, out: str, rejects_out: str, checkpoint: str,
@@ -285,7 +288,7 @@ def fan_out(lines: DataFrame, batch_id: int, topic_root: str, archive_root: str,
 
 
 def fan_out_stream(lines: DataFrame, topic_root: str, archive_root: str, checkpoint: str,
-                   trigger: str | None = None) -> StreamingQuery:
+                   trigger: str | None = None, wait: bool = True) -> StreamingQuery:
     """The collector fan-out as a stream: each micro-batch of cleaned lines
     (file_name, line_no, value) is cached once and delivered to both the topic
     and the archive under its batch id (:func:`fan_out`)."""
@@ -293,4 +296,28 @@ def fan_out_stream(lines: DataFrame, topic_root: str, archive_root: str, checkpo
         fan_out(batch, batch_id, topic_root, archive_root, cache=True)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
-    return _start(writer, trigger)
+    return _start(writer, trigger, wait)
+
+
+def search_service(feeds: list[DataFrame], serving: VersionedServingTable, topic_root: str,
+                   archive_root: str, checkpoint_root: str,
+                   trigger: str | None = None) -> list[StreamingQuery]:
+    """The whole live search service over the collectors' line streams.
+
+    The hosts' feeds (file_name, line_no, value) are merged and cleaned, then
+    two queries run side by side: the fan-out delivering every line to the
+    topic and the archive, and the search count serving absolute title totals
+    into ``serving``.  Each keeps its own checkpoint under
+    ``checkpoint_root``.  A bounded run returns once both have finished.
+    """
+    merged = merge_feeds(*[f.select("file_name", "line_no", "value") for f in feeds])
+    lines = merged.withColumn("value", normalize_delimiters("value"))
+    queries = [
+        fan_out_stream(lines, topic_root, archive_root, f"{checkpoint_root}/fan-out",
+                       trigger, wait=False),
+        serving_stream(lines, serving, f"{checkpoint_root}/serving", trigger, wait=False),
+    ]
+    if not trigger:
+        for query in queries:
+            await_done(query)
+    return queries

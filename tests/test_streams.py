@@ -212,3 +212,21 @@ def test_archive_stream_compaction_keeps_the_same_archive(spark, small_base, tmp
     assert jobs.compact_archive(spark, out) == 1
     after = sorted(map(tuple, jobs.read_archive(spark, out).collect()))
     assert after == before and len(before) > 0
+
+
+def test_search_service_serves_and_archives_both_hosts(spark, tmp_path):
+    host_a, host_b = str(tmp_path / "a"), str(tmp_path / "b")
+    os.makedirs(host_a)
+    os.makedirs(host_b)
+    _write_file(spark, host_a, "a1", ["[x]", "[y]"], 1_700_000_000)
+    _write_file(spark, host_b, "b1", ["x", "[z] w"], 1_700_000_000)
+    initial = str(tmp_path / "initial")
+    spark.createDataFrame([("kept", 1)], "titleName string, count int").write.parquet(initial)
+    table = VersionedServingTable(str(tmp_path / "serving"), initial)
+    feeds = [stream_stored_lines(spark, host_a), stream_stored_lines(spark, host_b)]
+    topic, archive = str(tmp_path / "topic"), str(tmp_path / "archive")
+    jobs.search_service(feeds, table, topic, archive, str(tmp_path / "ckpt"))
+    served = {r.titleName: r["count"] for r in table.current(spark).collect()}
+    assert served == {"x": 2, "y": 1, "z": 1, "kept": 1}
+    assert read_batches(spark, topic).count() == 4
+    assert read_batches(spark, archive).count() >= 1
