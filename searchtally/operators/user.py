@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -35,3 +36,15 @@ def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schem
 
     return df.mapInPandas(run, schema)
 
+
+
+def map_arrow_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch],
+                      schema: str) -> DataFrame:
+    """Apply ``fn`` to each Arrow record batch of each partition, without a
+    conversion to pandas; for user code written against Arrow compute."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield fn(batch)
+
+    return df.mapInArrow(run, schema)

@@ -154,3 +154,23 @@ def test_join_multiplies_repeated_keys(spark):
     right = spark.createDataFrame([(1, 90), (1, 91), (3, 70)], "id int, score int")
     rows = join_by_key(left, right, "id").collect()
     assert len(rows) == 4 and {r.id for r in rows} == {1}
+
+
+def test_user_maps_over_pandas_and_arrow(spark):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    from searchtally.operators.user import map_arrow_batches, map_records
+
+    df = spark.createDataFrame([("a b",), ("",), (None,)], "value string")
+
+    def words(rec):
+        return [{"w": w} for w in (rec["value"] or "").split(" ") if rec["value"]]
+
+    assert sorted(r.w for r in map_records(df, words, "w string").collect()) == ["a", "b"]
+
+    def upper(batch):
+        return pa.RecordBatch.from_arrays([pc.utf8_upper(batch.column(0))], names=["value"])
+
+    got = [r.value for r in map_arrow_batches(df, upper, "value string").collect()]
+    assert got == ["A B", "", None]
