@@ -4,8 +4,11 @@ A stored topic export stands in for the broker: it is read with Spark's file
 stream source, so the jobs plan, checkpoint and recover exactly as they do
 over Kafka (see :func:`searchtally.sources.topics.stream_topic`).  Each
 function takes (spark, base), runs its streaming queries over everything
-present at start into a new run folder under the working folder, and
-returns the job's final result as a DataFrame.
+present at start, and returns the job's final result as a DataFrame.
+
+``run`` names the job's folder of outputs and checkpoints.  Left out, each
+call gets a new folder under the working folder; passed again, the job
+restarts from its checkpoints and continues where it stopped.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from searchtally.functions.text import (
     decode_charset,
@@ -66,10 +69,11 @@ def _or_empty(read, spark: SparkSession, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- search counts
 
 
-def search_term_count_stream(spark: SparkSession, base: str) -> DataFrame:
+def search_term_count_stream(spark: SparkSession, base: str,
+                             run: str | None = None) -> DataFrame:
     """The main streaming query: running records per raw term over the weblog
     topic in update mode, with unparseable messages quarantined."""
-    run = run_dir(spark, "term-count-stream")
+    run = run or run_dir(spark, "term-count-stream")
     lines = jobs.weblog_text(topic_stream(spark, base))
     rejects = jobs.quarantine(jobs.count_path_quarantine(lines), f"{run}/rejects",
                               f"{run}/ckpt-rejects", wait=False)
@@ -80,11 +84,12 @@ def search_term_count_stream(spark: SparkSession, base: str) -> DataFrame:
                      spark, "titleName string, count bigint")
 
 
-def search_count_serving_job(spark: SparkSession, base: str) -> DataFrame:
+def search_count_serving_job(spark: SparkSession, base: str,
+                             run: str | None = None) -> DataFrame:
     """The whole live job: weblog topic from the earliest offset, records,
     brackets stripped, running count per title, absolute totals upserted into
     the serving table, rejects quarantined.  Returns the serving table."""
-    run = run_dir(spark, "serving-job")
+    run = run or run_dir(spark, "serving-job")
     lines = jobs.weblog_text(topic_stream(spark, base))
     rejects = jobs.quarantine(jobs.count_path_quarantine(lines), f"{run}/rejects",
                               f"{run}/ckpt-rejects", wait=False)
@@ -94,18 +99,18 @@ def search_count_serving_job(spark: SparkSession, base: str) -> DataFrame:
     return serving.current(spark)
 
 
-def archive_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+def archive_stream_ingest(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Archive the weblog topic as a stream and return the archive as read."""
-    run = run_dir(spark, "archive-stream")
+    run = run or run_dir(spark, "archive-stream")
     lines = jobs.weblog_text(topic_stream(spark, base))
     jobs.archive_stream(lines, f"{run}/archive", f"{run}/rejects", f"{run}/ckpt")
     return _or_empty(lambda: jobs.read_archive(spark, f"{run}/archive"), spark,
                      "id string, " + ", ".join(f"{c} string" for c in WEBLOG_COLUMNS))
 
 
-def stream_to_files(spark: SparkSession, base: str) -> DataFrame:
+def stream_to_files(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Append the weblog topic's records to a folder of files and read it back."""
-    run = run_dir(spark, "stream-files")
+    run = run or run_dir(spark, "stream-files")
     lines = jobs.weblog_text(topic_stream(spark, base))
     records = parse_weblogs(lines, keep=["partition", "offset"])
     jobs.files_stream(records, f"{run}/records", f"{run}/ckpt")
@@ -116,11 +121,12 @@ def stream_to_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def offset_resume_stream(spark: SparkSession, base: str, group: str = "offsetdemo",
-                         topic: str = "log", now: dt.datetime | None = None) -> DataFrame:
+                         topic: str = "log", now: dt.datetime | None = None,
+                         run: str | None = None) -> DataFrame:
     """Resume ``topic`` from each partition's stored, unexpired offset (latest
     without one), emit (context, offset) and commit the next offsets after
     every batch.  Returns the emitted rows."""
-    run = run_dir(spark, "offset-resume")
+    run = run or run_dir(spark, "offset-resume")
     spec_rows = offset_ops.resume_spec(read_table(spark, base, "offset_commits"),
                                        messages(spark, base), group, topic, now)
     spec = offset_ops.render_offset_spec(spec_rows)
@@ -132,9 +138,10 @@ def offset_resume_stream(spark: SparkSession, base: str, group: str = "offsetdem
                      spark, "context string, offset string")
 
 
-def stream_from_offsets(spark: SparkSession, base: str, start: dict | None = None) -> DataFrame:
+def stream_from_offsets(spark: SparkSession, base: str, start: dict | None = None,
+                        run: str | None = None) -> DataFrame:
     """Stream the named partitions from given offsets (-2 earliest, -1 latest)."""
-    run = run_dir(spark, "from-offsets")
+    run = run or run_dir(spark, "from-offsets")
     start = start or {"weblog": {"0": 100, "1": topic_src.EARLIEST, "2": topic_src.LATEST}}
     stream = topic_src.from_offsets(topic_stream(spark, base), start)
     jobs.files_stream(stream, f"{run}/out", f"{run}/ckpt")
@@ -142,10 +149,11 @@ def stream_from_offsets(spark: SparkSession, base: str, start: dict | None = Non
 
 
 def stream_topic_from_latest(spark: SparkSession, base: str,
-                             topics: tuple[str, ...] = ("weblog",)) -> DataFrame:
+                             topics: tuple[str, ...] = ("weblog",),
+                             run: str | None = None) -> DataFrame:
     """Subscribe from the latest offsets: only messages past each partition's
     end at start are read, so a stored export yields what arrives later."""
-    run = run_dir(spark, "from-latest")
+    run = run or run_dir(spark, "from-latest")
     ends = (messages(spark, base).filter(F.col("topic").isin(list(topics)))
             .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start_offset")))
     start = json.loads(offset_ops.render_offset_spec(ends))
@@ -158,12 +166,12 @@ def stream_topic_from_latest(spark: SparkSession, base: str,
 # ---------------------------------------------------------------- words
 
 
-def socket_word_count_stream(spark: SparkSession, base: str,
-                             view: str = "live_word_counts") -> DataFrame:
+def socket_word_count_stream(spark: SparkSession, base: str, view: str = "live_word_counts",
+                             run: str | None = None) -> DataFrame:
     """Running word counts over the word feed, the complete table emitted
     every trigger; the newest table is registered as the SQL view ``view``,
     so the result stays queryable without passing through the Spark driver."""
-    run = run_dir(spark, "word-count-stream")
+    run = run or run_dir(spark, "word-count-stream")
     msgs = topic_stream(spark, base).filter(F.col("topic") == "wordfeed")
     lines = msgs.select(utf8_text("value").alias("value"))
     jobs.word_count_stream(lines, f"{run}/snapshots", f"{run}/ckpt")
@@ -205,11 +213,11 @@ def custom_record_map(spark: SparkSession, base: str) -> DataFrame:
     return map_records(lines, pairs_from_line, "word string, one int")
 
 
-def custom_row_sink(spark: SparkSession, base: str) -> DataFrame:
+def custom_row_sink(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Deliver every weblog record of the stream to a user-written row writer
     (open, process, close per partition and batch) and read what it wrote."""
     _ship_user_code(writers)
-    run = run_dir(spark, "row-sink")
+    run = run or run_dir(spark, "row-sink")
     lines = jobs.weblog_text(topic_stream(spark, base))
     records = parse_weblogs(lines, keep=["partition", "offset"])
     writer = RowFileWriter(f"{run}/rows", records.schema)
@@ -223,10 +231,11 @@ def custom_row_sink(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- rolled files
 
 
-def stream_rolled_lines(spark: SparkSession, directory: str) -> DataFrame:
+def stream_rolled_lines(spark: SparkSession, directory: str,
+                        run: str | None = None) -> DataFrame:
     """Ingest rolled log files from ``directory`` as a stream of lines, each
     line of each file exactly once, and return what was ingested."""
-    run = run_dir(spark, "rolled-lines")
+    run = run or run_dir(spark, "rolled-lines")
     lines = stream_stored_lines(spark, directory)
     jobs.files_stream(lines.select("file_name", "line_no", "value"), f"{run}/out", f"{run}/ckpt")
     return spark.read.parquet(f"{run}/out")
@@ -236,10 +245,11 @@ def _cleaned(lines: DataFrame) -> DataFrame:
     return lines.withColumn("value", normalize_delimiters("value"))
 
 
-def term_count_updates_per_file(spark: SparkSession, directory: str) -> DataFrame:
+def term_count_updates_per_file(spark: SparkSession, directory: str,
+                                run: str | None = None) -> DataFrame:
     """Stream rolled files one per batch; after each batch emit the running
     counts of the terms that batch changed: (batch_id, titleName, count)."""
-    run = run_dir(spark, "updates-per-file")
+    run = run or run_dir(spark, "updates-per-file")
     lines = _cleaned(stream_stored_lines(spark, directory, max_files_per_trigger=1))
     jobs.term_count_stream(lines, f"{run}/updates", f"{run}/ckpt")
     return _or_empty(lambda: read_batches(spark, f"{run}/updates")
@@ -247,10 +257,11 @@ def term_count_updates_per_file(spark: SparkSession, directory: str) -> DataFram
                      spark, "batch_id bigint, titleName string, count bigint")
 
 
-def term_count_snapshots_per_file(spark: SparkSession, directory: str) -> DataFrame:
+def term_count_snapshots_per_file(spark: SparkSession, directory: str,
+                                  run: str | None = None) -> DataFrame:
     """Stream rolled files one per batch; after each batch emit the whole table
     of running term counts: (batch_id, titleName, count)."""
-    run = run_dir(spark, "snapshots-per-file")
+    run = run or run_dir(spark, "snapshots-per-file")
     lines = _cleaned(stream_stored_lines(spark, directory, max_files_per_trigger=1))
     jobs.term_snapshot_stream(lines, f"{run}/snapshots", f"{run}/ckpt")
     return _or_empty(lambda: read_batches(spark, f"{run}/snapshots")
@@ -261,13 +272,13 @@ def term_count_snapshots_per_file(spark: SparkSession, directory: str) -> DataFr
 LEGACY_LINE_SCHEMA = "path string, line_no bigint, raw binary"
 
 
-def log_replay_backfill(spark: SparkSession, directory: str, files_per_batch: int = 8
-                        ) -> DataFrame:
+def log_replay_backfill(spark: SparkSession, directory: str, files_per_batch: int = 8,
+                        run: str | None = None) -> DataFrame:
     """Replay an old collector's stored files through the streaming term count,
     a bounded number of files per batch, decoding their GBK bytes once.
     Stops once every file present at start is processed."""
     enable_legacy_charsets(spark)
-    run = run_dir(spark, "replay")
+    run = run or run_dir(spark, "replay")
     raw = stream_stored_lines(spark, directory, files_per_batch, schema=LEGACY_LINE_SCHEMA)
     text = raw.select(drop_trailing_cr(decode_charset("raw", "GBK")).alias("value"))
     jobs.term_count_stream(_cleaned(text), f"{run}/updates", f"{run}/ckpt")

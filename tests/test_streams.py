@@ -230,3 +230,14 @@ def test_search_service_serves_and_archives_both_hosts(spark, tmp_path):
     assert served == {"x": 2, "y": 1, "z": 1, "kept": 1}
     assert read_batches(spark, topic).count() == 4
     assert read_batches(spark, archive).count() >= 1
+
+
+def test_serving_plan_restarts_from_its_folder(spark, small_base, tmp_path):
+    from searchtally.plans import streams
+
+    run = str(tmp_path / "job")
+    first = sorted(map(tuple, streams.search_count_serving_job(spark, small_base, run=run)
+                       .collect()), key=repr)
+    again = sorted(map(tuple, streams.search_count_serving_job(spark, small_base, run=run)
+                       .collect()), key=repr)
+    assert again == first
