@@ -67,3 +67,15 @@ def test_merge_statements_name_no_values():
     assert ansi.startswith("MERGE INTO serving t USING serving_batch_3 s")
     assert "ON DUPLICATE KEY UPDATE count = VALUES(count)" in mysql
     assert "'" not in ansi and "'" not in mysql
+
+
+def test_command_line_batch_job(spark, small_base, tmp_path):
+    from searchtally import cli
+
+    assert "search_term_counts" in cli.batch_jobs()
+    assert "search_count_serving_job" in cli.batch_jobs()
+    out = str(tmp_path / "terms")
+    cli.main(["batch", "search_term_counts", small_base, out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["titleName", "count"]
+    assert written.count() > 0
