@@ -80,13 +80,18 @@ def key_collisions(keyed: DataFrame, key: str = "id",
                    columns: Sequence[str] = WEBLOG_COLUMNS) -> DataFrame:
     """Row keys that two or more records map to: (id, lines, distinct_records).
 
-    Counted in two aggregation steps, first per key and record, then per key,
-    so identical repeats of one record collapse before the second shuffle.
+    Only the keys are shuffled to find those seen twice or more; the records
+    of just those keys are then kept by a semi-join (broadcast by adaptive
+    execution when the colliding keys turn out small, as they normally are)
+    and counted per key and record.  Full records never cross the network
+    for the many keys that do not collide.
     """
-    per_record = keyed.groupBy(key, *columns).agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_record.groupBy(key).agg(
+    colliding = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+                 .filter(F.col("lines") >= 2).select(key))
+    records = keyed.join(colliding, key, "left_semi")
+    per_record = records.groupBy(key, *columns).agg(F.count(F.lit(1)).alias("n"))
+    return per_record.groupBy(key).agg(
         F.sum("n").alias("lines"), F.count(F.lit(1)).alias("distinct_records"))
-    return per_key.filter(F.col("lines") >= 2)
 
 
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
