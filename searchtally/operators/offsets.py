@@ -135,14 +135,24 @@ def consumer_lag(envelopes: DataFrame, commits: DataFrame, group: str, topic: st
 
 def offset_gaps(envelopes: DataFrame) -> DataFrame:
     """Per topic partition: first and last offset, records, and offsets missing
-    between them.  The distinct count is planned as an aggregate on
-    (topic, partition, offset) first, so a large partition is spread over
-    many tasks."""
-    stats = envelopes.groupBy("topic", "partition").agg(
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("offset").alias("distinct_offsets"))
+    between them.
+
+    Distinct offsets are counted exactly with bitmaps: offsets are grouped
+    into buckets of 32,768 consecutive values, each task folds a bucket's
+    offsets into one 4 KB bitmap before the shuffle, and the bitmaps' set bits
+    are summed per partition.  A dense partition thus ships one small bitmap
+    per bucket instead of every offset, and one busy partition is spread over
+    many buckets and tasks.
+    """
+    buckets = envelopes.groupBy(
+        "topic", "partition", F.bitmap_bucket_number("offset").alias("bucket")).agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
+    stats = buckets.groupBy("topic", "partition").agg(
+        F.min("lo").alias("first_offset"), F.max("hi").alias("last_offset"),
+        F.sum("n").alias("records"),
+        F.sum(F.bitmap_count("bits")).alias("distinct_offsets"))
     missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets")
     return stats.select("topic", "partition", "first_offset", "last_offset", "records",
                         missing.alias("missing"))

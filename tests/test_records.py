@@ -174,3 +174,14 @@ def test_user_maps_over_pandas_and_arrow(spark):
 
     got = [r.value for r in map_arrow_batches(df, upper, "value string").collect()]
     assert got == ["A B", "", None]
+
+
+def test_offset_gaps_across_bitmap_buckets(spark):
+    from searchtally.operators.offsets import offset_gaps
+
+    offsets = [0, 1, 1, 5, 32767, 32768, 32769, 32769, 70000]
+    rows = [("t", 0, o) for o in offsets] + [("t", 1, 7)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
+    got = sorted(tuple(r) for r in offset_gaps(df).collect())
+    distinct = len(set(offsets))
+    assert got == [("t", 0, 0, 70000, len(offsets), 70001 - distinct), ("t", 1, 7, 7, 1, 0)]
