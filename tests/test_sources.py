@@ -7,7 +7,7 @@ import os
 from searchtally.sinks.console import memory_stream
 from searchtally.sinks.jdbc import merge_statement
 from searchtally.sinks.stream import run_until_done
-from searchtally.sources.logs import scan_numbered_lines, stream_numbered_lines
+from searchtally.sources.logs import scan_numbered_lines, stream_log_text
 from searchtally.sources.rows import from_rows
 from searchtally.sources.topics import offset_spec_json, selection_options
 
@@ -29,18 +29,37 @@ def test_numbered_lines_keep_empty_lines_and_carriage_returns(spark, tmp_path):
                     ("a.log", 4, "last"), ("b.log", 1, "one")]
 
 
-def test_numbered_line_stream_takes_each_file_once(spark, tmp_path):
+def test_numbered_lines_across_many_splits(spark, tmp_path):
     folder = tmp_path / "logs"
     folder.mkdir()
+    lines = [f"line {i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 400)]
+    _write(str(folder / "big.log"), "\n".join(lines) + "\n", 1_700_000_000)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        df = scan_numbered_lines(spark, str(folder))
+        got = sorted((r.line_no, r.value) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, v) for i, v in enumerate(lines)]
+
+
+def test_line_stream_takes_each_file_once(spark, tmp_path):
+    from searchtally.streaming.jobs import files_stream
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ck")
     _write(str(folder / "a.log"), "l1\nl2\n", 1_700_000_000)
     _write(str(folder / "b.log"), "l1\n", 1_700_000_010)
-    stream = stream_numbered_lines(spark, str(folder), max_files_per_trigger=1)
-    query = run_until_done(memory_stream(stream, "numbered_lines_test", "append")
-                           .option("checkpointLocation", str(tmp_path / "ck")))
-    assert query.lastProgress is not None
-    got = sorted((os.path.basename(r.file_name), r.line_no, r.value)
-                 for r in spark.table("numbered_lines_test").collect())
-    assert got == [("a.log", 1, "l1"), ("a.log", 2, "l2"), ("b.log", 1, "l1")]
+    files_stream(stream_log_text(spark, str(folder), max_files_per_trigger=1), out, ckpt)
+    got = sorted((os.path.basename(r.file_name), r.value)
+                 for r in spark.read.parquet(out).collect())
+    assert got == [("a.log", "l1"), ("a.log", "l2"), ("b.log", "l1")]
+    _write(str(folder / "c.log"), "new\n", 1_700_000_020)
+    files_stream(stream_log_text(spark, str(folder)), out, ckpt)
+    values = sorted(r.value for r in spark.read.parquet(out).collect())
+    assert values == ["l1", "l1", "l2", "new"]
 
 
 def test_from_rows(spark):
