@@ -47,16 +47,14 @@ from searchtally.sinks import writers
 from searchtally.sinks.writers import RowFileWriter, read_written_rows
 from searchtally.sources import topics as topic_src
 from searchtally.sources.logs import stream_stored_lines
-from searchtally.sources.tables import read_table, table_path
+from searchtally.sources.tables import read_table, stream_table, table_path
 from searchtally.streaming import jobs
 
-TOPIC_EXPORT = "topic_messages.parquet"
-
-
 def topic_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
     """The stored topic export under ``base`` as a message stream."""
-    return topic_src.stream_stored_topic(spark, base, max_files_per_trigger, glob=TOPIC_EXPORT)
+    return stream_table(spark, base, "topic_messages", topic_src.ENVELOPE_SCHEMA,
+                        max_files_per_trigger)
 
 
 def _or_empty(read, spark: SparkSession, schema: str) -> DataFrame:

@@ -30,3 +30,28 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < wanted:
         return df.repartition(wanted)
     return df
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system Spark reads it from."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, base: str, name: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read stored table ``name`` under ``base`` as a stream of its files.
+
+    A table stored as a folder of files is streamed from that folder; a table
+    stored as a single file is streamed from its parent folder, restricted to
+    that file name, since the file stream source reads folders.
+    """
+    path = table_path(base, name)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

@@ -241,3 +241,21 @@ def test_serving_plan_restarts_from_its_folder(spark, small_base, tmp_path):
     again = sorted(map(tuple, streams.search_count_serving_job(spark, small_base, run=run)
                        .collect()), key=repr)
     assert again == first
+
+
+def test_topic_export_stored_as_a_folder_streams_too(spark, small_base, tmp_path):
+    from searchtally.plans import streams
+
+    base = str(tmp_path / "tables")
+    common.messages(spark, small_base).repartition(3).write.parquet(f"{base}/topic_messages.parquet")
+    got = sorted(map(tuple, streams.stream_to_files(spark, base).collect()))
+    want = sorted(map(tuple, streams.stream_to_files(spark, small_base).collect()))
+    assert got == want and len(got) > 0
+
+
+def test_row_sink_receives_every_record(spark, small_base):
+    from searchtally.plans import streams, topics
+
+    got = sorted(map(tuple, streams.custom_row_sink(spark, small_base).collect()))
+    want = sorted(map(tuple, topics.parsed_weblogs(spark, small_base).collect()))
+    assert got == want
