@@ -232,11 +232,11 @@ def word_count_stream(lines: DataFrame, out: str, checkpoint: str,
 def batch_word_count_stream(lines: DataFrame, out: str, checkpoint: str,
                             trigger: str | None = "5 seconds", show: int = 10) -> StreamingQuery:
     """Word counts within each micro-batch, nothing carried over: each batch
-    is counted on its own, stored under its id, and its first ``show`` counts
-    are printed."""
+    is counted on its own, stored under its id (read them back with
+    :func:`searchtally.sinks.stream.read_batches`), and its first ``show``
+    counts are printed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        counted = word_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_batch(counted, out, batch_id)
+        write_batch(word_counts(batch), out, batch_id)
         if show:
             stored = batch.sparkSession.read.parquet(f"{out}/batch_id={batch_id}")
             stored.orderBy(F.col("count").desc(), "value").limit(show).show(truncate=False)

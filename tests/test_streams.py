@@ -259,3 +259,21 @@ def test_row_sink_receives_every_record(spark, small_base):
     got = sorted(map(tuple, streams.custom_row_sink(spark, small_base).collect()))
     want = sorted(map(tuple, topics.parsed_weblogs(spark, small_base).collect()))
     assert got == want
+
+
+def test_per_batch_word_counts_carry_nothing_over(spark, tmp_path):
+    src = str(tmp_path / "in")
+    os.makedirs(src)
+    for i, text in enumerate(["a a b", "a c"]):
+        path = f"{src}/f{i}"
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(f"{path}/{f}", (1_700_000_000 + i, 1_700_000_000 + i))
+    lines = (spark.readStream.schema("value string").option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", 1).parquet(src))
+    out = str(tmp_path / "out")
+    jobs.batch_word_count_stream(lines, out, str(tmp_path / "ck"), trigger=None, show=0)
+    got = {}
+    for r in read_batches(spark, out).collect():
+        got.setdefault(r.batch_id, {})[r.value] = r["count"]
+    assert got == {0: {"a": 2, "b": 1}, 1: {"a": 1, "c": 1}}
