@@ -2,9 +2,10 @@
 
 Writes to one row key overwrite each other, so the archive holds the last
 record per key; cells carry a version and the highest version wins.  All
-resolution here is an aggregate over the key (``max`` of a struct whose first
-fields are the ordering), which Spark pre-aggregates in each task before the
-shuffle, so a key written many times costs one row per task on the wire.
+resolution here is an aggregate over the key (``max_by`` of the record by its
+ordering, or ``max`` of a struct led by the version), which Spark
+pre-aggregates in each task before the shuffle, so a key written many times
+costs one row per task on the wire.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ def latest_per_key(records: DataFrame, key: str, order: Sequence[str],
     line number, or a partition and an offset); the result is then the same
     for any partitioning or retry.
     """
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      *[F.col(c) for c in columns])
-    latest = records.groupBy(key).agg(F.max(packed).alias("_latest"))
+    ordering = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
+    record = F.struct(*[F.col(c) for c in columns])
+    latest = records.groupBy(key).agg(F.max_by(record, ordering).alias("_latest"))
     return latest.select(key, *[F.col("_latest").getField(c).alias(c) for c in columns])
 
 
