@@ -3,7 +3,7 @@
 Writes to one row key overwrite each other, so the archive holds the last
 record per key; cells carry a version and the highest version wins.  All
 resolution here is an aggregate over the key (``max_by`` of the record by its
-ordering, or ``max`` of a struct led by the version), which Spark
+ordering, or of a cell value by its version), which Spark
 pre-aggregates in each task before the shuffle, so a key written many times
 costs one row per task on the wire.
 """
@@ -50,8 +50,8 @@ def cells_to_records(cells: DataFrame, columns: Sequence[str] = WEBLOG_COLUMNS,
     runs as a single partial-plus-final aggregation on the row key.
     """
     data = archive_cells_in_family(cells, family, counter_row)
-    aggs = [F.max(F.when(F.col("qualifier") == q, F.struct(F.col(version), F.col("value"))))
-            .getField("value").alias(q) for q in columns]
+    aggs = [F.max_by(F.col("value"), F.when(F.col("qualifier") == q, F.col(version))).alias(q)
+            for q in columns]
     return data.groupBy(F.col(key).alias("id")).agg(*aggs)
 
 
