@@ -313,7 +313,7 @@ WHERE c.value <> '' AND c.value = p.value
 """
 
 # Access times are HH:MM:SS, so text order is time order.
-ACCESS_TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ACCESS_TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def late_line_report(spark: SparkSession, base: str) -> DataFrame:

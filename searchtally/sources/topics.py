@@ -129,7 +129,7 @@ def select_topics(envelopes: DataFrame, topics: Iterable[str] | None = None,
             cond = cond | ((F.col("topic") == topic)
                            & F.col("partition").isin([int(p) for p in parts]))
         return envelopes.filter(cond)
-    return envelopes.filter(F.col("topic").rlike(f"^(?:{pattern})$"))
+    return envelopes.filter(F.col("topic").rlike(f"^(?:{pattern})\\z"))
 
 
 def _bounds_frame(spark: SparkSession,
