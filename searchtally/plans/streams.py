@@ -47,7 +47,7 @@ from searchtally.sinks import writers
 from searchtally.sinks.writers import RowFileWriter, read_written_rows
 from searchtally.sources import topics as topic_src
 from searchtally.sources.logs import stream_stored_lines
-from searchtally.sources.tables import read_table, stream_table, table_path
+from searchtally.sources.tables import is_directory, read_table, stream_table, table_path
 from searchtally.streaming import jobs
 
 def topic_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None
@@ -118,6 +118,20 @@ def stream_to_files(spark: SparkSession, base: str, run: str | None = None) -> D
 # ---------------------------------------------------------------- offsets
 
 
+def _remembered_start(spark: SparkSession, run: str, compute) -> dict:
+    """The start spec of the job in ``run``: computed and stored on the first
+    start, read back on a restart.  As with the broker's starting offsets, a
+    spec only seeds a new query; a restarted query must keep the positions it
+    began with, while its checkpoint tracks what it has read since."""
+    path = f"{run}/start-offsets"
+    if is_directory(spark, path):
+        return json.loads(spark.read.text(path).first()["value"])
+    spec = compute()
+    spark.createDataFrame([(spec,)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(path)
+    return json.loads(spec)
+
+
 def offset_resume_stream(spark: SparkSession, base: str, group: str = "offsetdemo",
                          topic: str = "log", now: dt.datetime | None = None,
                          run: str | None = None) -> DataFrame:
@@ -125,10 +139,9 @@ def offset_resume_stream(spark: SparkSession, base: str, group: str = "offsetdem
     without one), emit (context, offset) and commit the next offsets after
     every batch.  Returns the emitted rows."""
     run = run or run_dir(spark, "offset-resume")
-    spec_rows = offset_ops.resume_spec(read_table(spark, base, "offset_commits"),
-                                       messages(spark, base), group, topic, now)
-    spec = offset_ops.render_offset_spec(spec_rows)
-    start = json.loads(spec)
+    start = _remembered_start(spark, run, lambda: offset_ops.render_offset_spec(
+        offset_ops.resume_spec(read_table(spark, base, "offset_commits"),
+                               messages(spark, base), group, topic, now)))
     stream = topic_stream(spark, base).filter(F.col("topic") == topic)
     positioned = topic_src.from_offsets(stream, start) if start else stream.filter(F.lit(False))
     jobs.offset_tracking_stream(positioned, f"{run}/out", f"{run}/commits", group, f"{run}/ckpt")
@@ -154,7 +167,7 @@ def stream_topic_from_latest(spark: SparkSession, base: str,
     run = run or run_dir(spark, "from-latest")
     ends = (messages(spark, base).filter(F.col("topic").isin(list(topics)))
             .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start_offset")))
-    start = json.loads(offset_ops.render_offset_spec(ends))
+    start = _remembered_start(spark, run, lambda: offset_ops.render_offset_spec(ends))
     stream = topic_src.select_topics(topic_stream(spark, base), topics=list(topics))
     positioned = topic_src.from_offsets(stream, start) if start else stream
     jobs.files_stream(positioned, f"{run}/out", f"{run}/ckpt")

@@ -277,3 +277,18 @@ def test_per_batch_word_counts_carry_nothing_over(spark, tmp_path):
     for r in read_batches(spark, out).collect():
         got.setdefault(r.batch_id, {})[r.value] = r["count"]
     assert got == {0: {"a": 2, "b": 1}, 1: {"a": 1, "c": 1}}
+
+
+def test_from_latest_keeps_its_start_across_restarts(spark, small_base, tmp_path):
+    from searchtally.plans import streams
+
+    base = str(tmp_path / "tables")
+    msgs = common.messages(spark, small_base).filter(F.col("topic") == "weblog")
+    msgs.write.parquet(f"{base}/topic_messages.parquet")
+    run = str(tmp_path / "job")
+    assert streams.stream_topic_from_latest(spark, base, run=run).count() == 0
+    later = msgs.withColumn("offset", F.col("offset") + 100_000)
+    later.write.mode("append").parquet(f"{base}/topic_messages.parquet")
+    got = streams.stream_topic_from_latest(spark, base, run=run)
+    assert got.count() == msgs.count()
+    assert got.agg(F.min("offset")).first()[0] >= 100_000
