@@ -383,3 +383,33 @@ FROM ({SQL_CLEANED_LOG})
 WHERE len(fields) >= 6 AND regexp_full_match(fields[1], '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
 GROUP BY 1
 """
+
+
+def daily_term_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counted records per day and raw search term, the day being the date of
+    the collector file the line was written to: (day, titleName, count).  The
+    daily trend of each search term."""
+    records = log_records(spark, base).withColumn(
+        "day", F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1))
+    return counts.search_term_counts(records, by=["day"])
+
+
+DAILY_TERM_COUNTS_SQL = f"""
+SELECT regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS day,
+       fields[3] AS titleName, count(*) AS count
+FROM ({SQL_CLEANED_LOG}) WHERE len(fields) >= 6 GROUP BY 1, 2
+"""
+
+
+def click_rank_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counted records per rank of the clicked URL in the results and click
+    ordinal, as recorded: (retorder, cliorder, records).  How far down the
+    results users click, and how many clicks a session makes."""
+    records = log_records(spark, base)
+    return records.groupBy("retorder", "cliorder").agg(F.count(F.lit(1)).alias("records"))
+
+
+CLICK_RANK_COUNTS_SQL = f"""
+SELECT fields[4] AS retorder, fields[5] AS cliorder, count(*) AS records
+FROM ({SQL_CLEANED_LOG}) WHERE len(fields) >= 6 GROUP BY 1, 2
+"""
