@@ -34,22 +34,30 @@ def _execute(spark: SparkSession, url: str, properties: Mapping[str, str], sql:
         conn.close()
 
 
+def quote(name: str, dialect: str) -> str:
+    """Quote an identifier the way Spark's JDBC writer quotes the columns it
+    creates: backticks for MySQL, double quotes otherwise."""
+    return f"`{name}`" if dialect == "mysql" else f'"{name}"'
+
+
 def merge_statement(target: str, staging: str, key: str, value: str, dialect: str) -> str:
     """The statement that upserts ``staging`` into ``target`` on ``key``."""
+    k, v = quote(key, dialect), quote(value, dialect)
     if dialect == "mysql":
-        return (f"INSERT INTO {target} ({key}, {value}) SELECT {key}, {value} FROM {staging} "
-                f"ON DUPLICATE KEY UPDATE {value} = VALUES({value})")
-    return (f"MERGE INTO {target} t USING {staging} s ON t.{key} = s.{key} "
-            f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
-            f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})")
+        return (f"INSERT INTO {target} ({k}, {v}) SELECT {k}, {v} FROM {staging} "
+                f"ON DUPLICATE KEY UPDATE {v} = VALUES({v})")
+    return (f"MERGE INTO {target} t USING {staging} s ON t.{k} = s.{k} "
+            f"WHEN MATCHED THEN UPDATE SET {v} = s.{v} "
+            f"WHEN NOT MATCHED THEN INSERT ({k}, {v}) VALUES (s.{k}, s.{v})")
 
 
 def create_serving_table(spark: SparkSession, url: str, table: str,
                          properties: Mapping[str, str], key: str = "titleName",
-                         value: str = "count") -> None:
+                         value: str = "count", dialect: str = "ansi") -> None:
     """Create the serving table with the title as a unique key and a 64-bit count."""
+    k, v = quote(key, dialect), quote(value, dialect)
     _execute(spark, url, properties,
-             f"CREATE TABLE {table} ({key} VARCHAR(255) NOT NULL PRIMARY KEY, {value} BIGINT)")
+             f"CREATE TABLE {table} ({k} VARCHAR(255) NOT NULL PRIMARY KEY, {v} BIGINT)")
 
 
 def upsert_jdbc(batch: DataFrame, batch_id: int, url: str, table: str,

@@ -83,8 +83,8 @@ def test_kafka_options():
 def test_merge_statements_name_no_values():
     ansi = merge_statement("serving", "serving_batch_3", "titleName", "count", "ansi")
     mysql = merge_statement("serving", "serving_batch_3", "titleName", "count", "mysql")
-    assert ansi.startswith("MERGE INTO serving t USING serving_batch_3 s")
-    assert "ON DUPLICATE KEY UPDATE count = VALUES(count)" in mysql
+    assert ansi.startswith('MERGE INTO serving t USING serving_batch_3 s ON t."titleName"')
+    assert "ON DUPLICATE KEY UPDATE `count` = VALUES(`count`)" in mysql
     assert "'" not in ansi and "'" not in mysql
 
 
