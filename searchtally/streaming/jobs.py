@@ -46,15 +46,21 @@ from searchtally.sinks.stream import (
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def use_rocksdb_state(spark) -> None:
     """Keep streaming aggregation state in RocksDB unless the session already
-    names a provider: state with many keys then lives on local disk with
-    incremental checkpoints instead of on the JVM heap.  The provider is
-    recorded in a query's checkpoint when it first starts."""
+    names a provider: state with many keys then lives on local disk instead of
+    on the JVM heap, and each batch checkpoints only a changelog of the keys
+    it touched rather than a snapshot of all state.  Both are recorded in a
+    query's checkpoint when it first starts."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    if spark.conf.get(key) == ROCKSDB_PROVIDER:
+        spark.conf.set(CHANGELOG_CHECKPOINTING, "true")
 
 
 def _start(writer, trigger: str | None, wait: bool = True) -> StreamingQuery:
