@@ -3,6 +3,8 @@
     python -m searchtally.cli batch search_term_counts /data/tables /data/out/terms
     python -m searchtally.cli serve --servers broker:9092 --serving /data/serving \\
         --initial /data/tables/served_counts.parquet --checkpoint /data/ckpt/serve
+    python -m searchtally.cli serve --servers broker:9092 --checkpoint /data/ckpt/serve \\
+        --jdbc-url jdbc:mysql://db/search --jdbc-table serving_counts --dialect mysql
     python -m searchtally.cli archive --servers broker:9092 --archive /data/archive \\
         --checkpoint /data/ckpt/archive
 
@@ -15,9 +17,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
 from searchtally.plans import archive, demos, logs, offsets, serving, streams, topics
 from searchtally.session import build_session
+from searchtally.sinks.jdbc import upsert_jdbc
 from searchtally.sinks.stream import VersionedServingTable
 from searchtally.sources.topics import stream_topic
 from searchtally.streaming import jobs
@@ -55,8 +59,14 @@ def main(argv: list[str] | None = None) -> None:
         live.add_argument("--trigger", default="5 seconds")
         live.add_argument("--max-offsets-per-trigger", type=int, default=None)
         if name == "serve":
-            live.add_argument("--serving", required=True)
-            live.add_argument("--initial", required=True)
+            live.add_argument("--serving", help="folder of the versioned serving table")
+            live.add_argument("--initial", help="serving table before the first batch")
+            live.add_argument("--jdbc-url", help="serve into a relational table instead")
+            live.add_argument("--jdbc-table", default="serving_counts")
+            live.add_argument("--jdbc-user", default=None)
+            live.add_argument("--jdbc-password-env", default=None,
+                              help="name of an environment variable holding the password")
+            live.add_argument("--dialect", choices=["ansi", "mysql"], default="ansi")
         else:
             live.add_argument("--archive", required=True)
     args = parser.parse_args(argv)
@@ -72,7 +82,19 @@ def main(argv: list[str] | None = None) -> None:
     envelopes = stream_topic(spark, args.servers, topics=[args.topic],
                              max_offsets_per_trigger=args.max_offsets_per_trigger)
     lines = jobs.weblog_text(envelopes, args.topic)
-    if args.command == "serve":
+    if args.command == "serve" and args.jdbc_url:
+        password = os.environ.get(args.jdbc_password_env) if args.jdbc_password_env else None
+        props = {k: v for k, v in (("user", args.jdbc_user), ("password", password)) if v}
+
+        def to_database(batch, batch_id):
+            upsert_jdbc(batch, batch_id, args.jdbc_url, args.jdbc_table, props,
+                        dialect=args.dialect)
+
+        query = jobs.serving_stream(lines, None, args.checkpoint, trigger=args.trigger,
+                                    sink=to_database)
+    elif args.command == "serve":
+        if not (args.serving and args.initial):
+            raise SystemExit("serve needs --serving and --initial, or --jdbc-url")
         table = VersionedServingTable(args.serving, args.initial)
         query = jobs.serving_stream(lines, table, args.checkpoint, trigger=args.trigger)
     else:

@@ -114,7 +114,7 @@ def term_snapshot_stream(lines: DataFrame, out: str, checkpoint: str,
     return _start(writer, trigger)
 
 
-def serving_stream(lines: DataFrame, serving: VersionedServingTable, checkpoint: str,
+def serving_stream(lines: DataFrame, serving: VersionedServingTable | None, checkpoint: str,
                    trigger: str | None = None,
                    sink: Callable[[DataFrame, int], None] | None = None,
                    wait: bool = True) -> StreamingQuery:
