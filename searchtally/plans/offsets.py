@@ -43,7 +43,9 @@ def current_committed_offsets(spark: SparkSession, base: str,
 
 
 CURRENT_COMMITTED_OFFSETS_SQL = f"""
-SELECT *, expires_at IS NOT NULL AND expires_at <= {SQL_NOW} AS expired
+SELECT consumer_group, topic, "partition", next_offset,
+       timezone('UTC', committed_at) AS committed_at, timezone('UTC', expires_at) AS expires_at,
+       expires_at IS NOT NULL AND expires_at <= {SQL_NOW} AS expired
 FROM ({SQL_LATEST_COMMITS})
 """
 
@@ -78,11 +80,12 @@ COMMIT_PROCESSED_OFFSETS_SQL = f"""
 WITH pos AS (SELECT topic, "partition", max("offset") + 1 AS next_offset
              FROM topic_messages WHERE topic = 'weblog' GROUP BY 1, 2),
      cur AS (SELECT * FROM ({SQL_LATEST_COMMITS}) WHERE consumer_group = 'searchcount')
-SELECT consumer_group, topic, "partition", next_offset, expires_at FROM cur
+SELECT consumer_group, topic, "partition", next_offset,
+       timezone('UTC', expires_at) AS expires_at FROM cur
 WHERE NOT EXISTS (SELECT 1 FROM pos WHERE pos.topic = cur.topic
                   AND pos."partition" = cur."partition")
 UNION ALL
-SELECT 'searchcount', topic, "partition", next_offset, CAST(NULL AS TIMESTAMPTZ) FROM pos
+SELECT 'searchcount', topic, "partition", next_offset, CAST(NULL AS TIMESTAMP) FROM pos
 """
 
 

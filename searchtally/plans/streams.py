@@ -341,7 +341,8 @@ WHERE m.topic = 'log' AND m."offset" >= s.start_offset
 """
 
 STREAM_FROM_OFFSETS_SQL = """
-SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       timestampType
 FROM topic_messages
 WHERE topic = 'weblog' AND (("partition" = 0 AND "offset" >= 100) OR "partition" = 1)
 """

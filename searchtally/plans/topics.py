@@ -33,7 +33,9 @@ WORDFEED_TOPIC = "wordfeed"
 # Topic the offset-tracking demo reads.
 LOG_TOPIC = "log"
 
-ENVELOPE_SQL_COLUMNS = 'key, value, topic, "partition", "offset", "timestamp", timestampType'
+# The envelope columns in DuckDB, times as UTC wall-clock timestamps.
+ENVELOPE_SQL_COLUMNS = ('key, value, topic, "partition", "offset", '
+                        'timezone(\'UTC\', "timestamp") AS "timestamp", timestampType')
 
 # ---------------------------------------------------------------- selection
 
@@ -203,7 +205,8 @@ def topic_batch_word_counts(spark: SparkSession, base: str, topic: str = WORDFEE
 
 
 TOPIC_BATCH_WORD_COUNTS_SQL = """
-SELECT time_bucket(INTERVAL 5 SECOND, "timestamp") AS batch_start, tok AS value, count(*) AS count
+SELECT timezone('UTC', time_bucket(INTERVAL 5 SECOND, "timestamp")) AS batch_start, tok AS value,
+       count(*) AS count
 FROM (SELECT "timestamp", unnest(CASE WHEN v IS NULL THEN NULL
         WHEN v <> '' AND rtrim(v, ' ') = '' THEN []::VARCHAR[]
         ELSE string_split(rtrim(v, ' '), ' ') END) AS tok
