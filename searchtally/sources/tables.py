@@ -26,10 +26,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     to a few splits' worth, and a large table, which arrives in many splits,
     is never shuffled here.
     """
-    wanted = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
+    try:
+        wanted = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot see the
+        # split count; the input is then read as it is.
+        return df
+    return df.repartition(wanted) if splits < wanted else df
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
