@@ -130,26 +130,34 @@ def serving_stream(lines: DataFrame, serving: VersionedServingTable | None, chec
     return _start(writer, trigger, wait)
 
 
+def archive_batch(batch: DataFrame, batch_id: int, out: str, rejects_out: str) -> None:
+    """Archive one micro-batch of weblog messages (partition, offset,
+    timestamp, value): its last record per key, with the ordering columns,
+    and its rejects, each written under the batch id so that delivering the
+    same batch again rewrites the same files."""
+    batch.persist()
+    try:
+        valid, rejected = split_by_arity(batch, keep=["partition", "offset", "timestamp"])
+        keyed = with_row_key(valid)
+        latest = latest_per_key(keyed, "id", ["timestamp", "partition", "offset"],
+                                ["timestamp", "partition", "offset", *WEBLOG_COLUMNS])
+        write_batch(latest, out, batch_id)
+        write_batch(rejected, rejects_out, batch_id)
+    finally:
+        batch.unpersist()
+
+
 def archive_stream(records_text: DataFrame, out: str, rejects_out: str, checkpoint: str,
                    trigger: str | None = None) -> StreamingQuery:
     """Archive a stream of weblog messages keyed by ``userid-datetime``.
 
     Each batch keeps its last record per key (latest timestamp, then highest
-    partition, then offset) and writes it, with the ordering columns, under
-    its batch id; the batch's rejects go beside it.  Reading the archive
-    resolves keys across batches the same way (:func:`read_archive`).
+    partition, then offset) and writes it under its batch id, rejects beside
+    it (:func:`archive_batch`).  Reading the archive resolves keys across
+    batches the same way (:func:`read_archive`).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            valid, rejected = split_by_arity(batch, keep=["partition", "offset", "timestamp"])
-            keyed = with_row_key(valid)
-            latest = latest_per_key(keyed, "id", ["timestamp", "partition", "offset"],
-                                    ["timestamp", "partition", "offset", *WEBLOG_COLUMNS])
-            write_batch(latest, out, batch_id)
-            write_batch(rejected, rejects_out, batch_id)
-        finally:
-            batch.unpersist()
+        archive_batch(batch, batch_id, out, rejects_out)
 
     writer = records_text.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, trigger)

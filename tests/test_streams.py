@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from searchtally.operators import offsets as offset_ops
 from searchtally.operators.counts import search_term_counts, title_counts
-from searchtally.operators.records import parse_weblogs
+from searchtally.operators.records import parse_weblogs, split_by_arity
 from searchtally.plans import common
 from searchtally.sinks.stream import (
     VersionedServingTable,
@@ -292,3 +292,27 @@ def test_from_latest_keeps_its_start_across_restarts(spark, small_base, tmp_path
     got = streams.stream_topic_from_latest(spark, base, run=run)
     assert got.count() == msgs.count()
     assert got.agg(F.min("offset")).first()[0] >= 100_000
+
+
+def test_redelivered_archive_batch_and_commit_change_nothing(spark, small_base, tmp_path):
+    text = common.topic_text(spark, small_base, "weblog")
+    out, rejects = str(tmp_path / "archive"), str(tmp_path / "rejects")
+    jobs.archive_batch(text, 0, out, rejects)
+    first = sorted(map(tuple, jobs.read_archive(spark, out).collect()))
+    jobs.archive_batch(text, 0, out, rejects)
+    assert sorted(map(tuple, jobs.read_archive(spark, out).collect())) == first
+    valid, rejected = split_by_arity(text, keep=["partition", "offset"])
+    assert read_batches(spark, rejects).count() == rejected.count()
+    assert valid.count() + rejected.count() == text.count()
+
+    store = spark.read.parquet(f"{small_base}/offset_commits.parquet")
+    positions = offset_ops.processed_positions(common.messages(spark, small_base)
+                                               .filter(F.col("topic") == "weblog"))
+    once = offset_ops.merge_commits(store, positions, "searchcount")
+    again_store = once.select(
+        F.lit(10**9).cast("bigint").alias("commit_id"), "consumer_group", "topic", "partition",
+        "next_offset", F.lit("2030-01-01").cast("timestamp").alias("committed_at"),
+        "expires_at").unionByName(store)
+    twice = offset_ops.merge_commits(again_store, positions, "searchcount")
+    assert sorted(map(tuple, twice.collect()), key=repr) == \
+        sorted(map(tuple, once.collect()), key=repr)
