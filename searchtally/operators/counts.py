@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtally.operators.records import clean_titles, tokenize
@@ -60,3 +60,24 @@ def ingest_counter(lines: DataFrame, row: str = COUNTER_ROW,
     if not column:
         return counted.filter(F.lit(False))
     return counted
+
+
+def top_n_per_group(counts: DataFrame, group: str, item: str, n: int = 10,
+                    value: str = "count", spread: int = 64) -> DataFrame:
+    """The ``n`` items with the highest ``value`` in each group, ranked from 1,
+    ties by item in binary order: (group, rank, item, value).
+
+    A group can hold a large share of all items, so it is ranked in two
+    steps: items are first spread over ``spread`` slices by a hash of the
+    item and each slice keeps only its own top ``n``; the group's final
+    ranking then sorts at most ``n * spread`` rows.  No step sorts a whole
+    group in one task.
+    """
+    order = [F.col(value).desc(), F.col(item).asc()]
+    sliced = counts.withColumn("_slice", F.pmod(F.xxhash64(item), F.lit(spread)))
+    in_slice = Window.partitionBy(group, "_slice").orderBy(*order)
+    heads = (sliced.withColumn("_r", F.row_number().over(in_slice))
+             .filter(F.col("_r") <= n).drop("_r", "_slice"))
+    in_group = Window.partitionBy(group).orderBy(*order)
+    ranked = heads.withColumn("rank", F.row_number().over(in_group).cast("int"))
+    return ranked.filter(F.col("rank") <= n).select(group, "rank", item, value)

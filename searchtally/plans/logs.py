@@ -413,3 +413,19 @@ CLICK_RANK_COUNTS_SQL = f"""
 SELECT fields[4] AS retorder, fields[5] AS cliorder, count(*) AS records
 FROM ({SQL_CLEANED_LOG}) WHERE len(fields) >= 6 GROUP BY 1, 2
 """
+
+
+def hot_terms_per_day(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The ``n`` most counted raw search terms of each file day, ranked, ties
+    by term in binary order: (day, rank, titleName, count).  A daily hot list;
+    the ranking is split into slices so that a busy day is never sorted in
+    one task."""
+    return counts.top_n_per_group(daily_term_counts(spark, base), "day", "titleName", n)
+
+
+HOT_TERMS_PER_DAY_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, titleName, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY count DESC, titleName) AS rank
+  FROM ({DAILY_TERM_COUNTS_SQL}))
+WHERE rank <= 10
+"""

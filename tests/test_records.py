@@ -185,3 +185,20 @@ def test_offset_gaps_across_bitmap_buckets(spark):
     got = sorted(tuple(r) for r in offset_gaps(df).collect())
     distinct = len(set(offsets))
     assert got == [("t", 0, 0, 70000, len(offsets), 70001 - distinct), ("t", 1, 7, 7, 1, 0)]
+
+
+def test_top_n_per_group_matches_a_full_sort(spark):
+    import random
+
+    from searchtally.operators.counts import top_n_per_group
+
+    rng = random.Random(7)
+    # One group holds most rows, as a busy day would; counts repeat to force ties.
+    rows = [("big" if i % 4 else f"g{i % 3}", f"t{i}", rng.randint(1, 30)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, t string, count bigint")
+    got = sorted(tuple(r) for r in top_n_per_group(df, "g", "t", 5, spread=8).collect())
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, i + 1, t, c) for i, (_, t, c) in enumerate(ranked)]
+    assert got == sorted(want)
