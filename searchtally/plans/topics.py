@@ -6,12 +6,12 @@ constants state the same results in DuckDB SQL over the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtally.functions.text import strip_brackets, utf8_text
 from searchtally.operators import offsets as offset_ops
-from searchtally.operators.counts import batch_word_counts
+from searchtally.operators.counts import batch_word_counts, top_n_per_group
 from searchtally.operators.records import (
     WEBLOG_COLUMNS,
     decode_payloads,
@@ -218,12 +218,11 @@ GROUP BY 1, 2
 def print_batch_heads(counts: DataFrame, n: int = 10) -> None:
     """Print up to ``n`` counts of each batch, batches in time order.
 
-    The heads are picked per batch by a window partitioned by batch and reach
-    the Spark driver a partition at a time.
+    The heads are picked per batch by :func:`top_n_per_group` and reach the
+    Spark driver a partition at a time.
     """
-    w = Window.partitionBy("batch_start").orderBy(F.col("count").desc(), "value")
-    heads = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
-    for row in heads.orderBy("batch_start", "_r").toLocalIterator():
+    heads = top_n_per_group(counts, "batch_start", "value", n)
+    for row in heads.orderBy("batch_start", "rank").toLocalIterator():
         print(row["batch_start"], row["value"], row["count"], sep="\t")
 
 
