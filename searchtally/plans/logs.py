@@ -429,3 +429,25 @@ SELECT day, CAST(rank AS INTEGER) AS rank, titleName, count FROM (
   FROM ({DAILY_TERM_COUNTS_SQL}))
 WHERE rank <= 10
 """
+
+
+def cookie_day_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per user cookie and file day: counted records and distinct raw terms,
+    (userid, day, records, distinct_terms).  A crawler cookie shows many
+    records over many terms in a day, a person few.
+
+    The records of a (cookie, day, term) are pre-counted first, so a crawler
+    cookie holding a large share of all records is spread over its terms
+    before the per-cookie count."""
+    records = log_records(spark, base).withColumn(
+        "day", F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1))
+    per_term = records.groupBy("userid", "day", "searchname").agg(F.count(F.lit(1)).alias("n"))
+    return per_term.groupBy("userid", "day").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_terms"))
+
+
+COOKIE_DAY_ACTIVITY_SQL = f"""
+SELECT fields[2] AS userid, regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS day,
+       count(*) AS records, count(DISTINCT fields[3]) AS distinct_terms
+FROM ({SQL_CLEANED_LOG}) WHERE len(fields) >= 6 GROUP BY 1, 2
+"""
