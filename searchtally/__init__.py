@@ -13,7 +13,7 @@ Layout:
   and the wide-column archive export
 * ``operators``  DataFrame-to-DataFrame transforms (parsing, validation,
   counting, keying, offset bookkeeping, serving-table merges)
-* ``sinks``      writers: versioned tables, JDBC, files, topics, user writers
+* ``sinks``      writers: archive, serving table, JDBC, files, topics, user writers
 * ``streaming``  Structured Streaming jobs built from the operators
 * ``plans``      named batch and streaming jobs over a folder of tables
 """

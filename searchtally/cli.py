@@ -22,7 +22,7 @@ import os
 from searchtally.plans import archive, demos, logs, offsets, serving, streams, topics
 from searchtally.session import build_session
 from searchtally.sinks.jdbc import upsert_jdbc
-from searchtally.sinks.stream import VersionedServingTable
+from searchtally.sinks.stream import ServingTable
 from searchtally.sources.topics import stream_topic
 from searchtally.streaming import jobs
 
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
         live.add_argument("--trigger", default="5 seconds")
         live.add_argument("--max-offsets-per-trigger", type=int, default=None)
         if name == "serve":
-            live.add_argument("--serving", help="folder of the versioned serving table")
+            live.add_argument("--serving", help="folder of the serving table's change log")
             live.add_argument("--initial", help="serving table before the first batch")
             live.add_argument("--jdbc-url", help="serve into a relational table instead")
             live.add_argument("--jdbc-table", default="serving_counts")
@@ -95,7 +95,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "serve":
         if not (args.serving and args.initial):
             raise SystemExit("serve needs --serving and --initial, or --jdbc-url")
-        table = VersionedServingTable(args.serving, args.initial)
+        table = ServingTable(args.serving, args.initial)
         query = jobs.serving_stream(lines, table, args.checkpoint, trigger=args.trigger)
     else:
         query = jobs.archive_stream(lines, args.archive, f"{args.archive}.rejects",

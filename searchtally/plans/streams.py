@@ -36,7 +36,7 @@ from searchtally.plans.common import SQL_WEBLOG_TOPIC, messages
 from searchtally.plans.serving import SQL_TOPIC_TITLE_COUNTS
 from searchtally.session import enable_legacy_charsets, run_dir
 from searchtally.sinks.stream import (
-    VersionedServingTable,
+    ServingTable,
     await_done,
     latest_snapshot,
     latest_updates,
@@ -91,7 +91,7 @@ def search_count_serving_job(spark: SparkSession, base: str,
     lines = jobs.weblog_text(topic_stream(spark, base))
     rejects = jobs.quarantine(jobs.count_path_quarantine(lines), f"{run}/rejects",
                               f"{run}/ckpt-rejects", wait=False)
-    serving = VersionedServingTable(f"{run}/serving", table_path(base, "served_counts"))
+    serving = ServingTable(f"{run}/serving", table_path(base, "served_counts"))
     jobs.serving_stream(lines, serving, f"{run}/ckpt-serving")
     await_done(rejects)
     return serving.current(spark)

@@ -1,4 +1,4 @@
-"""Writing tables: the archive, versioned small tables and rolled log files.
+"""Writing tables: the archive and rolled log files.
 
 All outputs are written by Spark tasks to shared storage, so a lost executor
 only reruns its tasks; a job's folder is complete once Spark has committed it.
@@ -6,7 +6,7 @@ only reruns its tasks; a job's folder is complete once Spark has committed it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def write_archive(records: DataFrame, path: str, key: str = "id") -> None:
@@ -27,17 +27,3 @@ def write_rolled_files(lines: DataFrame, out: str, file_col: str = "file_name",
      .sortWithinPartitions(file_col, order_col)
      .select(file_col, value_col)
      .write.mode("overwrite").partitionBy(file_col).text(out))
-
-
-def read_table_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    """Read one committed version of a versioned table."""
-    return spark.read.parquet(f"{root}/v={version}")
-
-
-def write_table_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of the table under ``root``.
-
-    Rewriting a version replaces it, so a redelivered batch that writes its own
-    version again leaves the table as it was.
-    """
-    df.write.mode("overwrite").parquet(f"{root}/v={version}")

@@ -33,7 +33,7 @@ from searchtally.operators.records import (
     with_row_key,
 )
 from searchtally.sinks.stream import (
-    VersionedServingTable,
+    ServingTable,
     await_done,
     committed_versions,
     snapshots_root,
@@ -114,7 +114,7 @@ def term_snapshot_stream(lines: DataFrame, out: str, checkpoint: str,
     return _start(writer, trigger)
 
 
-def serving_stream(lines: DataFrame, serving: VersionedServingTable | None, checkpoint: str,
+def serving_stream(lines: DataFrame, serving: ServingTable | None, checkpoint: str,
                    trigger: str | None = None,
                    sink: Callable[[DataFrame, int], None] | None = None,
                    wait: bool = True) -> StreamingQuery:
@@ -313,7 +313,7 @@ def fan_out_stream(lines: DataFrame, topic_root: str, archive_root: str, checkpo
     return _start(writer, trigger, wait)
 
 
-def search_service(feeds: list[DataFrame], serving: VersionedServingTable, topic_root: str,
+def search_service(feeds: list[DataFrame], serving: ServingTable, topic_root: str,
                    archive_root: str, checkpoint_root: str,
                    trigger: str | None = None) -> list[StreamingQuery]:
     """The whole live search service over the collectors' line streams.

@@ -14,7 +14,7 @@ from searchtally.operators.counts import search_term_counts, title_counts
 from searchtally.operators.records import parse_weblogs, split_by_arity
 from searchtally.plans import common
 from searchtally.sinks.stream import (
-    VersionedServingTable,
+    ServingTable,
     compact_updates,
     latest_updates,
     read_batches,
@@ -81,7 +81,7 @@ def test_serving_table_replay_changes_nothing(spark, tmp_path):
     # Made-up serving rows, including a null title and an apostrophe.
     spark.createDataFrame([("o'新", 5), (None, 1), ("old", 9), ("old", 8)],
                           "titleName string, count int").write.parquet(initial)
-    table = VersionedServingTable(str(tmp_path / "serving"), initial)
+    table = ServingTable(str(tmp_path / "serving"), initial)
     batch0 = spark.createDataFrame([("o'新", 2), ("new", 1)], "titleName string, count bigint")
     table(batch0, 0)
     first = sorted(map(tuple, table.current(spark).collect()), key=repr)
@@ -154,7 +154,7 @@ def test_serving_stream_equals_batch_upsert(spark, small_base, tmp_path):
     from searchtally.plans.serving import served_counts
     from searchtally.sources.tables import table_path
     stream = topic_src.stream_stored_topic(spark, small_base, glob="topic_messages.parquet")
-    table = VersionedServingTable(str(tmp_path / "serving"),
+    table = ServingTable(str(tmp_path / "serving"),
                                   table_path(small_base, "served_counts"))
     jobs.serving_stream(jobs.weblog_text(stream), table, str(tmp_path / "ck"))
     got = sorted(map(tuple, table.current(spark).collect()), key=repr)
@@ -170,7 +170,7 @@ def test_serving_job_survives_restart(spark, tmp_path):
     # Made-up serving rows: one title the stream will update, one it will not.
     spark.createDataFrame([("a", 100), ("kept", 7)], "titleName string, count int") \
         .write.parquet(initial)
-    table = VersionedServingTable(str(tmp_path / "serving"), initial)
+    table = ServingTable(str(tmp_path / "serving"), initial)
     ckpt = str(tmp_path / "ckpt")
     _write_file(spark, src, "f1", ["[a]", "a", "b"], 1_700_000_000)
     jobs.serving_stream(_cleaned_stream(spark, src), table, ckpt)
@@ -222,7 +222,7 @@ def test_search_service_serves_and_archives_both_hosts(spark, tmp_path):
     _write_file(spark, host_b, "b1", ["x", "[z] w"], 1_700_000_000)
     initial = str(tmp_path / "initial")
     spark.createDataFrame([("kept", 1)], "titleName string, count int").write.parquet(initial)
-    table = VersionedServingTable(str(tmp_path / "serving"), initial)
+    table = ServingTable(str(tmp_path / "serving"), initial)
     feeds = [stream_stored_lines(spark, host_a), stream_stored_lines(spark, host_b)]
     topic, archive = str(tmp_path / "topic"), str(tmp_path / "archive")
     jobs.search_service(feeds, table, topic, archive, str(tmp_path / "ckpt"))
