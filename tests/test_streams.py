@@ -316,3 +316,19 @@ def test_redelivered_archive_batch_and_commit_change_nothing(spark, small_base,
     twice = offset_ops.merge_commits(again_store, positions, "searchcount")
     assert sorted(map(tuple, twice.collect()), key=repr) == \
         sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_serving_table_compaction_keeps_the_table(spark, tmp_path):
+    initial = str(tmp_path / "initial")
+    # Made-up serving rows.
+    spark.createDataFrame([("a", 1), ("kept", 5), (None, 2)], "titleName string, count int") \
+        .write.parquet(initial)
+    table = ServingTable(str(tmp_path / "serving"), initial)
+    table(spark.createDataFrame([("a", 3), ("b", 1)], "titleName string, count bigint"), 0)
+    table(spark.createDataFrame([("b", 2)], "titleName string, count bigint"), 1)
+    before = sorted(map(tuple, table.current(spark).collect()), key=repr)
+    assert table.compact(spark) == 1
+    assert sorted(map(tuple, table.current(spark).collect()), key=repr) == before
+    table(spark.createDataFrame([("a", 4)], "titleName string, count bigint"), 2)
+    after = {r.titleName: r["count"] for r in table.current(spark).collect()}
+    assert after == {"a": 4, "b": 2, "kept": 5, None: 2}
