@@ -62,3 +62,18 @@ def test_collisions_shuffle_keys_then_semi_join(spark, small_base):
 def test_latest_record_per_key_is_pre_aggregated(spark, small_base):
     text = plan_text(archive.archive_sql_view(spark, small_base))
     assert "partial_max_by" in text
+
+
+def test_streaming_count_pre_aggregates_before_the_state_store(spark, small_base, tmp_path):
+    from searchtally.sources import topics as topic_src
+    from searchtally.streaming import jobs
+
+    stream = topic_src.stream_stored_topic(spark, small_base, glob="topic_messages.parquet")
+    query = jobs.term_count_stream(jobs.weblog_text(stream), str(tmp_path / "out"),
+                                   str(tmp_path / "ck"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
+    text = out.getvalue()
+    assert "partial_count" in text
+    assert "StateStoreSave" in text
