@@ -57,8 +57,17 @@ ARCHIVE_SQL_VIEW_SQL = SQL_ARCHIVE_RECORDS
 
 
 def archive_preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """The first ``n`` archive records in row-key order."""
-    return archive_ops.preview(archive_records(spark, base), n, order_by=["id"])
+    """The first ``n`` archive records in row-key order.
+
+    Only row keys are shuffled to find the ``n`` smallest; the cells of just
+    those keys are then picked by a semi-join and pivoted into records, so
+    cell values never cross the network for the rest of the archive.
+    """
+    cells = archive_ops.archive_cells_in_family(read_table(spark, base, "archive_cells"))
+    first_keys = cells.select("row_key").distinct().orderBy("row_key").limit(n)
+    picked = cells.join(first_keys, "row_key", "left_semi")
+    return archive_ops.preview(archive_ops.cells_to_records(picked, WEBLOG_COLUMNS), n,
+                               order_by=["id"])
 
 
 ARCHIVE_PREVIEW_SQL = f"SELECT * FROM ({SQL_ARCHIVE_RECORDS}) ORDER BY id LIMIT 10"
