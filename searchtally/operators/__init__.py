@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame transforms: parsing, validation, counting, keying,
+offset bookkeeping, serving-table merges, joins and user code hooks."""

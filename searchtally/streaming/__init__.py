@@ -1,0 +1 @@
+"""Structured Streaming jobs built from the operators."""
