@@ -202,3 +202,23 @@ def test_top_n_per_group_matches_a_full_sort(spark):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         want += [(g, i + 1, t, c) for i, (_, t, c) in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_upsert_matches_a_python_model(spark):
+    import random
+
+    from searchtally.operators.serving import append_counts, upsert_counts
+
+    rng = random.Random(11)
+    titles = ["a", "A", "a ", "o'新", "b", None]
+    # Made-up serving rows with duplicates, null titles and null counts.
+    existing = [(rng.choice(titles), rng.choice([None, 1, 2, 3])) for _ in range(40)]
+    batch = [(t, rng.randint(1, 9)) for t in {rng.choice(titles[:-1]) for _ in range(4)}]
+    old = spark.createDataFrame(existing, "titleName string, count int")
+    new = spark.createDataFrame(batch, "titleName string, count bigint")
+    matched = {t for t, _ in batch}
+    want = sorted([r for r in existing if r[0] not in matched] + batch, key=repr)
+    assert sorted(map(tuple, upsert_counts(old, new).collect()), key=repr) == want
+    assert sorted(map(tuple, upsert_counts(upsert_counts(old, new), new).collect()),
+                  key=repr) == want
+    assert append_counts(old, new).count() == len(existing) + len(batch)
