@@ -222,3 +222,36 @@ def test_upsert_matches_a_python_model(spark):
     assert sorted(map(tuple, upsert_counts(upsert_counts(old, new), new).collect()),
                   key=repr) == want
     assert append_counts(old, new).count() == len(existing) + len(batch)
+
+
+def test_offset_checks_match_a_python_model(spark):
+    import random
+
+    from searchtally.operators.offsets import offset_gaps, retry_duplicates
+
+    rng = random.Random(5)
+    rows = []
+    for part in range(3):
+        offset = rng.randint(0, 40000)
+        for _ in range(300):
+            offset += rng.choice([1, 1, 1, 2, 40000])
+            key = rng.choice([None, b"k"])
+            value = rng.choice([None, b"v1", b"v2"])
+            rows.append((key, value, "t", part, offset))
+            if rng.random() < 0.2:
+                rows.append((key, value, "t", part, offset + 1))
+                offset += 1
+    df = spark.createDataFrame(
+        [(k, v, t, p, o) for k, v, t, p, o in rows],
+        "key binary, value binary, topic string, partition int, offset bigint")
+    by_pos = {(p, o): (k, v) for k, v, _, p, o in rows}
+    want_dups = sorted(("t", p, o, v.decode()) for (p, o), (k, v) in by_pos.items()
+                       if v is not None and by_pos.get((p, o - 1)) == (k, v))
+    got_dups = sorted(tuple(r) for r in retry_duplicates(df).collect())
+    assert got_dups == want_dups
+    want_gaps = []
+    for part in range(3):
+        offs = [o for _, _, _, p, o in rows if p == part]
+        want_gaps.append(("t", part, min(offs), max(offs), len(offs),
+                          max(offs) - min(offs) + 1 - len(set(offs))))
+    assert sorted(tuple(r) for r in offset_gaps(df).collect()) == sorted(want_gaps)
