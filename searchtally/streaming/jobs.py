@@ -36,22 +36,21 @@ from searchtally.sinks.stream import (
     ServingTable,
     await_done,
     committed_versions,
-    snapshots_root,
     per_batch_writer,
     run_until_done,
+    snapshots_root,
     write_batch,
 )
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def use_rocksdb_state(spark) -> None:
-    """Keep streaming aggregation state in RocksDB unless the session already
-    names a provider: state with many keys then lives on local disk instead of
+    """Keep streaming aggregation state in RocksDB unless the session names a
+    provider other than Spark's default: state with many keys then lives on
+    local disk instead of
     on the JVM heap, and each batch checkpoints only a changelog of the keys
     it touched rather than a snapshot of all state.  Both are recorded in a
     query's checkpoint when it first starts."""
