@@ -50,10 +50,9 @@ CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheck
 def use_rocksdb_state(spark) -> None:
     """Keep streaming aggregation state in RocksDB unless the session names a
     provider other than Spark's default: state with many keys then lives on
-    local disk instead of
-    on the JVM heap, and each batch checkpoints only a changelog of the keys
-    it touched rather than a snapshot of all state.  Both are recorded in a
-    query's checkpoint when it first starts."""
+    local disk instead of on the JVM heap, and each batch checkpoints only a
+    changelog of the keys it touched rather than a snapshot of all state.
+    Both are recorded in a query's checkpoint when it first starts."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
