@@ -98,3 +98,18 @@ def test_command_line_batch_job(spark, small_base, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["titleName", "count"]
     assert written.count() > 0
+
+
+def test_console_and_memory_sinks_show_small_results(spark, tmp_path):
+    from searchtally.operators.counts import word_counts
+    from searchtally.sinks.console import console_stream
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    _write(str(folder / "a.log"), "x y\n", 1_700_000_000)
+
+    counts = word_counts(stream_log_text(spark, str(folder)))
+    run_until_done(console_stream(counts, "complete", checkpoint=str(tmp_path / "ck1")))
+    run_until_done(memory_stream(counts, "console_test_counts"))
+    got = sorted(tuple(r) for r in spark.table("console_test_counts").collect())
+    assert got == [("x", 1), ("y", 1)]
