@@ -13,7 +13,8 @@ def register_view(records: DataFrame, name: str) -> None:
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Register stored Parquet records at ``path`` as an external catalog table
     (dropping the table later leaves the files), and return it."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 

@@ -113,3 +113,14 @@ def test_console_and_memory_sinks_show_small_results(spark, tmp_path):
     run_until_done(memory_stream(counts, "console_test_counts"))
     got = sorted(tuple(r) for r in spark.table("console_test_counts").collect())
     assert got == [("x", 1), ("y", 1)]
+
+
+def test_register_stored_archive_as_a_table(spark, small_base, tmp_path):
+    from searchtally.plans.archive import archive_records
+    from searchtally.sources.archive import list_tables, register_table
+
+    path = str(tmp_path / "archive")
+    archive_records(spark, small_base).write.parquet(path)
+    table = register_table(spark, "stored_archive_test", path)
+    assert "stored_archive_test" in {t.name for t in list_tables(spark)}
+    assert spark.sql("SELECT count(*) AS n FROM stored_archive_test").first().n == table.count()
