@@ -124,3 +124,13 @@ def test_register_stored_archive_as_a_table(spark, small_base, tmp_path):
     table = register_table(spark, "stored_archive_test", path)
     assert "stored_archive_test" in {t.name for t in list_tables(spark)}
     assert spark.sql("SELECT count(*) AS n FROM stored_archive_test").first().n == table.count()
+
+
+def test_plain_line_scan_keeps_carriage_returns(spark, tmp_path):
+    from searchtally.sources.logs import scan_log_lines
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    _write(str(folder / "a.log"), "one\r\n\ntwo\n", 1_700_000_000)
+    assert sorted(r.value for r in scan_log_lines(spark, str(folder)).collect()) == \
+        ["", "one\r", "two"]
