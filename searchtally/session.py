@@ -8,7 +8,6 @@ session; only a local-mode session without one gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -101,8 +100,6 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the working folder for one run of a job."""
-    path = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder under the working folder for one run of a job;
+    the first write makes it."""
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
