@@ -24,9 +24,9 @@ MAX_REPEATS = 2.0
 WEIGHT_CYCLE = (3.0, 1.0, 2.0)
 
 
-def word_count(text: Column | str) -> Column:
+def word_count(text: Column) -> Column:
     """Words of a text: runs of anything but ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
 
 
 @dataclass
