@@ -24,7 +24,7 @@ from searchtally.sources.tables import read_table
 
 UNDETERMINED = "und"
 # Labelled documents that a model is fitted to, picked by a hash of their ids.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 4000
 EM_ROUNDS = 4
 # Marks the start of a word in the vocabulary's pieces.
 WORD_START = "▁"
@@ -36,6 +36,8 @@ LONGEST_PIECE = 12
 UNKNOWN_PROBABILITY = 1e-7
 # Words whose scores a task keeps at a time.
 CACHED_WORDS = 300_000
+# Texts whose words are in memory together.
+TEXTS_AT_ONCE = 200
 
 
 def vocabulary(path: str | None = None) -> list[str]:
@@ -182,9 +184,13 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, its share of the probability) of each text."""
-        found = [words_of(t) for t in texts]
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
+        return [found for start in range(0, len(texts), TEXTS_AT_ONCE)
+                for found in self._predict_some(texts[start:start + TEXTS_AT_ONCE])]
+
+    def _predict_some(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        found = [words_of(t) for t in texts]
         places, scores = self._places([w for words in found for w in words])
         out, start = [], 0
         for words in found:
