@@ -35,7 +35,7 @@ LONGEST_PIECE = 12
 # Probability of a character that no piece covers, in every language.
 UNKNOWN_PROBABILITY = 1e-7
 # Words whose scores a task keeps at a time.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 # Texts whose words are in memory together.
 TEXTS_AT_ONCE = 200
 

@@ -9,6 +9,8 @@ combination is taken as many times at once as its lengths last.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,20 +25,23 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 0
 
 
-def token_pieces(text: Column | str, capacity: int = CAPACITY, tokenizer_path: str | None = None) -> Column:
+def token_pieces(text: Column | str, capacity: int = CAPACITY, tokenizer_path: str | None = None,
+                 with_ids: bool = True) -> Column:
     """A text column's token ids, ended by :data:`END_OF_DOCUMENT`, as an array of
-    (piece, start, length, ids): one piece, or several where a text has more than
-    ``capacity`` ids.  ``ids`` holds little-endian unsigned 32-bit numbers.  A
-    null or empty text has the end mark alone."""
+    (piece, start, length, ids_crc32, ids): one piece, or several where a text has
+    more than ``capacity`` ids.  ``ids`` holds little-endian unsigned 32-bit
+    numbers, or null if only their checksum is wanted.  A null or empty text has
+    the end mark alone."""
     tokenizer = WordTokenizer(tokenizer_path)
     end, width = END_OF_DOCUMENT.to_bytes(4, "little"), 4 * capacity
 
-    @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
+    @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>")
     def pieces(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
             ids = tokenizer.encode(text) + end
-            out.append([{"piece": n, "start": at // 4, "length": len(part) // 4, "ids": part}
+            out.append([{"piece": n, "start": at // 4, "length": len(part) // 4, "ids_crc32": crc32(part),
+                         "ids": part if with_ids else None}
                         for n, at in enumerate(range(0, len(ids), width)) for part in [ids[at:at + width]]])
         return pd.Series(out)
 
@@ -134,10 +139,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sequence_id, offset), one row per piece.  ``ids_crc32`` checks the ids, which
     :func:`token_pieces` gives again.  Other columns of ``docs`` are left out."""
     pieces = docs.select(docs[id_col].alias("doc_id"),
-                         F.explode(token_pieces(docs[text_col], capacity, tokenizer_path)).alias("part"))
-    checked = pieces.select("doc_id", "part.piece", "part.start", "part.length",
-                            F.crc32("part.ids").alias("ids_crc32"))
-    return pack(checked, ["doc_id", "piece", "ids_crc32"], capacity=capacity)
+                         F.explode(token_pieces(docs[text_col], capacity, tokenizer_path, False)).alias("part"))
+    return pack(pieces.select("doc_id", "part.piece", "part.start", "part.length", "part.ids_crc32"), ["doc_id", "piece", "ids_crc32"], capacity=capacity)
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

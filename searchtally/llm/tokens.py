@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 # Special tokens, and control characters that only Python takes for white space.
 WHOLE = re.compile(r"<\|(?:start|end)oftext\|>|[\x1c-\x1f]")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 class WordTokenizer:
@@ -27,7 +28,7 @@ class WordTokenizer:
         self._tokenizer, self._ids = None, {}
 
     def __reduce__(self):
-        return type(self), (self.path,)
+        return shared_tokenizer, (self.path,)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         if self._tokenizer is None:
@@ -50,3 +51,9 @@ class WordTokenizer:
         if new:
             self._ids.update(zip(new, self._encode(new)))
         return b"".join(map(self._ids.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer that the tasks of a Python process share, with its words."""
+    return WordTokenizer(path)
