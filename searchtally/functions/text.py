@@ -80,8 +80,16 @@ def decode_charset(c: Column | str, charset: str) -> Column:
 
     Non-standard charsets such as GBK need ``spark.sql.legacy.javaCharsets``;
     with ``spark.sql.legacy.codingErrorAction`` malformed bytes become U+FFFD.
+    In GBK the byte 0xFF is part of no character, so it is one U+FFFD by itself
+    and the bytes between such are decoded alone; the JVM would take it together
+    with the byte before.
     """
-    return F.make_valid_utf8(F.decode(_col(c), charset))
+    if charset.upper() != "GBK":
+        return F.make_valid_utf8(F.decode(_col(c), charset))
+    bytewise = F.decode(_col(c), "ISO-8859-1")
+    pieces = F.transform(F.split(bytewise, "\u00ff", -1), lambda p: F.decode(F.encode(p, "ISO-8859-1"), charset))
+    return F.make_valid_utf8(F.when(F.contains(bytewise, F.lit("\u00ff")), F.array_join(pieces, "\ufffd"))
+                             .otherwise(F.decode(_col(c), charset)))
 
 
 def drop_trailing_cr(c: Column | str) -> Column:

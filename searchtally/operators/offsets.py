@@ -83,15 +83,12 @@ def resume_spec(commits: DataFrame, envelopes: DataFrame, group: str, topic: str
                     .alias("start_offset")))
 
 
-def render_offset_spec(spec: DataFrame, max_partitions: int = 100_000) -> str:
+def render_offset_spec(spec: DataFrame) -> str:
     """Render (topic, partition, start_offset) as the Kafka source's JSON spec.
 
-    A spec has one entry per topic partition, so it is small; the bound is
-    checked before anything reaches the Spark driver.
+    A spec has one entry per topic partition, as the source itself holds them.
     """
-    rows = spec.select("topic", "partition", "start_offset").limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError(f"offset spec has more than {max_partitions} partitions")
+    rows = spec.select("topic", "partition", "start_offset").collect()
     out: dict[str, dict[str, int]] = {}
     for r in rows:
         out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start_offset"])

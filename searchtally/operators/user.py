@@ -12,19 +12,22 @@ from collections.abc import Callable, Iterable, Iterator
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def map_records(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
     """Apply ``fn`` to each row; it returns zero, one or many output rows
-    (dicts) matching ``schema``.  Runs per partition over Arrow batches."""
-    names = df.sparkSession.createDataFrame([], schema).columns
+    (dicts) matching ``schema``.  Runs per partition over Arrow batches; values
+    reach ``fn`` as they are, so null is None and integers stay exact."""
+    struct = df.sparkSession.createDataFrame([], schema).schema
+    names, arrow_schema = struct.names, to_arrow_schema(struct)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [row for rec in pdf.to_dict("records") for row in fn(rec)]
-            yield pd.DataFrame(out, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [row for rec in batch.to_pylist() for row in fn(rec)]
+            yield pa.RecordBatch.from_pylist([{n: row.get(n) for n in names} for row in out], schema=arrow_schema)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ constants state the same results in DuckDB SQL over the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtally.operators import archive as archive_ops
@@ -100,8 +100,7 @@ def ingest_logs_to_archive(spark: SparkSession, base: str, out: str | None = Non
     given).
     """
     out = out or run_dir(spark, "archive-ingest")
-    received = Observation("lines_received")
-    lines = log_lines(spark, base).observe(received, F.count(F.lit(1)).alias("n"))
+    lines = log_lines(spark, base)
     cleaned = lines.select("host", "file_name", "line_no", F.col("value").alias("raw_value"),
                            normalize_delimiters("value").alias("value"))
     parsed = with_fields(cleaned)
@@ -112,10 +111,8 @@ def ingest_logs_to_archive(spark: SparkSession, base: str, out: str | None = Non
     keyed = with_row_key(valid)
     latest = archive_ops.latest_per_key(keyed, "id", ["file_day", "file_name", "line_no"],
                                         WEBLOG_COLUMNS)
-    # The archive write scans every line once; the observation counts them on
-    # the way, so the ingest counter needs no scan of its own.
     write_archive(latest, f"{out}/records")
-    counter = spark.createDataFrame([(COUNTER_ROW, COUNTER_COLUMN, received.get["n"])],
+    counter = spark.createDataFrame([(COUNTER_ROW, COUNTER_COLUMN, lines.count())],
                                     "id string, qualifier string, count bigint")
     counter.write.mode("overwrite").parquet(f"{out}/counter")
     rejected = parsed.filter(~F.coalesce(F.col("n_fields") == len(WEBLOG_COLUMNS),

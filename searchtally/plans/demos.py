@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from searchtally.operators.counts import word_counts as count_words
 from searchtally.operators.joins import join_by_key
 from searchtally.operators.records import format_rows
-from searchtally.sources.tables import read_table, spread_small_input
+from searchtally.sources.tables import read_table
 
 # Label template of a joined student line: id, name, score.
 STUDENT_LINE_TEMPLATE = "学号： %s名字：%s 分数：%s"
@@ -20,9 +20,7 @@ STUDENT_LINE_TEMPLATE = "学号： %s名字：%s 分数：%s"
 
 def corpus_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of each space-separated token over all document texts."""
-    docs = spread_small_input(read_table(spark, base, "documents").select(F.col("text")
-                                                                          .alias("value")))
-    return count_words(docs)
+    return count_words(read_table(spark, base, "documents").select(F.col("text").alias("value")))
 
 
 CORPUS_WORD_COUNTS_SQL = """

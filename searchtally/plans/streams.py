@@ -20,7 +20,6 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from searchtally.functions.text import (
     decode_charset,
@@ -57,11 +56,9 @@ def topic_stream(spark: SparkSession, base: str, max_files_per_trigger: int | No
                         max_files_per_trigger)
 
 
-def _or_empty(read, spark: SparkSession, schema: str) -> DataFrame:
-    try:
-        return read()
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _or_empty(read, spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What ``read`` gives, or no rows if no batch has written ``folder`` yet."""
+    return read() if is_directory(spark, folder) else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- search counts
@@ -79,7 +76,7 @@ def search_term_count_stream(spark: SparkSession, base: str,
     await_done(rejects)
     return _or_empty(lambda: latest_updates(spark, f"{run}/updates", "titleName")
                      .select("titleName", "count"),
-                     spark, "titleName string, count bigint")
+                     spark, f"{run}/updates", "titleName string, count bigint")
 
 
 def search_count_serving_job(spark: SparkSession, base: str,
@@ -102,7 +99,7 @@ def archive_stream_ingest(spark: SparkSession, base: str, run: str | None = None
     run = run or run_dir(spark, "archive-stream")
     lines = jobs.weblog_text(topic_stream(spark, base))
     jobs.archive_stream(lines, f"{run}/archive", f"{run}/rejects", f"{run}/ckpt")
-    return _or_empty(lambda: jobs.read_archive(spark, f"{run}/archive"), spark,
+    return _or_empty(lambda: jobs.read_archive(spark, f"{run}/archive"), spark, f"{run}/archive",
                      "id string, " + ", ".join(f"{c} string" for c in WEBLOG_COLUMNS))
 
 
@@ -139,21 +136,23 @@ def offset_resume_stream(spark: SparkSession, base: str, group: str = "offsetdem
     without one), emit (context, offset) and commit the next offsets after
     every batch.  Returns the emitted rows."""
     run = run or run_dir(spark, "offset-resume")
-    start = _remembered_start(spark, run, lambda: offset_ops.render_offset_spec(
-        offset_ops.resume_spec(read_table(spark, base, "offset_commits"),
-                               messages(spark, base), group, topic, now)))
+    stored = messages(spark, base)
+    start = _remembered_start(spark, run, lambda: offset_ops.render_offset_spec(topic_src.resolve_latest(
+        offset_ops.resume_spec(read_table(spark, base, "offset_commits"), stored, group, topic, now), stored)))
     stream = topic_stream(spark, base).filter(F.col("topic") == topic)
-    positioned = topic_src.from_offsets(stream, start) if start else stream.filter(F.lit(False))
+    positioned = topic_src.from_offsets(stream, start, others=True)
     jobs.offset_tracking_stream(positioned, f"{run}/out", f"{run}/commits", group, f"{run}/ckpt")
     return _or_empty(lambda: read_batches(spark, f"{run}/out").select("context", "offset"),
-                     spark, "context string, offset string")
+                     spark, f"{run}/out", "context string, offset string")
 
 
 def stream_from_offsets(spark: SparkSession, base: str, start: dict | None = None,
                         run: str | None = None) -> DataFrame:
     """Stream the named partitions from given offsets (-2 earliest, -1 latest)."""
     run = run or run_dir(spark, "from-offsets")
-    start = start or {"weblog": {"0": 100, "1": topic_src.EARLIEST, "2": topic_src.LATEST}}
+    wanted = start or {"weblog": {"0": 100, "1": topic_src.EARLIEST, "2": topic_src.LATEST}}
+    start = _remembered_start(spark, run, lambda: offset_ops.render_offset_spec(
+        topic_src.resolve_latest(topic_src.spec_frame(spark, wanted), messages(spark, base))))
     stream = topic_src.from_offsets(topic_stream(spark, base), start)
     jobs.files_stream(stream, f"{run}/out", f"{run}/ckpt")
     return spark.read.schema(topic_src.ENVELOPE_SCHEMA).parquet(f"{run}/out")
@@ -169,7 +168,7 @@ def stream_topic_from_latest(spark: SparkSession, base: str,
             .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start_offset")))
     start = _remembered_start(spark, run, lambda: offset_ops.render_offset_spec(ends))
     stream = topic_src.select_topics(topic_stream(spark, base), topics=list(topics))
-    positioned = topic_src.from_offsets(stream, start) if start else stream
+    positioned = topic_src.from_offsets(stream, start, others=True)
     jobs.files_stream(positioned, f"{run}/out", f"{run}/ckpt")
     return spark.read.schema(topic_src.ENVELOPE_SCHEMA).parquet(f"{run}/out")
 
@@ -295,7 +294,7 @@ def log_replay_backfill(spark: SparkSession, directory: str, files_per_batch: in
     jobs.term_count_stream(_cleaned(text), f"{run}/updates", f"{run}/ckpt")
     return _or_empty(lambda: latest_updates(spark, f"{run}/updates", "titleName")
                      .select("titleName", "count"),
-                     spark, "titleName string, count bigint")
+                     spark, f"{run}/updates", "titleName string, count bigint")
 
 
 

@@ -78,18 +78,12 @@ def scan_offset_range(spark: SparkSession, base: str, start: dict | None = None,
                       end: dict | None = None) -> DataFrame:
     """A fixed offset range per partition, start inclusive, end exclusive.
 
-    By default every partition of ``weblog`` from earliest to latest; the
-    partitions are those the stored topic has.
+    By default all of ``weblog``, from earliest to latest.  With only ``end``,
+    its partitions are read from the earliest offset up to theirs.
     """
     msgs = messages(spark, base)
     if start is None:
-        # Earliest through latest for every partition the topic has: the bounds
-        # come from the data (one row per partition), so no spec is collected.
-        bounds = (msgs.filter(F.col("topic") == WEBLOG_TOPIC).select("topic", "partition")
-                  .distinct()
-                  .withColumn("start_offset", F.lit(topic_src.EARLIEST).cast("bigint"))
-                  .withColumn("end_offset", F.lit(topic_src.LATEST).cast("bigint")))
-        return topic_src.apply_offset_bounds(msgs, bounds)
+        msgs = msgs.filter(F.col("topic") == WEBLOG_TOPIC)
     return topic_src.scan_offset_range(msgs, start, end)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from searchtally.sources.tables import is_directory
+
 
 class RowFileWriter:
     """Write rows of ``schema`` to ``root/epoch=<batch>/part-<partition>.parquet``."""
@@ -64,8 +66,7 @@ class RowFileWriter:
 
 def read_written_rows(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Read back every row :class:`RowFileWriter` committed under ``root``."""
-    try:
-        return (spark.read.schema(schema).option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", "*.parquet").parquet(root))
-    except Exception:
+    if not is_directory(spark, root):
         return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet").parquet(root))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def table_path(base: str, name: str) -> str:
@@ -16,26 +17,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A table stored in a few large row groups is read by as many tasks, which
-    leaves most cores idle during CPU-heavy parsing.  When the scan has fewer
-    partitions than the default parallelism, the rows are spread round-robin
-    over that many partitions first.  The condition bounds the shuffled data
-    to a few splits' worth, and a large table, which arrives in many splits,
-    is never shuffled here.
-    """
-    try:
-        wanted = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) cannot see the
-        # split count; the input is then read as it is.
-        return df
-    return df.repartition(wanted) if splits < wanted else df
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system Spark reads it from."""
     jvm = spark.sparkContext._jvm
@@ -44,6 +25,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for streams of files that takes every file of its folder, however
+    much older than the newest one it is; by default Spark passes over files more
+    than a week older."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, base: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read stored table ``name`` under ``base`` as a stream of its files.
@@ -53,9 +41,9 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: str,
     that file name, since the file stream source reads folders.
     """
     path = table_path(base, name)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = file_stream(spark).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

@@ -18,6 +18,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtally.sources.tables import file_stream
+
 # The Kafka source's record envelope.
 ENVELOPE_SCHEMA = ("key binary, value binary, topic string, partition int, "
                    "offset bigint, timestamp timestamp, timestampType int")
@@ -62,8 +64,7 @@ def stream_topic(spark: SparkSession, servers: str, topics: Iterable[str] | None
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     for key, value in selection_options(topics, assign, pattern).items():
         reader = reader.option(key, value)
     if max_offsets_per_trigger:
@@ -103,7 +104,7 @@ def stream_stored_topic(spark: SparkSession, directory: str,
     Files are found in sub-folders too, taken oldest first and each exactly
     once; ``glob`` restricts the files that belong to the topic export.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = file_stream(spark).schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
@@ -145,64 +146,71 @@ def _bounds_frame(spark: SparkSession,
         data, "topic string, partition int, start_offset bigint, end_offset bigint")
 
 
-def apply_offset_bounds(envelopes: DataFrame, bounds: DataFrame,
-                        bounded_rows: int | None = None) -> DataFrame:
+def apply_offset_bounds(envelopes: DataFrame, bounds: DataFrame, others: bool = False) -> DataFrame:
     """Keep messages of the partitions named in ``bounds`` whose offset lies in
-    ``[start_offset, end_offset)``.
+    ``[start_offset, end_offset)``, and with ``others`` all of any other partition.
 
     ``bounds`` has one row per topic partition with ``start_offset`` (-2
     earliest, -1 latest, null earliest) and ``end_offset`` (-1 latest, null
     latest).  Earliest is the partition's lowest offset and latest one past its
     highest, so neither needs a scan: earliest admits every stored record and
-    latest as a start admits none.  A bounds table of a known, small row count
-    (one row per partition) is broadcast; otherwise Spark chooses the join.
+    latest as a start admits none.  The bounds come from a spec that a caller
+    wrote, one row per partition, so they are broadcast.
     """
     start = F.col("b.start_offset")
     end = F.col("b.end_offset")
     offset = F.col("m.offset")
     lower_ok = start.isNull() | (start == EARLIEST) | ((start >= 0) & (offset >= start))
     upper_ok = end.isNull() | (end == LATEST) | ((end >= 0) & (offset < end))
-    right = bounds.alias("b")
-    if bounded_rows is not None and bounded_rows <= 100_000:
-        right = F.broadcast(right)
     joined = envelopes.alias("m").join(
-        right,
+        F.broadcast(bounds.alias("b")),
         (F.col("m.topic") == F.col("b.topic")) & (F.col("m.partition") == F.col("b.partition")),
-        "inner")
+        "left" if others else "inner")
     return joined.filter(lower_ok & upper_ok).select("m.*")
 
 
-def scan_offset_range(envelopes: DataFrame, start: Mapping[str, Mapping[str | int, int]],
+def scan_offset_range(envelopes: DataFrame, start: Mapping[str, Mapping[str | int, int]] | None = None,
                       end: Mapping[str, Mapping[str | int, int]] | None = None) -> DataFrame:
     """Batch-read ``[start, end)`` per topic partition from stored messages.
 
     A start of latest or an end of earliest is rejected, as the Kafka source
     rejects them.  Partitions absent from ``end`` read to the latest offset.
+    Without ``start``, every partition is read from the earliest.
     """
-    for parts in start.values():
+    for parts in (start or {}).values():
         if any(int(o) == LATEST for o in parts.values()):
             raise ValueError("a starting offset cannot be latest in a batch read")
     for parts in (end or {}).values():
         if any(int(o) == EARLIEST for o in parts.values()):
             raise ValueError("an ending offset cannot be earliest")
     spark = envelopes.sparkSession
-    bounds = _bounds_frame(spark, start, end)
-    n = sum(len(p) for p in start.values()) + sum(len(p) for p in (end or {}).values())
-    return apply_offset_bounds(envelopes, bounds, bounded_rows=n)
+    if not start and not end:
+        return envelopes
+    return apply_offset_bounds(envelopes, _bounds_frame(spark, start, end), others=not start)
 
 
-def from_offsets(envelopes: DataFrame,
-                 start: Mapping[str, Mapping[str | int, int]]) -> DataFrame:
-    """Start reading each named partition at its offset, inclusive (-2 earliest,
-    -1 latest).  Only partitions named in ``start`` are read."""
-    spark = envelopes.sparkSession
-    bounds = _bounds_frame(spark, start, None)
-    n = sum(len(p) for p in start.values())
-    return apply_offset_bounds(envelopes, bounds, bounded_rows=n)
+def from_offsets(envelopes: DataFrame, start: Mapping[str, Mapping[str | int, int]],
+                 others: bool = False) -> DataFrame:
+    """Start reading each named partition at its offset, inclusive (-2 earliest).
+
+    A stream that starts at the latest offset needs it resolved first (see
+    :func:`resolve_latest`), or later messages would stay out too.  Partitions
+    not named are left out, or with ``others`` read from the earliest offset, as
+    those that a topic gains later must be.
+    """
+    return apply_offset_bounds(envelopes, _bounds_frame(envelopes.sparkSession, start, None), others)
+
+
+def resolve_latest(spec: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """``spec`` (topic, partition, start_offset) with each latest (-1) replaced by
+    the offset that the partition's next message will have."""
+    ends = (envelopes.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset")))
+    return (spec.join(ends, ["topic", "partition"], "left")
+            .select("topic", "partition",
+                    F.when(F.col("start_offset") == LATEST, F.coalesce("end_offset", F.lit(EARLIEST)))
+                    .otherwise(F.col("start_offset")).cast("bigint").alias("start_offset")))
 
 
-def partitions_of(envelopes: DataFrame, topic: str) -> DataFrame:
-    """The distinct partitions of ``topic`` with their end (latest) offsets."""
-    return (envelopes.filter(F.col("topic") == topic)
-            .groupBy("topic", "partition")
-            .agg((F.max("offset") + 1).alias("end_offset")))
+def spec_frame(spark: SparkSession, start: Mapping[str, Mapping[str | int, int]]) -> DataFrame:
+    """A start spec as a table (topic, partition, start_offset)."""
+    return _bounds_frame(spark, start, None).select("topic", "partition", "start_offset")

@@ -164,13 +164,14 @@ def archive_stream(records_text: DataFrame, out: str, rejects_out: str, checkpoi
 ARCHIVE_ORDER = ("timestamp", "partition", "offset")
 
 
-def _archive_rows(spark, out: str, upto: int | None = None) -> DataFrame:
+def _archive_rows(spark, out: str, upto: int | None = None,
+                  order: tuple[str, ...] = ARCHIVE_ORDER) -> DataFrame:
     """Stored archive rows: the newest snapshot plus the batches after it."""
     snaps = committed_versions(spark, snapshots_root(out), "upto=")
     batches = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*")
     if upto is not None:
         batches = batches.filter(F.col("batch_id") <= upto)
-    cols = ["id", *ARCHIVE_ORDER, *WEBLOG_COLUMNS]
+    cols = ["id", *order, *WEBLOG_COLUMNS]
     if not snaps:
         return batches.select(*cols)
     newest = max(snaps)
@@ -178,24 +179,25 @@ def _archive_rows(spark, out: str, upto: int | None = None) -> DataFrame:
     return snapshot.unionByName(batches.filter(F.col("batch_id") > newest).select(*cols))
 
 
-def read_archive(spark, out: str) -> DataFrame:
+def read_archive(spark, out: str, order: tuple[str, ...] = ARCHIVE_ORDER) -> DataFrame:
     """The archive written by :func:`archive_stream`: per key, the record with
     the latest timestamp, then partition, then offset, over the newest
-    snapshot (:func:`compact_archive`) and all batches after it."""
-    latest = latest_per_key(_archive_rows(spark, out), "id", list(ARCHIVE_ORDER),
+    snapshot (:func:`compact_archive`) and all batches after it.  For one that
+    :func:`fan_out` wrote, ``order`` is :data:`LINE_ORDER`."""
+    latest = latest_per_key(_archive_rows(spark, out, order=order), "id", list(order),
                             WEBLOG_COLUMNS)
     return latest.select("id", *WEBLOG_COLUMNS)
 
 
-def compact_archive(spark, out: str) -> int | None:
+def compact_archive(spark, out: str, order: tuple[str, ...] = ARCHIVE_ORDER) -> int | None:
     """Resolve the streamed archive up to its newest committed batch into a
     snapshot that later reads start from.  Nothing is deleted."""
     ids = committed_versions(spark, out, "batch_id=")
     if not ids:
         return None
     upto = max(ids)
-    resolved = latest_per_key(_archive_rows(spark, out, upto), "id", list(ARCHIVE_ORDER),
-                              [*ARCHIVE_ORDER, *WEBLOG_COLUMNS])
+    resolved = latest_per_key(_archive_rows(spark, out, upto, order), "id", list(order),
+                              [*order, *WEBLOG_COLUMNS])
     resolved.write.mode("overwrite").parquet(f"{snapshots_root(out)}/upto={upto}")
     return upto
 
@@ -272,6 +274,10 @@ def count_path_quarantine(lines: DataFrame, keep: tuple[str, ...] = ("partition"
     return count_path_rejects(lines, keep=keep)
 
 
+# Which of a key's collector lines is the last one.
+LINE_ORDER = ("file_day", "file_name", "line_no")
+
+
 def fan_out(lines: DataFrame, batch_id: int, topic_root: str, archive_root: str,
             topic: str = "weblog", cache: bool = False) -> None:
     """Deliver one batch of cleaned lines to both sinks: every line published
@@ -291,8 +297,8 @@ def fan_out(lines: DataFrame, batch_id: int, topic_root: str, archive_root: str,
         valid, _ = split_by_arity(lines, keep=["file_name", "line_no"])
         keyed = with_row_key(valid).withColumn(
             "file_day", F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1))
-        latest = latest_per_key(keyed, "id", ["file_day", "file_name", "line_no"],
-                                list(WEBLOG_COLUMNS))
+        # The order is stored too: a key's last record may come in another batch.
+        latest = latest_per_key(keyed, "id", list(LINE_ORDER), [*LINE_ORDER, *WEBLOG_COLUMNS])
         write_batch(latest, archive_root, batch_id)
     finally:
         if cache:
