@@ -11,6 +11,7 @@ Vectors that share a filter are compared exactly.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,13 +37,13 @@ class CapFilters:
         rng = np.random.default_rng(dimension)
         self.dimension, self.codewords = dimension, codewords
         size = max(dimension + dimension % 2, SMALLEST_DIMENSION)
-        probes = self._unit(rng.normal(size=(400, size)))
+        probes = self._unit(rng.normal(size=(200, size)))
         self.codes = []
         for _ in range(codes):
             rotation = np.linalg.qr(rng.normal(size=(size, size)))[0]
             words = [self._unit(rng.normal(size=(codewords, size // 2))) for _ in range(2)]
             # The threshold that random vectors exceed in per_code filters on average.
-            most = [np.sort((a[:, None] + b).ravel())[-40 * per_code:] for a, b in zip(*self._products(probes, rotation, words))]
+            most = [np.sort((a[:, None] + b).ravel())[-40 * per_code:].copy() for a, b in zip(*self._products(probes, rotation, words))]
             threshold = np.sort(np.concatenate(most))[-min(per_code * len(probes), codewords ** 2 * len(probes))]
             self.codes.append((rotation, words, threshold))
 
@@ -68,6 +69,12 @@ class CapFilters:
         return found
 
 
+@lru_cache(maxsize=8)
+def cap_filters(dimension: int, codewords: int) -> CapFilters:
+    """The filters that the tasks of a Python process share."""
+    return CapFilters(dimension, codewords)
+
+
 def _unit_rows(vectors: pd.Series) -> np.ndarray:
     x = np.stack(vectors.to_numpy()).astype(np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)
@@ -76,15 +83,11 @@ def _unit_rows(vectors: pd.Series) -> np.ndarray:
 
 def vector_filters(vector: Column | str, codewords: int) -> Column:
     """The filters of a column of non-zero, finite vectors, as an array of bigint."""
-    known: dict[int, CapFilters] = {}
-
     @F.pandas_udf("array<long>")
     def filters(vectors: pd.Series) -> pd.Series:
         out = pd.Series([None] * len(vectors), dtype=object)
         for size, same in vectors.groupby(vectors.map(len)):
-            if size not in known:
-                known[size] = CapFilters(size, codewords)
-            for at, found in zip(same.index, known[size].of(_unit_rows(same))):
+            for at, found in zip(same.index, cap_filters(size, codewords).of(_unit_rows(same))):
                 out[at] = found
         return out
 
