@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import sys
+import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -131,17 +132,32 @@ def _remembered_start(spark: SparkSession, run: str, compute) -> dict:
 
 def offset_resume_stream(spark: SparkSession, base: str, group: str = "offsetdemo",
                          topic: str = "log", now: dt.datetime | None = None,
-                         run: str | None = None) -> DataFrame:
+                         run: str | None = None, commits: str | None = None) -> DataFrame:
     """Resume ``topic`` from each partition's stored, unexpired offset (latest
     without one), emit (context, offset) and commit the next offsets after
-    every batch.  Returns the emitted rows."""
+    every batch.  Returns the emitted rows.
+
+    ``commits`` is the folder that commits are added to, by default one of this
+    run's own.  A new run that is given the folder of earlier ones goes on from
+    where they stopped."""
     run = run or run_dir(spark, "offset-resume")
+    commits = commits or f"{run}/commits"
     stored = messages(spark, base)
-    start = _remembered_start(spark, run, lambda: offset_ops.render_offset_spec(topic_src.resolve_latest(
-        offset_ops.resume_spec(read_table(spark, base, "offset_commits"), stored, group, topic, now), stored)))
+
+    def resume() -> str:
+        history = read_table(spark, base, "offset_commits")
+        if is_directory(spark, commits):
+            history = history.unionByName(
+                spark.read.schema(history.schema).option("recursiveFileLookup", True).parquet(commits))
+        return offset_ops.render_offset_spec(topic_src.resolve_latest(
+            offset_ops.resume_spec(history, stored, group, topic, now), stored))
+
+    start = _remembered_start(spark, run, resume)
     stream = topic_stream(spark, base).filter(F.col("topic") == topic)
     positioned = topic_src.from_offsets(stream, start, others=True)
-    jobs.offset_tracking_stream(positioned, f"{run}/out", f"{run}/commits", group, f"{run}/ckpt")
+    # Batch numbers start again in every run, so each has a folder for its commits.
+    own = f"{commits}/{uuid.uuid5(uuid.NAMESPACE_URL, run).hex}"
+    jobs.offset_tracking_stream(positioned, f"{run}/out", own, group, f"{run}/ckpt")
     return _or_empty(lambda: read_batches(spark, f"{run}/out").select("context", "offset"),
                      spark, f"{run}/out", "context string, offset string")
 

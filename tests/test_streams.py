@@ -294,6 +294,28 @@ def test_from_latest_keeps_its_start_across_restarts(spark, small_base, tmp_path
     assert got.agg(F.min("offset")).first()[0] >= 100_000
 
 
+def test_new_run_resumes_from_earlier_commits(spark, small_base, tmp_path):
+    from searchtally.plans import streams
+
+    base, commits = str(tmp_path / "tables"), str(tmp_path / "commits")
+    resumed = lambda run: streams.offset_resume_stream(spark, base, run=str(tmp_path / run), commits=commits)
+    msgs = common.messages(spark, small_base).filter(F.col("topic") == "log")
+    msgs.write.parquet(f"{base}/topic_messages.parquet")
+    # A made-up commit before the first message of every partition.
+    schema = spark.read.parquet(f"{small_base}/offset_commits.parquet").schema
+    (msgs.groupBy("topic", "partition").agg(F.min("offset").alias("next_offset"))
+     .withColumns({"commit_id": F.lit(1), "consumer_group": F.lit("offsetdemo"), "expires_at": F.lit(None),
+                   "committed_at": F.lit("2026-01-01")})
+     .select(*[F.col(c.name).cast(c.dataType) for c in schema]).write.parquet(f"{base}/offset_commits.parquet"))
+    assert resumed("first").count() == msgs.count() > 0
+    assert resumed("second").count() == 0
+    later = msgs.withColumn("offset", F.col("offset") + 100_000)
+    later.write.mode("append").parquet(f"{base}/topic_messages.parquet")
+    third = resumed("third")
+    assert third.count() == third.filter("offset >= 100000").count() > 0
+    assert resumed("fourth").count() == 0
+
+
 def test_redelivered_archive_batch_and_commit_change_nothing(spark, small_base, tmp_path):
     text = common.topic_text(spark, small_base, "weblog")
     out, rejects = str(tmp_path / "archive"), str(tmp_path / "rejects")
