@@ -134,15 +134,22 @@ def pack(pieces: DataFrame, order: list[str], length_col: str = "length", capaci
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = CAPACITY, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each document's tokens go: (doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset), one row per piece.  ``ids_crc32`` checks the ids, which
-    :func:`token_pieces` gives again.  Other columns of ``docs`` are left out."""
+                   capacity: int = CAPACITY, tokenizer_path: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Each document's tokens and where they go: (doc_id, piece, start, length,
+    ids_crc32, sequence_id, offset, ids), one row per piece.  A sequence is the
+    ``ids`` of its pieces, joined by offset.  Without ``with_ids`` that column is
+    left out, and ``ids_crc32`` still checks them.  Other columns of ``docs`` are
+    left out."""
     pieces = docs.select(docs[id_col].alias("doc_id"),
-                         F.explode(token_pieces(docs[text_col], capacity, tokenizer_path, False)).alias("part"))
-    return pack(pieces.select("doc_id", "part.piece", "part.start", "part.length", "part.ids_crc32"), ["doc_id", "piece", "ids_crc32"], capacity=capacity)
+                         F.explode(token_pieces(docs[text_col], capacity, tokenizer_path, with_ids)).alias("part"))
+    columns, order = ["doc_id", "part.piece", "part.start", "part.length", "part.ids_crc32"], ["doc_id", "piece", "ids_crc32"]
+    if not with_ids:
+        return pack(pieces.select(*columns), order, capacity=capacity)
+    # Only numbers are sorted to find the places; the ids are moved once, to join them.
+    stored = cut_lineage(pieces.select(*columns, "part.ids", F.monotonically_increasing_id().alias("row")))
+    return pack(stored.drop("ids"), order, capacity=capacity).join(stored.select("row", "ids"), "row").drop("row")
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, base, "documents"))
+    """Where all documents go in sequences of 2048 tokens, with checksums of the ids."""
+    return pack_documents(read_table(spark, base, "documents"), with_ids=False)

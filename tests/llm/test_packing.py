@@ -84,6 +84,15 @@ def test_documents(spark, plain):
         assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes())
 
 
+def test_sequences_hold_the_ids_of_their_documents(spark, plain):
+    texts = {1: "one two three", 2: "word " * 3000, 3: None}
+    rows = pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    check_gapless(rows)
+    for doc_id, text in texts.items():
+        ids = b"".join(r.ids for r in sorted(rows, key=lambda r: r.start) if r.doc_id == doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids + [0]
+
+
 def test_odd_documents(spark):
     schema = "doc_id long, text string, place string, offset string"
     assert pack_documents(spark.createDataFrame([], schema)).collect() == []

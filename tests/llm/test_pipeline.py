@@ -22,6 +22,7 @@ def test_stages_keep_the_columns_of_documents(spark):
 def test_run(spark):
     packed = corpus_pipeline.run(spark, data_dir("odd"))
     assert {"doc_id", "sequence_id", "offset"} <= set(packed.columns) and packed.count() > 0
+    assert packed.filter("ids is null or length(ids) <> 4 * length").count() == 0
 
 
 def test_empty_table(spark):
