@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from searchtally.sources.tables import read_table
 
 UNDETERMINED = "und"
-# Labelled documents that a model is fitted to, picked by a hash of their ids.
+# Labelled documents of each language that a model is fitted to, picked by a hash of their ids.
 TRAINING_DOCUMENTS = 4000
 EM_ROUNDS = 4
 # Marks the start of a word in the vocabulary's pieces.
@@ -212,17 +212,17 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     """Fit a model to labelled texts.
 
     Rows without a text, id or language are not used.  About ``max_documents``
-    of the rest are, chosen by a hash of the id, or all if there are no more.
+    of each language are, chosen by a hash of the id, or all if it has no more,
+    so that rare languages are learned from tables of any size.
     Words are counted by Spark and each language is fitted in a task of its own.
     No usable rows give a model that determines nothing.
     """
     pieces = vocabulary(vocabulary_path)
     usable = labelled.select(labelled[id_col].alias("id"), labelled[text_col].alias("text"),
                              labelled[lang_col].alias("lang")).dropna()
-    available = usable.select("lang").count()
-    if available > max_documents:
-        share = int(max_documents / available * (1 << 31))
-        usable = usable.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 31)) < share)
+    available = usable.groupBy("lang").agg(F.count("*").alias("available"))
+    chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 31)) * F.col("available") < max_documents * (1 << 31)
+    usable = usable.join(F.broadcast(available), "lang").filter(chosen)
 
     @F.pandas_udf("array<string>")
     def words(texts: pd.Series) -> pd.Series:

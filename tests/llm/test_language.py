@@ -57,6 +57,11 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {1, 2, None, 7}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the cat and the dog", "en", None) for i in range(2000)] + [(5000, "le chat et le chien", "fr", None)]
+    assert train_language_model(spark.createDataFrame(rows, SCHEMA), max_documents=20).languages == ["en", "fr"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "abc", None, None)]])
 def test_nothing_to_learn_from(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
