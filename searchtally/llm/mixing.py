@@ -72,6 +72,46 @@ def integrate_schedules(sizes: dict[str | None, int], schedules: dict[str | None
     return {s: Share(sizes[s], targets[s], due / due[-1] if due[-1] else time) for s, due in owed.items()}
 
 
+def fill_gaps(left: DataFrame, gaps: dict[str | None, tuple[int, float]]) -> DataFrame:
+    """The documents that fill what is missing of each source: (late_source,
+    late_before, late_begin), the last being the words taken before each.
+
+    ``left`` has the columns source, before (tells a source's documents apart, in
+    order), doc_id, text_hash and size; ``gaps`` the words taken and missing by
+    source.  A pass takes documents in order up to the first that does not fit.
+    The next pass leaves out all that are too long by then, until none fits.
+    """
+    spark, gaps = left.sparkSession, dict(gaps)
+    schema = "late_source string, late_before long, late_begin long"
+    passes, left = [], left.select("source", "before", "doc_id", "text_hash", "size").filter("size > 0")
+    every = left
+
+    def with_gaps(rows: DataFrame) -> DataFrame:
+        known = spark.createDataFrame([(s, int(r), float(g)) for s, (r, g) in gaps.items()],
+                                      "gap_source string, reached long, gap double")
+        return rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["gap_source"])).drop("gap_source")
+
+    while True:
+        fitting = cut_lineage(with_gaps(left).filter("size <= gap"))
+        if fitting.isEmpty():
+            break
+        ranked = cut_lineage(running_total(fitting, "source", "size", ["doc_id", "text_hash"], "ahead"))
+        taken = ranked.filter("ahead + size <= gap")
+        passes.append(taken.select("source", "before", F.col("reached") + F.col("ahead")))
+        for source, words in taken.groupBy("source").agg(F.max(F.col("ahead") + F.col("size"))).collect():
+            reached, gap = gaps[source]
+            gaps[source] = reached + words, gap - words
+        left = ranked.filter("ahead + size > gap").select(*left.columns)
+    found = spark.createDataFrame([], schema)
+    for rows in passes:
+        found = found.union(rows)
+    # Whatever is left is longer than the gap; one may still come closer than none.
+    closest = (with_gaps(every).filter("size > gap and size < 2 * gap")
+               .join(found, every["source"].eqNullSafe(found["late_source"]) & (every["before"] == found["late_before"]), "left_anti")
+               .groupBy("source", "reached").agg(F.min_by("before", F.struct("size", "before")).alias("before")))
+    return found.union(spark.createDataFrame([(r.source, r.before, r.reached) for r in closest.collect()], schema))
+
+
 def mix(docs: DataFrame, schedules: dict[str | None, list[float]] | None = None, id_col: str = "doc_id",
         source_col: str = "source", text_col: str = "text", total_share: float = TOTAL_SHARE,
         max_repeats: float = MAX_REPEATS) -> DataFrame:
@@ -81,9 +121,9 @@ def mix(docs: DataFrame, schedules: dict[str | None, list[float]] | None = None,
     every row of ``docs``: ``size`` in words, the source's words and target,
     and a training position from 0 to 1 for each copy.  The stream holds
     ``total_share`` times all words.  A source is taken whole as often as its
-    target allows, then document by document in the order of a hash while they
-    fit, and last the one document that fills the remaining gap best, so reruns
-    agree and a source misses its target by less than its best-fitting document.
+    target allows, then each document that still fits, in the order of a hash,
+    and last the one document that goes over the target if that comes closer.
+    So reruns agree, and what is missing is less than any document left out.
 
     Without ``schedules``, sources in order of their names (null last) weigh
     :data:`WEIGHT_CYCLE` throughout.  With them, a source without one is not
@@ -109,31 +149,24 @@ def mix(docs: DataFrame, schedules: dict[str | None, list[float]] | None = None,
         .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
         .withColumn("whole", whole).withColumn("part", F.col("target") - whole * F.col("source_size")))
     fits = F.col("before") + F.col("size") <= F.col("part")
-    # The documents in order fill the part up to here; one more may close the gap.
-    reached = placed.groupBy("source").agg(
-        F.coalesce(F.max(F.when(fits, F.col("before") + F.col("size"))), F.lit(0)).alias("reached"),
-        F.first("part").alias("gap_part"))
-    gaps = reached.select(F.col("source").alias("gap_source"), "reached", (F.col("gap_part") - F.col("reached")).alias("gap"))
-    beside = placed.join(F.broadcast(gaps), placed["source"].eqNullSafe(F.col("gap_source")))
-    last = (beside.filter(~fits & (F.abs(F.col("size") - F.col("gap")) < F.col("gap")))
-            .groupBy("gap_source", "reached")
-            .agg(F.min_by("before", F.struct(F.abs(F.col("size") - F.col("gap")), "before")).alias("last")))
-    ends = {r.gap_source: (r.reached, r["last"]) for r in last.collect()}
-    extra = spark.createDataFrame([(s, *e) for s, e in ends.items()], "last_source string, reached long, last long")
-    taken = placed.join(F.broadcast(extra), F.col("source").eqNullSafe(F.col("last_source")), "left")
-    is_last = F.coalesce((F.col("before") == F.col("last")) & (F.col("size") > 0), F.lit(False))
+    # Where each further document of the last part begins in it.
+    later = fill_gaps(placed.filter(~fits), {
+        r.source: (r.reached, r.part - r.reached) for r in placed.groupBy("source").agg(
+            F.coalesce(F.max(F.when(fits, F.col("before") + F.col("size"))), F.lit(0)).alias("reached"),
+            F.first("part").alias("part")).collect()})
+    taken = placed.join(later, placed["source"].eqNullSafe(later["late_source"])
+                        & (placed["before"] == later["late_before"]) & (placed["size"] > 0), "left")
 
     @F.pandas_udf("array<double>")
     def due(source: pd.Series, begins: pd.Series) -> pd.Series:
         return pd.Series([shares[s].moments(np.asarray(b, float)).tolist() if len(b) else []
                           for s, b in zip(source.where(source.notna(), None), begins)], dtype=object)
 
-    begins = F.concat(
-        F.transform(F.sequence(F.lit(0), F.col("whole").cast("int")), lambda n: n * F.col("source_size") + F.col("before")),
-        F.array(F.col("whole") * F.col("source_size") + F.col("reached")))
-    chosen = F.when(fits, F.slice(begins, 1, F.col("whole").cast("int") + 1)).when(
-        is_last, F.concat(F.slice(begins, 1, F.col("whole").cast("int")), F.slice(begins, -1, 1))).otherwise(
-        F.slice(begins, 1, F.col("whole").cast("int")))
+    begins = F.slice(F.transform(F.sequence(F.lit(0), F.col("whole").cast("int")),
+                                 lambda n: n * F.col("source_size") + F.col("before")), 1, F.col("whole").cast("int"))
+    in_part = F.when(fits, F.col("before")).otherwise(F.col("late_begin"))
+    chosen = F.when(in_part.isNull(), begins).otherwise(
+        F.concat(begins, F.array(F.col("whole") * F.col("source_size") + in_part)))
     return (taken.withColumn("positions", due("source", chosen))
             .select("doc_id", "text_hash", "size", "source_size", "target",
                     F.size("positions").alias("copies"), "positions"))

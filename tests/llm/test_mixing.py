@@ -42,6 +42,18 @@ def test_all_documents(spark):
     assert sorted(rows, key=str) == sorted(source_mix(spark, base).collect(), key=str)
 
 
+def test_long_documents_leave_room_for_short_ones(spark):
+    sizes = [60_000, 700, 700, *[1000] * 40]
+    docs = spark.createDataFrame([(i, "w " * n, "a") for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    for share in (0.1, 0.3, 0.35, 1.3):
+        rows = mix(docs, total_share=share).collect()
+        missing = rows[0].target - sum(r["size"] * r.copies for r in rows)
+        assert abs(missing) <= 500
+        begins = sorted((p, r["size"]) for r in rows for p in r.positions)
+        ends = np.cumsum([0, *[size for _, size in begins]])[:-1]
+        assert np.allclose([p for p, _ in begins], ends / rows[0].target)
+
+
 def test_odd_documents(spark):
     schema = "doc_id long, text string, source string, size string, positions string"
     assert mix(spark.createDataFrame([], schema)).collect() == []
