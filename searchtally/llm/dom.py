@@ -23,6 +23,8 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 # Elements that end what ENDED_BY would otherwise reach across.
 LISTS = frozenset("ul ol dl table select".split())
 ARTICLES = frozenset(("article", "main"))
+# Whatever else begins, text included, ends an open head.
+HEAD_PARTS = frozenset("base link meta".split())
 
 BOILERPLATE_TAGS = frozenset("nav footer aside form button select dialog menu head object".split())
 BOILERPLATE_ROLES = frozenset("navigation contentinfo complementary search dialog alert alertdialog menu menubar".split())
@@ -62,9 +64,15 @@ def parse(html: str | None) -> Node:
     root = Node("", "", None)
     open_nodes, end = [root], 0
     html = html or ""
+
+    def add_text(text: str) -> None:
+        if open_nodes[-1].tag == "head" and text.strip():
+            open_nodes.pop()
+        open_nodes[-1].parts.append(text)
+
     for m in MARKUP.finditer(html):
         if m.start() > end:
-            open_nodes[-1].parts.append(html[end:m.start()])
+            add_text(html[end:m.start()])
         end = m.end()
         tag = (m[3] or "").lower()
         if not tag:
@@ -75,6 +83,8 @@ def parse(html: str | None) -> Node:
                     del open_nodes[depth:]
                     break
             continue
+        if open_nodes[-1].tag == "head" and tag not in HEAD_PARTS:
+            open_nodes.pop()
         if tag not in INLINE:
             for depth in range(len(open_nodes) - 1, 0, -1):
                 above = open_nodes[depth].tag
@@ -88,7 +98,7 @@ def parse(html: str | None) -> Node:
         open_nodes[-1].parts.append(node)
         if tag not in VOID and not m[4].endswith("/") and len(open_nodes) < DEEPEST:
             open_nodes.append(node)
-    open_nodes[-1].parts.append(html[end:])
+    add_text(html[end:])
     return root
 
 

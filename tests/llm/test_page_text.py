@@ -20,6 +20,8 @@ from tests.conftest import data_dir
     ("<p>a &lt;b&gt; < c</p><script>'</p>'</script><!-- x --><p>d", ["a <b> < c", "d"]),
     ("<nav>m</nav><header>h</header><article><header>t</header><p>a</p><aside>s</aside></article>", ["t", "a"]),
     ("<div class='top ad-box'>x</div><div id=cookie-notice>x</div><p>y</p><form>z</form><div class=comments>c</div>", ["y"]),
+    ("<html><head><title>t</title><meta charset=utf-8>\n<body><article><p>a</article>", ["a"]),
+    ("<head><link rel=icon><h1>a</h1>", ["a"]), ("<head><title>t</title>a<p>b", ["a", "b"]),
     ("<div class=loads>x</div><!-- open", ["x"]), ("<div>" * 5000 + "deep", ["deep"]),
 ])
 def test_blocks(page, want):
