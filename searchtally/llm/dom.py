@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html import unescape
 
 MARKUP = re.compile(
@@ -32,11 +32,24 @@ BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr notice notices "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus replies related share sharing "
     "social newsletter subscribe popup modal overlay widget pagination".split())
+# Parts that say which or where beside such a word, as in "site-footer" or "related-posts".
+# With any other part, as in "has-sidebar" or "related-work", a name means something else.
+PLAIN_PARTS = frozenset(
+    "area articles bar block body bottom box button buttons container form global icons inner item items left links list main "
+    "page post posts primary right secondary section signup site slot top unit wrap wrapper".split())
 # These head a page, but inside an article they hold its title.
 HEADERS = frozenset(("header", "banner", "masthead"))
+HEADER_PARTS = frozenset("global main site top".split())
+# Ends the label of an element that is boilerplate by its marks.
+MARKED = " *"
 DEEPEST = 150
 
 
+def named_as(names: list[set[str]], words: frozenset[str], beside: frozenset[str]) -> bool:
+    """Whether a class or id name consists of ``words``, alone or with parts from ``beside``."""
+    return any(not parts.isdisjoint(words) and parts <= words | beside for parts in names)
+
+
 class Node:
     """An element: its label (tag and first class), parts in order (texts and
     nodes), and whether it is boilerplate by its own marks."""
@@ -48,20 +61,26 @@ class Node:
         first = names.get("class", "").split()
         self.tag, self.label, self.parts = tag, tag + "".join("." + c for c in first[:1]), []
         self.article = tag in ARTICLES or names.get("role") in ARTICLES or bool(inside and inside.article)
-        words = set(re.split(r"[\s_-]+", names.get("class", "") + " " + names.get("id", "")))
+        words = [set(re.findall(r"[^\d_-]+", name)) for name in first + names.get("id", "").split()]
         self.boilerplate = tag not in ("html", "body") and bool(
-            tag in BOILERPLATE_TAGS or names.get("role") in BOILERPLATE_ROLES or words & BOILERPLATE_WORDS
-            or not self.article and (tag in HEADERS or names.get("role") in HEADERS or words & HEADERS)
+            tag in BOILERPLATE_TAGS or names.get("role") in BOILERPLATE_ROLES
+            or named_as(words, BOILERPLATE_WORDS, PLAIN_PARTS)
+            or not self.article and (tag in HEADERS or names.get("role") in HEADERS or named_as(words, HEADERS, HEADER_PARTS))
             or marks and HIDDEN.search(marks))
+        if self.boilerplate:
+            self.label += MARKED
 
 
 def parse(html: str | None) -> Node:
     """The tree of a page, whatever is missing or left open in it.
 
     Elements nested deeper than :data:`DEEPEST` are read as parts of the one
-    there, so their text is kept.
+    there, so their text is kept.  If all articles stand in elements marked as
+    boilerplate, such as a form around the page, those are none.  The root's
+    ``article`` says whether the page has an article.
     """
     root = Node("", "", None)
+    has_article, around_articles = False, []
     open_nodes, end = [root], 0
     html = html or ""
 
@@ -96,24 +115,33 @@ def parse(html: str | None) -> Node:
                     break
         node = Node(tag, m[4], open_nodes[-1])
         open_nodes[-1].parts.append(node)
+        if node.article and not node.boilerplate and not open_nodes[-1].article:
+            marked = [above for above in open_nodes if above.boilerplate]
+            has_article |= not marked
+            around_articles += marked
         if tag not in VOID and not m[4].endswith("/") and len(open_nodes) < DEEPEST:
             open_nodes.append(node)
     add_text(html[end:])
+    if not has_article:
+        for node in around_articles:
+            node.boilerplate, node.label = False, node.label.removesuffix(MARKED)
+    root.article = has_article or bool(around_articles)
     return root
 
 
-def blocks(node: Node, path: str = "") -> Iterator[tuple[str, str]]:
+def blocks(node: Node, path: str = "", kept: Container[str] | None = ()) -> Iterator[tuple[str, str]]:
     """(path, text) of each block under ``node`` in page order, without
-    boilerplate: character references decoded, white space made single."""
+    boilerplate: character references decoded, white space made single.  Marked
+    elements are read if their path is in ``kept``, or all if that is None."""
     found: list[tuple[str, list[str]]] = [(path, [])]
 
     def walk(inside: Node, at: str) -> None:
         for part in inside.parts:
             if isinstance(part, str):
                 found[-1][1].append(part)
-            elif part.boilerplate:
+            elif part.boilerplate and kept is not None and f"{at}>{part.label}" not in kept:
                 found.append((at, []))
-            elif part.tag in INLINE:
+            elif part.tag in INLINE and not part.boilerplate:
                 if part.tag == "br":
                     found[-1][1].append(" ")
                 walk(part, at)

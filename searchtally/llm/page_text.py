@@ -9,14 +9,14 @@ the host's content region, and every page is read there.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtally.llm.dom import ARTICLES, Node, blocks, parse
+from searchtally.llm.dom import ARTICLES, MARKED, blocks, parse
 from searchtally.llm.shared import cut_lineage
 from searchtally.llm.url_filter import url_host_and_path
 from searchtally.sources.tables import read_table
@@ -33,9 +33,13 @@ Outline = list
 
 
 def outline(html: str | None) -> Outline:
-    """The places of a page that hold text, with neighbours alike made one."""
-    root = ["", 0, 0, []]
-    for path, text in blocks(parse(html)):
+    """The places of a page that hold text, with neighbours alike made one.
+
+    Boilerplate is left out if the page has an article.  Otherwise its content
+    may well stand in an element that is marked as such.
+    """
+    root, page = ["", 0, 0, []], parse(html)
+    for path, text in blocks(page, kept=() if page.article else None):
         place = root
         for label in path.split(">")[1:]:
             if not place[3] or place[3][-1][0] != label:
@@ -69,23 +73,39 @@ def tree_match(a: Outline, b: Outline) -> tuple[int, list[tuple[Outline, Outline
     return score + 1, found
 
 
-def _votes(page: Outline, other: Outline | None) -> Iterator[tuple[str, int, int, int]]:
-    """(path, same, different, varying characters) for the places of ``page``."""
+def _marked(path: str) -> list[str]:
+    """The paths of the elements around a place that are marked as boilerplate."""
+    labels = path.split(">")
+    return [">".join(labels[:n + 1]) for n, label in enumerate(labels) if label.endswith(MARKED)]
+
+
+def _votes(page: Outline, other: Outline | None) -> Iterator[tuple[str, int, int, int, int]]:
+    """(path, same, different, varying characters, most) for the places of ``page``.
+
+    ``most`` is 1 for the page itself and for marked elements that hold most of
+    its varying text.  A page by itself does not show what varies, so there they
+    must hold nearly all text.
+    """
     partner = {id(x): y for x, y in tree_match(page, other)[1]} if other else {}
-    todo = [("", page)]
+    todo, held = [("", page)], {"": 0}
     while todo:
         path, place = todo.pop()
         if place[2]:
             twin = partner.get(id(place))
             same = twin is not None and twin[1:3] == place[1:3]
-            yield path, int(same), int(not same), 0 if same else place[2]
+            yield path, int(same), int(not same), 0 if same else place[2], 0
+            if not same:
+                for around in ["", *_marked(path)]:
+                    held[around] = held.get(around, 0) + place[2]
         todo += [(f"{path}>{below[0]}", below) for below in place[3]]
+    for path, varying in held.items():
+        yield path, 0, 0, 0, int(not path or varying > (0.5 if other else 0.9) * held[""])
 
 
 def align_pages(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Align each page with the one before it of the same host.  Equal pages tell
     nothing apart and are passed over; a host's first page counts as varying."""
-    columns = ["host", "path", "same", "different", "varying"]
+    columns = ["host", "path", "same", "different", "varying", "most"]
     host, last, sums = None, None, {}
     for batch in rows:
         for name, text in zip(batch["host"], batch["outline"]):
@@ -93,7 +113,7 @@ def align_pages(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             other = json.loads(last) if name == host else None
             for path, *votes in _votes(json.loads(text), other):
-                total = sums.setdefault((name, path), [0, 0, 0])
+                total = sums.setdefault((name, path), [0, 0, 0, 0])
                 if other is None:
                     votes[1] = 0
                 for i, vote in enumerate(votes):
@@ -103,12 +123,15 @@ def align_pages(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = {}
 
 
-def _regions(path: str) -> list[str]:
-    """The containers around a place, down to the first article."""
+def _regions(path: str, kept: Container[str]) -> list[str]:
+    """The containers around a place, down to the first article; none if the place
+    is in a marked element that is not among ``kept``."""
+    if any(around not in kept for around in _marked(path)):
+        return []
     found, at = [""], ""
     for label in path.split(">")[1:]:
-        tag = label.partition(".")[0]
-        if tag not in CONTAINERS:
+        tag = label.removesuffix(MARKED).partition(".")[0]
+        if tag not in CONTAINERS and not label.endswith(MARKED):
             break
         at += ">" + label
         found.append(at)
@@ -118,12 +141,13 @@ def _regions(path: str) -> list[str]:
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Each host's wrapper: (host, region, template).
+    """Each host's wrapper: (host, region, template, kept).
 
     ``pages`` has the columns host, key (any order within a host) and html.
     ``region`` is the innermost path that holds nearly all varying text, and
-    ``template`` lists the paths whose text mostly stays the same.  A host with
-    many pages is aligned in many tasks.
+    ``template`` lists the paths whose text mostly stays the same.  ``kept`` lists
+    elements that are marked as boilerplate but hold most of the varying text on
+    most pages.  A host with many pages is aligned in many tasks.
     """
 
     @F.pandas_udf("string")
@@ -131,37 +155,42 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         return html.map(lambda h: json.dumps(outline(h), separators=(",", ":")))
 
     @F.pandas_udf("array<string>")
-    def regions(paths: pd.Series) -> pd.Series:
-        return paths.map(_regions)
+    def regions(paths: pd.Series, kept: pd.Series) -> pd.Series:
+        return pd.Series([_regions(p, () if k is None else set(k)) for p, k in zip(paths, kept)], dtype=object)
 
     known = cut_lineage(pages.select("host", F.xxhash64("key").alias("place"), outlines("html").alias("outline")))
     aligned = (known.repartitionByRange("host", "place").sortWithinPartitions("host", "place", "outline")
                .select("host", "outline")
-               .mapInPandas(align_pages, "host string, path string, same long, different long, varying long"))
+               .mapInPandas(align_pages, "host string, path string, same long, different long, varying long, most long"))
     votes = cut_lineage(aligned.groupBy("host", "path").agg(
-        *[F.sum(c).alias(c) for c in ("same", "different", "varying")]))
-    held = (votes.select("host", "varying", F.explode(regions("path")).alias("region"))
+        *[F.sum(c).alias(c) for c in ("same", "different", "varying", "most")]))
+    hosts = votes.filter("path = ''").select("host", F.col("most").alias("pages"))
+    content = (votes.filter(F.col("path").endswith(MARKED)).join(hosts, "host").filter("2 * most > pages")
+               .groupBy("host").agg(F.collect_set("path").alias("kept")))
+    held = (votes.join(content, "host", "left").select("host", "varying", F.explode(regions("path", "kept")).alias("region"))
             .groupBy("host", "region").agg(F.sum("varying").alias("held")))
     whole = held.filter("region = ''").select("host", F.col("held").alias("all_held"))
     chosen = (held.join(whole, "host").filter(F.col("held") >= REGION_SHARE * F.col("all_held"))
               .groupBy("host").agg(F.max_by("region", F.struct(F.length("region"), "region")).alias("region")))
     fixed = (votes.filter((F.col("same") >= TEMPLATE_PAIRS) & (F.col("same") > F.col("different")))
              .groupBy("host").agg(F.collect_set("path").alias("template")))
-    return chosen.join(fixed, "host", "left")
+    return chosen.join(fixed, "host", "left").join(content, "host", "left")
 
 
 def _in_article(path: str) -> bool:
     return any(label.partition(".")[0] in ARTICLES for label in path.split(">"))
 
 
-def main_text(html: str | None, region: str | None = None, template: list[str] | None = None) -> str:
+def main_text(html: str | None, region: str | None = None, template: list[str] | None = None,
+              kept: list[str] | None = None) -> str:
     """A page's blocks in its host's content region, joined by empty lines.
 
-    Boilerplate is left out by its marks wherever it stands.  Template text is
+    Boilerplate is left out by its marks wherever it stands, but for the paths in
+    ``kept``.  Template text is
     left out too, but for an article's, which may well repeat.  A page without
     that region is read in its own articles, or else as a whole.
     """
-    found = list(blocks(parse(html)))
+    found = list(blocks(parse(html), kept=set(kept if kept is not None else ())))
     inside = [(p, t) for p, t in found if region and (p == region or p.startswith(region + ">"))]
     chosen = inside or [(p, t) for p, t in found if _in_article(p)] or found
     return "\n\n".join(t for p, t in chosen if _in_article(p) or p not in (template if template is not None else ()))
@@ -179,10 +208,11 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     wrappers = induce_wrappers(named.select("host", F.col("page_id").alias("key"), "html"))
 
     @F.pandas_udf("string")
-    def read(html: pd.Series, region: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([main_text(*page) for page in zip(html, region, template)], dtype=object)
+    def read(html: pd.Series, region: pd.Series, template: pd.Series, kept: pd.Series) -> pd.Series:
+        return pd.Series([main_text(*page) for page in zip(html, region, template, kept)], dtype=object)
 
-    return named.join(wrappers, "host", "left").select("page_id", "url", read("html", "region", "template").alias("text"))
+    return named.join(wrappers, "host", "left").select(
+        "page_id", "url", read("html", "region", "template", "kept").alias("text"))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

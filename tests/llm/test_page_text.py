@@ -22,6 +22,10 @@ from tests.conftest import data_dir
     ("<div class='top ad-box'>x</div><div id=cookie-notice>x</div><p>y</p><form>z</form><div class=comments>c</div>", ["y"]),
     ("<html><head><title>t</title><meta charset=utf-8>\n<body><article><p>a</article>", ["a"]),
     ("<head><link rel=icon><h1>a</h1>", ["a"]), ("<head><title>t</title>a<p>b", ["a", "b"]),
+    ("<div class='content has-sidebar'><p>a<div class=elementor-widget>b</div></div><div class=site-footer>c</div>", ["a", "b"]),
+    ("<article><p>a<section id=related-work>b</section><div class=related-posts>c</div></article>", ["a", "b"]),
+    ("<form><nav>m</nav><article>a</article></form>", ["a"]), ("<div class=sidebar><main>a</main></div>", ["a"]),
+    ("<article>a</article><div class=related><article>b</article></div>", ["a"]),
     ("<div class=loads>x</div><!-- open", ["x"]), ("<div>" * 5000 + "deep", ["deep"]),
 ])
 def test_blocks(page, want):
@@ -46,6 +50,14 @@ def test_wrapper_of_a_host_without_landmarks(spark):
         assert got[i].startswith(f"{w}\n\n{w} {w[::-1] * 9} {w}") and "Our site" not in got[i] and "rights" not in got[i]
 
 
+def test_form_around_pages_without_articles(spark):
+    page = "<body><form><nav>Home and more</nav><div class=text><p>{0} {0}</p></div><footer>Legal</footer></form></body>"
+    rows = [(i, f"http://a.org/{i}", page.format(w * 9)) for i, w in enumerate("abcdefgh")] + [(9, "http://b.org", page.format("z" * 99))]
+    got = {r.page_id: r.text for r in extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: " ".join([w * 9] * 2) for i, w in enumerate("abcdefgh")} | {9: " ".join(["z" * 99] * 2)}
+
+
 def test_all_pages(spark):
     base = data_dir("sf0.01")
     rows = page_texts(spark, base).collect()
