@@ -2,8 +2,8 @@
 
 Pages of a host share a template.  Their element trees are aligned in pairs by
 simple tree matching: text that stays the same in a place is template, text
-that varies is content.  The part of the tree that holds the varying text is
-the host's content region, and every page is read there.
+that varies is content.  The part of the tree that holds every place with
+varying text is the host's content region, and every page is read there.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from searchtally.llm.shared import cut_lineage
 from searchtally.llm.url_filter import url_host_and_path
 from searchtally.sources.tables import read_table
 
-# Share of a host's varying text that its content region holds at least.
-REGION_SHARE = 0.98
 # Pairs of pages that must agree on a text before it counts as template.
 TEMPLATE_PAIRS = 3
 # Elements that hold others; a region is one of these.
@@ -80,11 +78,11 @@ def _marked(path: str) -> list[str]:
 
 
 def _votes(page: Outline, other: Outline | None) -> Iterator[tuple[str, int, int, int, int]]:
-    """(path, same, different, varying characters, most) for the places of ``page``.
+    """(path, same, different, alone, most) for the places of ``page``.
 
-    ``most`` is 1 for the page itself and for marked elements that hold most of
-    its varying text.  A page by itself does not show what varies, so there they
-    must hold nearly all text.
+    ``alone`` is 1 if there is no ``other`` to compare with.  ``most`` is 1 for the
+    page itself and for marked elements that hold most of its varying text.  A
+    page alone does not show what varies, so there they must hold nearly all text.
     """
     partner = {id(x): y for x, y in tree_match(page, other)[1]} if other else {}
     todo, held = [("", page)], {"": 0}
@@ -93,7 +91,7 @@ def _votes(page: Outline, other: Outline | None) -> Iterator[tuple[str, int, int
         if place[2]:
             twin = partner.get(id(place))
             same = twin is not None and twin[1:3] == place[1:3]
-            yield path, int(same), int(not same), 0 if same else place[2], 0
+            yield path, int(same), int(not same and other is not None), int(other is None), 0
             if not same:
                 for around in ["", *_marked(path)]:
                     held[around] = held.get(around, 0) + place[2]
@@ -105,7 +103,7 @@ def _votes(page: Outline, other: Outline | None) -> Iterator[tuple[str, int, int
 def align_pages(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Align each page with the one before it of the same host.  Equal pages tell
     nothing apart and are passed over; a host's first page counts as varying."""
-    columns = ["host", "path", "same", "different", "varying", "most"]
+    columns = ["host", "path", "same", "different", "alone", "most"]
     host, last, sums = None, None, {}
     for batch in rows:
         for name, text in zip(batch["host"], batch["outline"]):
@@ -114,8 +112,6 @@ def align_pages(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             other = json.loads(last) if name == host else None
             for path, *votes in _votes(json.loads(text), other):
                 total = sums.setdefault((name, path), [0, 0, 0, 0])
-                if other is None:
-                    votes[1] = 0
                 for i, vote in enumerate(votes):
                     total[i] += vote
             host, last = name, text
@@ -144,8 +140,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """Each host's wrapper: (host, region, template, kept).
 
     ``pages`` has the columns host, key (any order within a host) and html.
-    ``region`` is the innermost path that holds nearly all varying text, and
-    ``template`` lists the paths whose text mostly stays the same.  ``kept`` lists
+    ``template`` lists the paths whose text stays the same on most pages.
+    ``region`` is the innermost path around all others whose text varies, however
+    short it is, or null if there are none.  ``kept`` lists
     elements that are marked as boilerplate but hold most of the varying text on
     most pages.  A host with many pages is aligned in many tasks.
     """
@@ -161,20 +158,22 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     known = cut_lineage(pages.select("host", F.xxhash64("key").alias("place"), outlines("html").alias("outline")))
     aligned = (known.repartitionByRange("host", "place").sortWithinPartitions("host", "place", "outline")
                .select("host", "outline")
-               .mapInPandas(align_pages, "host string, path string, same long, different long, varying long, most long"))
+               .mapInPandas(align_pages, "host string, path string, same long, different long, alone long, most long"))
     votes = cut_lineage(aligned.groupBy("host", "path").agg(
-        *[F.sum(c).alias(c) for c in ("same", "different", "varying", "most")]))
+        *[F.sum(c).alias(c) for c in ("same", "different", "alone", "most")]))
     hosts = votes.filter("path = ''").select("host", F.col("most").alias("pages"))
     content = (votes.filter(F.col("path").endswith(MARKED)).join(hosts, "host").filter("2 * most > pages")
                .groupBy("host").agg(F.collect_set("path").alias("kept")))
-    held = (votes.join(content, "host", "left").select("host", "varying", F.explode(regions("path", "kept")).alias("region"))
-            .groupBy("host", "region").agg(F.sum("varying").alias("held")))
+    is_template = (F.col("same") >= TEMPLATE_PAIRS) & (F.col("same") > F.col("different"))
+    # A place that was never compared may vary as well.
+    varies = ~is_template & ((F.col("different") > 0) | (F.col("same") == 0) & (F.col("alone") > 0))
+    held = (votes.filter(varies).join(content, "host", "left").select("host", F.explode(regions("path", "kept")).alias("region"))
+            .groupBy("host", "region").agg(F.count("*").alias("held")))
     whole = held.filter("region = ''").select("host", F.col("held").alias("all_held"))
-    chosen = (held.join(whole, "host").filter(F.col("held") >= REGION_SHARE * F.col("all_held"))
+    chosen = (held.join(whole, "host").filter("held = all_held")
               .groupBy("host").agg(F.max_by("region", F.struct(F.length("region"), "region")).alias("region")))
-    fixed = (votes.filter((F.col("same") >= TEMPLATE_PAIRS) & (F.col("same") > F.col("different")))
-             .groupBy("host").agg(F.collect_set("path").alias("template")))
-    return chosen.join(fixed, "host", "left").join(content, "host", "left")
+    fixed = votes.filter(is_template).groupBy("host").agg(F.collect_set("path").alias("template"))
+    return hosts.select("host").join(chosen, "host", "left").join(fixed, "host", "left").join(content, "host", "left")
 
 
 def _in_article(path: str) -> bool:
@@ -191,7 +190,7 @@ def main_text(html: str | None, region: str | None = None, template: list[str] |
     that region is read in its own articles, or else as a whole.
     """
     found = list(blocks(parse(html), kept=set(kept if kept is not None else ())))
-    inside = [(p, t) for p, t in found if region and (p == region or p.startswith(region + ">"))]
+    inside = [(p, t) for p, t in found if region is not None and (p == region or p.startswith(region + ">"))]
     chosen = inside or [(p, t) for p, t in found if _in_article(p)] or found
     return "\n\n".join(t for p, t in chosen if _in_article(p) or p not in (template if template is not None else ()))
 

@@ -58,6 +58,13 @@ def test_form_around_pages_without_articles(spark):
     assert got == {i: " ".join([w * 9] * 2) for i, w in enumerate("abcdefgh")} | {9: " ".join(["z" * 99] * 2)}
 
 
+def test_headline_beside_long_text(spark):
+    page = "<body><div class=top>Our site</div><h1>About {0}</h1><div class=text><p>{1}</p><p>{1}</p></div></body>"
+    rows = [(i, f"http://a.org/{i}", page.format(w, f"{w} " * 2000)) for i, w in enumerate("abcdefgh")]
+    for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert r.text.startswith(f"About {'abcdefgh'[r.page_id]}\n\n") and len(r.text) > 7000
+
+
 def test_all_pages(spark):
     base = data_dir("sf0.01")
     rows = page_texts(spark, base).collect()
