@@ -8,6 +8,8 @@ PageRank over the graph of hosts.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,7 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 DAMPING = 0.85
-MAX_ROUNDS = 20
-# Standing that may still change when the rounds end.
+# Share of all standing that may still change when the rounds end.
 TOLERANCE = 1e-4
 # A host is blocked if its distrust exceeds its trust this many times.
 DISTRUST_RATIO = 1.0
@@ -61,13 +62,14 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def host_standing(links: DataFrame, seeds: DataFrame, damping: float = DAMPING,
-                  max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                  max_rounds: int | None = None) -> DataFrame:
     """Trust and distrust of hosts: (host, trust, distrust).
 
     ``links`` are those of :func:`host_links`; ``seeds`` has (kind, host), where
     kind is ``trust`` or ``distrust``.  Every seed starts a flow of 1, of which
     ``damping`` passes on at each link: forward for trust, backward for
-    distrust.  Hosts that no flow reaches do not occur.
+    distrust.  Rounds go on until flows have reached every host they can and are
+    settled, or for ``max_rounds``.  Hosts that no flow reaches do not occur.
     """
     both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
         links.select(F.lit("distrust"), F.col("target"), F.col("source"), "links"))
@@ -76,14 +78,16 @@ def host_standing(links: DataFrame, seeds: DataFrame, damping: float = DAMPING,
                         .select("kind", "host", "to", (damping * F.col("links") / F.col("all_links")).alias("share")))
     start = seeds.select("kind", "host", F.lit(1 - damping).alias("score"))
     scores = cut_lineage(start)
-    for _ in range(max_rounds):
+    size = F.struct(F.count("*").alias("reached"), F.coalesce(F.sum("score"), F.lit(0.0)).alias("total"))
+    before = scores.agg(size).first()[0]
+    for _ in count() if max_rounds is None else range(max_rounds):
         passed = scores.join(flows, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        following = cut_lineage(start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+        scores = cut_lineage(start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")))
         # Scores only ever grow from the start, so their sum tells when they are settled.
-        grown = (following.agg(F.sum("score")).first()[0] or 0) - (scores.agg(F.sum("score")).first()[0] or 0)
-        scores = following
-        if grown < TOLERANCE:
+        now = scores.agg(size).first()[0]
+        if now.reached == before.reached and now.total - before.total <= TOLERANCE * now.total:
             break
+        before = now
     of_kind = {k: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)) for k in ("trust", "distrust")}
     return scores.groupBy("host").agg(*[column.alias(k) for k, column in of_kind.items()])
 

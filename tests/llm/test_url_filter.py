@@ -48,6 +48,13 @@ def test_standing(spark):
         assert np.allclose([got.get(h, (0, 0))[k] for h in "abcd"], want, atol=1e-3)
 
 
+def test_standing_reaches_far_hosts(spark):
+    links = [(f"h{i}", f"h{i + 1}", 1) for i in range(25)]
+    rows = host_standing(spark.createDataFrame(links, "source string, target string, links long"),
+                         spark.createDataFrame([("distrust", "h25")], "kind string, host string")).collect()
+    assert {r.host for r in rows if r.distrust > 0} == {f"h{i}" for i in range(26)}
+
+
 def test_odd_pages(spark):
     schema = "page_id long, url string, html string, host string, verdict string"
     assert judge_pages(spark.createDataFrame([], schema)).collect() == []
