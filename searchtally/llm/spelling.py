@@ -47,8 +47,8 @@ def vocabulary(docs: DataFrame, text_col: str = "text", min_letters: int = 5, mi
         counts = Counter()
 
         def found() -> pd.DataFrame:
-            words = [w for w in counts if len(w) >= min_letters]
-            return pd.DataFrame({"word": [w.decode("latin-1") for w in words], "n": [counts[w] for w in words]})
+            return pd.DataFrame([(w.decode("latin-1"), n) for w, n in counts.items() if len(w) >= min_letters],
+                                columns=["word", "n"])
 
         for batch in batches:
             for text in batch["text"]:
