@@ -79,7 +79,7 @@ class PieceVocabulary:
             for n in joined_run(size, runs):
                 self.runs[size, at] = runs[n]
                 at += n
-        self.letters = np.full(0x110000, -1, np.int64)
+        self.letters = np.full(0x110000, -1, np.int32)
         for piece, i in ids.items():
             if len(piece) == 1:
                 self.letters[ord(piece)] = i
@@ -115,7 +115,7 @@ class PieceVocabulary:
     def join_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as little-endian unsigned 32-bit numbers."""
         points = np.frombuffer("".join(words).replace(" ", BLANK).encode("utf-32-le"), "<u4").astype(np.int64)
-        symbols = self.letters[points]
+        symbols = self.letters[points].astype(np.int64)
         symbols = np.where(symbols < 0, -1 - points, symbols)  # letters without a piece, later bytes
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         ranks = self._ranks(symbols[:-1], symbols[1:])
@@ -252,8 +252,15 @@ def round_trips(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     A null text is taken for an empty one; nulls in ids, repeated rows and other
     columns of ``docs`` make no difference, and an empty table gives no rows.
     """
-    pieces = docs.select(docs[id_col].alias("doc_id"), encoded(docs[text_col], path).alias("pieces"))
-    return pieces.select("doc_id", "pieces.n_tokens", "pieces.ids", decoded(F.col("pieces.ids"), path).alias("decoded"))
+    vocabulary = PieceVocabulary(path)
+
+    # One process does both, so that only one holds the vocabulary and a batch of texts.
+    @F.pandas_udf("n_tokens long, ids binary, decoded string")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(len(ids) // 4, ids, vocabulary.decode(ids)) for ids in vocabulary.encode(texts)],
+                            columns=["n_tokens", "ids", "decoded"])
+
+    return docs.select(docs[id_col].alias("doc_id"), there_and_back(docs[text_col]).alias("pieces")).select("doc_id", "pieces.*")
 
 
 def document_round_trips(spark: SparkSession, base: str) -> DataFrame:

@@ -7,9 +7,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from searchtally.llm.pieces import PieceVocabulary, round_trips, shared_vocabulary
+from searchtally.llm.pieces import PieceVocabulary, decoded, encoded, round_trips, shared_vocabulary
 from tests.conftest import data_dir
 
 
@@ -68,3 +69,9 @@ def test_documents(spark, library):
         want = library.encode(texts[r.doc_id] or "", add_bos=True, add_eos=True)
         assert numbers(r.ids) == want and r.n_tokens == len(want) and r.decoded == library.decode(want)
     assert round_trips(docs.limit(0)).collect() == []
+
+
+def test_columns(spark):
+    texts = spark.createDataFrame([("a  b",), (None,)], "text string").withColumn("pieces", encoded("text"))
+    assert [(r.n, r.back) for r in texts.select(F.col("pieces.n_tokens").alias("n"), decoded("pieces.ids").alias("back")).collect()] == [
+        (5, "a  b"), (2, "")]
