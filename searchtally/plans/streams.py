@@ -32,7 +32,7 @@ from searchtally.operators import offsets as offset_ops
 from searchtally.operators.records import WEBLOG_COLUMNS, parse_weblogs
 from searchtally.operators import user as user_ops
 from searchtally.operators.user import map_records
-from searchtally.plans.common import SQL_WEBLOG_TOPIC, messages
+from searchtally.plans.common import SQL_CLEANED_LOG, SQL_WEBLOG_TOPIC, messages
 from searchtally.plans.serving import SQL_TOPIC_TITLE_COUNTS
 from searchtally.session import enable_legacy_charsets, run_dir
 from searchtally.sinks.stream import (
@@ -46,9 +46,11 @@ from searchtally.sinks.stream import (
 from searchtally.sinks import writers
 from searchtally.sinks.writers import RowFileWriter, read_written_rows
 from searchtally.sources import topics as topic_src
-from searchtally.sources.logs import stream_stored_lines
+from searchtally.sources.logs import LOG_LINE_SCHEMA, stream_stored_lines
 from searchtally.sources.tables import is_directory, read_table, stream_table, table_path
 from searchtally.streaming import jobs
+from searchtally.streaming.service import SearchService
+
 
 def topic_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
@@ -113,6 +115,17 @@ def stream_to_files(spark: SparkSession, base: str, run: str | None = None) -> D
     return spark.read.parquet(f"{run}/records")
 
 
+def search_service_job(spark: SparkSession, base: str, run: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The whole search service over both hosts' stored lines: publish, archive and
+    count every line, and serve the totals.  Returns both stores by title:
+    (titleName, count, archived)."""
+    lines = stream_table(spark, base, "search_log", LOG_LINE_SCHEMA, max_files_per_trigger)
+    service = SearchService(run or run_dir(spark, "search-service"))
+    service.start([lines], trigger=None).wait()
+    return service.titles(spark)
+
+
 # ---------------------------------------------------------------- offsets
 
 
@@ -280,7 +293,7 @@ def term_count_updates_per_file(spark: SparkSession, directory: str,
     jobs.term_count_stream(lines, f"{run}/updates", f"{run}/ckpt")
     return _or_empty(lambda: read_batches(spark, f"{run}/updates")
                      .select(F.col("batch_id").cast("bigint"), "titleName", "count"),
-                     spark, "batch_id bigint, titleName string, count bigint")
+                     spark, f"{run}/updates", "batch_id bigint, titleName string, count bigint")
 
 
 def term_count_snapshots_per_file(spark: SparkSession, directory: str,
@@ -292,7 +305,7 @@ def term_count_snapshots_per_file(spark: SparkSession, directory: str,
     jobs.term_snapshot_stream(lines, f"{run}/snapshots", f"{run}/ckpt")
     return _or_empty(lambda: read_batches(spark, f"{run}/snapshots")
                      .select(F.col("batch_id").cast("bigint"), "titleName", "count"),
-                     spark, "batch_id bigint, titleName string, count bigint")
+                     spark, f"{run}/snapshots", "batch_id bigint, titleName string, count bigint")
 
 
 LEGACY_LINE_SCHEMA = "path string, line_no bigint, raw binary"
@@ -328,6 +341,16 @@ WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.titleName = s.titleName)
 UNION ALL SELECT titleName, count FROM b
 """
 
+SEARCH_SERVICE_JOB_SQL = f"""
+WITH lines AS (SELECT *, replace(replace(fields[3], '[', ''), ']', '') AS title FROM ({SQL_CLEANED_LOG})),
+counted AS (SELECT title, count(*) AS n FROM lines WHERE len(fields) >= 6 GROUP BY 1),
+archive AS (
+  SELECT arg_max(title, (regexp_extract(file_name, '\\d{{4}}-\\d{{2}}-\\d{{2}}'), file_name, line_no)) AS title
+  FROM lines WHERE len(fields) = 6 GROUP BY fields[2] || '-' || fields[1])
+SELECT title AS titleName, n AS count, (SELECT count(*) FROM archive a WHERE a.title = c.title) AS archived
+FROM counted c
+"""
+
 ARCHIVE_STREAM_INGEST_SQL = f"""
 SELECT id, v.datetime, v.userid, v.searchname, v.retorder, v.cliorder, v.cliurl FROM (
   SELECT fields[2] || '-' || fields[1] AS id,

@@ -25,11 +25,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+# What a batch of a file stream reads at most, if its files are not counted.
+BATCH_BYTES = 256 << 30
+
+
+def file_stream(spark: SparkSession, max_files_per_trigger: int | None = None) -> DataStreamReader:
     """A reader for streams of files that takes every file of its folder, however
     much older than the newest one it is; by default Spark passes over files more
-    than a week older."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    than a week older.  Batches have at most ``max_files_per_trigger`` files, or
+    :data:`BATCH_BYTES`, so that a long backlog is not read at once."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: str,
@@ -41,9 +49,7 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: str,
     that file name, since the file stream source reads folders.
     """
     path = table_path(base, name)
-    reader = file_stream(spark).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = file_stream(spark, max_files_per_trigger).schema(schema)
     if is_directory(spark, path):
         return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

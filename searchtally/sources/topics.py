@@ -104,9 +104,7 @@ def stream_stored_topic(spark: SparkSession, directory: str,
     Files are found in sub-folders too, taken oldest first and each exactly
     once; ``glob`` restricts the files that belong to the topic export.
     """
-    reader = file_stream(spark).schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = file_stream(spark, max_files_per_trigger).schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(directory)

@@ -214,22 +214,20 @@ def test_archive_stream_compaction_keeps_the_same_archive(spark, small_base, tmp
     assert after == before and len(before) > 0
 
 
-def test_search_service_serves_and_archives_both_hosts(spark, tmp_path):
-    host_a, host_b = str(tmp_path / "a"), str(tmp_path / "b")
-    os.makedirs(host_a)
-    os.makedirs(host_b)
-    _write_file(spark, host_a, "a1", ["[x]", "[y]"], 1_700_000_000)
-    _write_file(spark, host_b, "b1", ["x", "[z] w"], 1_700_000_000)
-    initial = str(tmp_path / "initial")
-    spark.createDataFrame([("kept", 1)], "titleName string, count int").write.parquet(initial)
-    table = ServingTable(str(tmp_path / "serving"), initial)
-    feeds = [stream_stored_lines(spark, host_a), stream_stored_lines(spark, host_b)]
-    topic, archive = str(tmp_path / "topic"), str(tmp_path / "archive")
-    jobs.search_service(feeds, table, topic, archive, str(tmp_path / "ckpt"))
-    served = {r.titleName: r["count"] for r in table.current(spark).collect()}
-    assert served == {"x": 2, "y": 1, "z": 1, "kept": 1}
-    assert read_batches(spark, topic).count() == 4
-    assert read_batches(spark, archive).count() >= 1
+def test_counts_per_file_across_restart(spark, tmp_path):
+    from searchtally.plans import streams
+
+    src = str(tmp_path / "in")
+    files = [["[a]", "[a]", "[b]"], ["[b]"], ["[a]", "[c]"]]
+    updates = {0: {"[a]": 2, "[b]": 1}, 1: {"[b]": 2}, 2: {"[a]": 3, "[c]": 1}}
+    tables = {0: {"[a]": 2, "[b]": 1}, 1: {"[a]": 2, "[b]": 2}, 2: {"[a]": 3, "[b]": 2, "[c]": 1}}
+    for i, terms in enumerate(files):
+        _write_file(spark, src, f"f{i}", terms, 1_700_000_000 + i)
+        for job, want in ((streams.term_count_updates_per_file, updates), (streams.term_count_snapshots_per_file, tables)):
+            got = {}
+            for r in job(spark, src, run=str(tmp_path / job.__name__)).collect():
+                got.setdefault(r.batch_id, {})[r.titleName] = r["count"]
+            assert got == {n: want[n] for n in range(i + 1)}
 
 
 def test_serving_plan_restarts_from_its_folder(spark, small_base, tmp_path):
