@@ -44,7 +44,7 @@ from searchtally.sinks.stream import (
     run_until_done,
 )
 from searchtally.sinks import writers
-from searchtally.sinks.writers import RowFileWriter, read_written_rows
+from searchtally.sinks.writers import RowFileWriter, read_written_rows, row_delivery
 from searchtally.sources import topics as topic_src
 from searchtally.sources.logs import LOG_LINE_SCHEMA, stream_stored_lines
 from searchtally.sources.tables import is_directory, read_table, stream_table, table_path
@@ -259,10 +259,10 @@ def custom_row_sink(spark: SparkSession, base: str, run: str | None = None) -> D
     run = run or run_dir(spark, "row-sink")
     lines = jobs.weblog_text(topic_stream(spark, base))
     records = parse_weblogs(lines, keep=["partition", "offset"])
-    writer = RowFileWriter(f"{run}/rows", records.schema)
-    query = (records.writeStream.option("checkpointLocation", f"{run}/ckpt").foreach(writer))
-    run_until_done(query)
-    return read_written_rows(spark, f"{run}/rows",
+    writer = RowFileWriter(writers.full_path(spark, run), records.schema)
+    run_until_done(records.writeStream.option("checkpointLocation", f"{run}/ckpt")
+                   .foreachBatch(row_delivery(writer, f"{run}/commits")))
+    return read_written_rows(spark, run,
                              "partition int, offset bigint, "
                              + ", ".join(f"{c} string" for c in WEBLOG_COLUMNS))
 
