@@ -9,10 +9,14 @@ combination is taken as many times at once as its lengths last.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,12 @@ from searchtally.sources.tables import read_table
 CAPACITY = 2048
 # Stands after the ids of each document.
 END_OF_DOCUMENT = 0
+# Pieces that are packed together where sequences follow an order.
+WINDOW = 5000
+# What a sequence number is made of there: the part and row of a window's first
+# document, and the sequence in the window.
+PART_BITS, ROW_BITS, PIECE_BITS = 19, 24, 20
+SPARK_FILE = re.compile(r"/part-\d+-[^/]*-c000\.[^/]*$")
 
 
 def token_pieces(text: Column | str, capacity: int = CAPACITY, tokenizer_path: str | None = None,
@@ -150,6 +160,83 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return pack(stored.drop("ids"), order, capacity=capacity).join(stored.select("row", "ids"), "row").drop("row")
 
 
+def _stored_order(docs: DataFrame) -> tuple[Column, Column]:
+    """The number of the part that holds each row, and the row's place in it: as Spark
+    wrote them, if ``docs`` is a table just read, or else as ``docs`` has them."""
+    files = docs.inputFiles()
+    if files and all(map(SPARK_FILE.search, files)):
+        stored = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long"), F.col("_metadata.row_index")
+        try:
+            docs.select(*stored)
+            return stored
+        except AnalysisException:
+            pass  # ``docs`` was made from the files by more than reading them
+    number = F.monotonically_increasing_id()
+    return F.shiftright(number, 33), number.bitwiseAND(F.lit((1 << 33) - 1))
+
+
+def pack_in_order(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
+                  tokenizer_path: str | None = None, window: int = WINDOW) -> DataFrame:
+    """Sequences that follow the order of ``docs``, such as a training order: (doc_id,
+    piece, start, length, ids_crc32, sequence_id, offset, ids, place), as
+    :func:`pack_documents` has them.
+
+    ``place`` grows with a row's place in ``docs`` and tells copies apart, and
+    ``sequence_id`` grows with the place of what a sequence holds.  Only about
+    ``window`` pieces that follow each other are packed together, by the task that
+    reads them, so nothing is shuffled and little is held.  Null texts have the end
+    mark alone, other columns are left out, and no documents give no rows.
+    """
+    tokenizer, end, width = WordTokenizer(tokenizer_path), END_OF_DOCUMENT.to_bytes(4, "little"), 4 * capacity
+    part, row = _stored_order(docs)
+    rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"), part.alias("part"), row.alias("row"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+
+    def packed(waiting: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
+        """The pieces (doc_id, piece, ids, place) of one window."""
+        by_length: dict[int, list[int]] = {}
+        for at, (_, _, ids, _) in enumerate(waiting):
+            by_length.setdefault(len(ids) // 4, []).append(at)
+        sequences = []
+        for repeats, chosen in fill_sequences({n: len(ats) for n, ats in by_length.items()}, capacity):
+            sequences += [[by_length[n].pop(0) for n, uses in chosen.items() for _ in range(uses)] for _ in range(repeats)]
+        # The sequence whose documents came first is the first; ids leave room for all pieces of a document.
+        sequences.sort(key=lambda held: sum(held) / len(held))
+        order, sequence_ids, offsets = [], [], []
+        for number, held in enumerate(sequences):
+            offset = 0
+            for at in held:
+                order.append(at)
+                sequence_ids.append((waiting[0][3] << PIECE_BITS) + number)
+                offsets.append(offset)
+                offset += len(waiting[at][2]) // 4
+        doc_ids, numbers, ids, places = zip(*map(waiting.__getitem__, order))
+        return pa.record_batch({
+            "doc_id": pa.array(doc_ids, id_type), "piece": pa.array(numbers, pa.int32()),
+            "start": pa.array([n * capacity for n in numbers], pa.int64()), "length": pa.array([len(i) // 4 for i in ids], pa.int64()),
+            "ids_crc32": pa.array(map(crc32, ids), pa.int64()), "sequence_id": pa.array(sequence_ids, pa.int64()),
+            "offset": pa.array(offsets, pa.int64()), "ids": pa.array(ids, pa.binary()), "place": pa.array(places, pa.int64())})
+
+    def pack_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, before = [], None
+        for batch in batches:
+            for doc_id, text, part, row in zip(*(batch[c] for c in ("doc_id", "text", "part", "row"))):
+                part, row = part.as_py(), row.as_py()
+                if part >> PART_BITS or row >> ROW_BITS:
+                    raise ValueError("too many parts, or rows in a part, to number their sequences")
+                if waiting and (part != before or len(waiting) >= window):
+                    yield packed(waiting, batch["doc_id"].type)
+                    waiting = []
+                before, ids = part, tokenizer.encode(text.as_py()) + end
+                waiting += [(doc_id.as_py(), n, ids[at:at + width], (part << ROW_BITS) + row)
+                            for n, at in enumerate(range(0, len(ids), width))]
+        if waiting:
+            yield packed(waiting, batch["doc_id"].type)
+
+    return rows.mapInArrow(pack_windows, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, "
+                                         "sequence_id long, offset long, ids binary, place long")
+
+
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Where all documents go in sequences of 2048 tokens, with checksums of the ids."""
     return pack_documents(read_table(spark, base, "documents"), with_ids=False)

@@ -58,8 +58,10 @@ def token_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(np.frombuffer(tokenizer.encode(text), "<u4"), END_OF_DOCUMENT).astype("<u2").tobytes()
-                kept += ids
+                ids = np.append(np.frombuffer(tokenizer.encode(text), "<u4"), END_OF_DOCUMENT)
+                if ids.max() > 0xFFFF:
+                    raise ValueError("the tokenizer has ids that 16 bits can't hold")
+                kept += ids.astype("<u2").tobytes()
                 owners.append(None if pd.isna(doc_id) else int(doc_id))
                 at = 0
                 while len(kept) - at >= width:
@@ -85,7 +87,8 @@ def write_training_order(sequences: DataFrame, folder: str, key: int = 0, shard_
     """
     spark = sequences.sparkSession
     # The rows' places within their partitions, which are then counted.
-    sequences.withColumn("place", F.monotonically_increasing_id()).write.parquet(f"{folder}/sequences")
+    (sequences.withColumn("place", F.monotonically_increasing_id())
+     .write.option("compression", "zstd").parquet(f"{folder}/sequences"))
     stored = spark.read.parquet(f"{folder}/sequences")
     inside = (1 << 33) - 1
     counts = dict(stored.groupBy(F.shiftright("place", 33)).count().collect())

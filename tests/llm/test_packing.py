@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from searchtally.llm.packing import fill_sequences, fullest_combination, pack, pack_documents, packed_documents
+from searchtally.llm.packing import fill_sequences, fullest_combination, pack, pack_documents, pack_in_order, packed_documents
 from searchtally.llm.tokens import WordTokenizer
 from tests.conftest import data_dir
 
@@ -104,3 +104,36 @@ def test_odd_documents(spark):
         [("1", 0, 1), ("2", 0, 1), ("None", 0, 3), ("4", 0, 2048)] + [("3", 0, 2048), ("3", 1, 2048), ("3", 2, 905)] * 2)
     with pytest.raises(ValueError):
         pack(spark.createDataFrame([(1, 3000)], "doc_id long, length long"), ["doc_id"])
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_sequences_follow_the_order_of_documents(spark, plain, tmp_path, stored):
+    rng = random.Random(7)
+    texts = ["word " * int(min(9000, rng.lognormvariate(6, 1.2))) for _ in range(900)] + [None, ""]
+    rows = [(i % 500, t, i / 1000, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, position double, place string").repartition(6).sort("position")
+    if stored:
+        docs.write.parquet(f"{tmp_path}/docs")
+        docs = spark.read.parquet(f"{tmp_path}/docs")
+    got = sorted(pack_in_order(docs, window=60).collect(), key=lambda r: (r.place, r.piece))
+    sequences = check_gapless(got)
+    total = sum(r.length for r in got)
+    assert sequences < total / 2048 * 1.1
+    # Rows come back in order of place; copies of a document have places of their own.
+    whole = {}
+    for r in got:
+        whole.setdefault(r.place, (r.doc_id, []))[1].append(r.ids)
+        assert zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length
+    assert [(d, b"".join(ids)) for d, ids in whole.values()] == [
+        (d, np.array(plain.encode(t or "", add_special_tokens=False).ids + [0], "<u4").tobytes()) for d, t, *_ in rows]
+    # What stands in later sequences never comes from more than a window before.
+    ranks = {place: n for n, place in enumerate(whole)}
+    by_sequence = sorted((r.sequence_id, ranks[r.place]) for r in got)
+    latest = 0
+    for _, rank in by_sequence:
+        assert rank > latest - 61
+        latest = max(latest, rank)
+
+
+def test_no_documents_in_order(spark):
+    assert pack_in_order(spark.createDataFrame([], "doc_id long, text string")).collect() == []
