@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from searchtally.llm.language import keep_identified
 from searchtally.llm.mixing import mixed_documents
-from searchtally.llm.packing import pack_documents
+from searchtally.llm.packing import pack_in_order
 from searchtally.llm.personal_data import mask_personal_data
 from searchtally.llm.simhash import keep_one_of_each_group
 from searchtally.session import run_dir
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
-    return pack_documents(docs)
+    """Place the documents' tokens in training sequences, in training order."""
+    return pack_in_order(docs)
 
 
 STAGES = [
