@@ -10,7 +10,7 @@ costs one row per task on the wire.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ from searchtally.operators.counts import COUNTER_ROW
 from searchtally.operators.records import ARCHIVE_FAMILY, WEBLOG_COLUMNS
 
 
+# Qualifiers that earlier writers used, and the columns they stand for.
+OLD_QUALIFIERS = {"datatime": "datetime"}
+
+
 def latest_per_key(records: DataFrame, key: str, order: Sequence[str],
                    columns: Sequence[str]) -> DataFrame:
     """The last record per ``key`` under the total order ``order``.
@@ -55,6 +59,29 @@ def cells_to_records(cells: DataFrame, columns: Sequence[str] = WEBLOG_COLUMNS,
     return data.groupBy(F.col(key).alias("id")).agg(*aggs)
 
 
+def cells_to_history(cells: DataFrame, columns: Sequence[str] = WEBLOG_COLUMNS,
+                     old_names: Mapping[str, str] = OLD_QUALIFIERS, family: str = ARCHIVE_FAMILY,
+                     counter_row: str = COUNTER_ROW) -> DataFrame:
+    """Every record that was ever written, overwritten ones included: (id, version,
+    columns..., latest).
+
+    One write gives all cells of a record the same version, so the mapped cells of a
+    row key and version are one record; a column without a cell is null.  A cell under
+    an old name of a column counts where the record has none under its present name.
+    ``latest`` marks the highest version of each id.  Repeated cells change nothing.
+    """
+    names = {c: [c, *(old for old, new in old_names.items() if new == c)] for c in columns}
+    data = archive_cells_in_family(cells, family, counter_row).filter(
+        F.col("qualifier").isin([n for every in names.values() for n in every]))
+    # Copies of a cell are equal, so the largest is the one there is.
+    values = [F.coalesce(*[F.max(F.when(F.col("qualifier") == n, F.col("value"))) for n in every]).alias(c)
+              for c, every in names.items()]
+    records = data.groupBy(F.col("row_key").alias("id"), "version").agg(*values)
+    # A maximum for each id, rather than a window, which would sort a much-written id in one task.
+    newest = data.groupBy(F.col("row_key").alias("id")).agg(F.max("version").alias("newest"))
+    return records.join(newest, "id").select("id", "version", *columns, (F.col("version") == F.col("newest")).alias("latest"))
+
+
 def archive_row_count(cells: DataFrame, family: str = ARCHIVE_FAMILY,
                       counter_row: str = COUNTER_ROW) -> DataFrame:
     """Exact number of archive records: distinct row keys with a cell in the

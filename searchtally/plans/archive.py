@@ -7,6 +7,8 @@ constants state the same results in DuckDB SQL over the tables.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from searchtally.operators.records import WEBLOG_COLUMNS, with_fields, with_row_
 from searchtally.plans.common import SQL_CLEANED_LOG, log_lines
 from searchtally.session import run_dir
 from searchtally.sinks.tables import write_archive
-from searchtally.sources.archive import list_tables, register_view
+from searchtally.sources.archive import list_tables, register_table, register_view
 from searchtally.sources.tables import read_table
 
 # Name the archive is registered under in the SQL catalog.
@@ -56,6 +58,35 @@ def archive_sql_view(spark: SparkSession, base: str, name: str = ARCHIVE_TABLE)
 ARCHIVE_SQL_VIEW_SQL = SQL_ARCHIVE_RECORDS
 
 
+def archive_history_table(spark: SparkSession, base: str, name: str | None = None,
+                          location: str | None = None) -> DataFrame:
+    """Store every record ever written to the archive as the catalog table ``name``, at
+    ``location``, and return it; both are new ones if not given."""
+    location = location or run_dir(spark, "archive-history")
+    name = name or re.sub(r"\W", "_", location.rsplit("/", 1)[-1])
+    archive_ops.cells_to_history(read_table(spark, base, "archive_cells")).write.parquet(location)
+    table = register_table(spark, name, location)
+    stored = spark.sql(f"SELECT count(*) FROM {name}").first()[0]
+    if name not in {t.name for t in list_tables(spark)} or stored != spark.read.parquet(location).count():
+        raise RuntimeError(f"{name} does not show the records at {location}")
+    return table
+
+
+ARCHIVE_HISTORY_TABLE_SQL = """
+WITH records AS (
+  SELECT row_key AS id, version,
+         coalesce(max(value) FILTER (qualifier = 'datetime'), max(value) FILTER (qualifier = 'datatime')) AS datetime,
+         max(value) FILTER (qualifier = 'userid') AS userid, max(value) FILTER (qualifier = 'searchname') AS searchname,
+         max(value) FILTER (qualifier = 'retorder') AS retorder, max(value) FILTER (qualifier = 'cliorder') AS cliorder,
+         max(value) FILTER (qualifier = 'cliurl') AS cliurl
+  FROM archive_cells
+  WHERE family = 'info' AND row_key <> 'incRow'
+    AND qualifier IN ('datetime', 'datatime', 'userid', 'searchname', 'retorder', 'cliorder', 'cliurl')
+  GROUP BY row_key, version)
+SELECT *, version = max(version) OVER (PARTITION BY id) AS latest FROM records
+"""
+
+
 def archive_preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The first ``n`` archive records in row-key order.
 

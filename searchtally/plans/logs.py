@@ -32,6 +32,7 @@ from searchtally.plans.common import (
 from searchtally.session import enable_legacy_charsets, run_dir
 from searchtally.sinks.stream import read_batches
 from searchtally.sinks.tables import write_rolled_files
+from searchtally.sinks.topics import StoredTopic
 from searchtally.sources.logs import decode_legacy_lines
 from searchtally.sources.tables import read_table
 from searchtally.streaming.jobs import fan_out
@@ -236,12 +237,14 @@ FROM ({SQL_CLEANED_LOG}) WHERE len(fields) = 6 GROUP BY 1 HAVING count(*) >= 2
 """
 
 
-def publish_records(spark: SparkSession, base: str, topic: str = "weblog") -> DataFrame:
-    """The messages that publishing valid records produces: the six fields
-    joined with commas, no key."""
-    joined = join_fields(valid_log_records(spark, base))
-    return joined.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
-                         "value")
+def publish_records(spark: SparkSession, base: str, topic: str = "weblog", root: str | None = None,
+                    publication: str | None = None) -> DataFrame:
+    """Publish the valid records to a stored topic under ``root`` (a new one if not
+    given), as their six fields joined with commas, without a key, and return the
+    topic's messages as text."""
+    stored = StoredTopic(root or run_dir(spark, "topic"), topic)
+    stored.publish(join_fields(valid_log_records(spark, base)), publication)
+    return stored.read(spark).select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 PUBLISH_RECORDS_SQL = f"""
