@@ -52,6 +52,8 @@ def vocabulary(path: str | None = None) -> list[str]:
 def words_of(text: str | None) -> list[str]:
     """Runs of letters in lower case, the longest ones in parts."""
     found = LETTERS.findall((text or "").lower())
+    if found and not "".join(found).isalpha():  # signs such as ² and ½ are no letters
+        found = "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
     if max(map(len, found), default=0) <= PART_LETTERS:
         return found
     return [w[i:i + PART_LETTERS] for w in found for i in range(0, len(w), PART_LETTERS)]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from searchtally.llm.language import (UNDETERMINED, UNKNOWN_PROBABILITY, LanguageModel, detected_language,
-                                      keep_identified, language_predictions, train_language_model)
+                                      keep_identified, language_predictions, train_language_model, words_of)
 from tests.conftest import data_dir
 
 
@@ -69,3 +69,8 @@ def test_nothing_to_learn_from(spark, rows):
     assert [r.f.lang_pred for r in docs.select(detected_language(model, "text").alias("f")).collect()] \
         == [UNDETERMINED] * len(rows)
     assert keep_identified(docs).count() == len(rows)
+
+
+def test_number_signs_are_no_letters():
+    assert words_of("② ½ a²b Ⅷ x٣") == ["a", "b", "x"]
+    assert words_of("²") == []
