@@ -1,22 +1,28 @@
-"""What people search for over time: sessions and rising searches.
+"""What people search for: sessions, rising searches, and spellings of one query.
 
-Each function takes (spark, base) and reads the records of the ``weblog`` topic by
-their message time, so a late message counts where its time puts it.  The ``*_SQL``
-constants state the same results in DuckDB SQL.
+Sessions and rising searches go by the message time of the ``weblog`` topic, so a
+late message counts where its time puts it.  The ``*_SQL`` constants state the same
+results in DuckDB SQL.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchtally.functions.text import strip_brackets
 from searchtally.operators.records import WEBLOG_COLUMNS, with_fields
-from searchtally.plans.common import SQL_WEBLOG_TOPIC, WEBLOG_TOPIC, topic_text
+from searchtally.plans.common import SQL_WEBLOG_TOPIC, WEBLOG_TOPIC, log_lines, topic_text
 
 SESSION_GAP = "30 minutes"
 SLICE = "1 hour"
 DAYS_BEFORE = 7
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def searches(spark: SparkSession, base: str) -> DataFrame:
@@ -109,3 +115,37 @@ k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY 7 * count - week_be
       FROM w WHERE 7 * count > week_before AND day >= (SELECT min(day) + 7 FROM r))
 SELECT day, CAST(rank AS INTEGER) AS rank, titleName, count, week_before, (7 * count - week_before) / 7 AS rise FROM k WHERE rank <= 10
 """
+
+
+def common_form(spelling: Column | str) -> Column:
+    """A spelling in Unicode's normal form NFKC and lower case, with single spaces: the
+    same for full and half width, composed and decomposed accents, and any spacing."""
+    spaces = re.compile(f"[{WHITE_SPACE}]+")
+
+    @F.pandas_udf("string")
+    def form(spellings: pd.Series) -> pd.Series:
+        return spellings.map(lambda s: spaces.sub(" ", unicodedata.normalize("NFKC", s).lower()).strip(" "), na_action="ignore")
+
+    return form(spelling)
+
+
+def merge_spellings(spellings: DataFrame) -> DataFrame:
+    """Searches with all spellings of a query together: (form, count, spellings,
+    titleName), from rows with ``spelling``.
+
+    ``titleName`` is the spelling with the most searches, of equal ones the first in
+    binary order.  Spark has no function for normal forms, so spellings pass through
+    Python; each does so once, after its searches are counted.
+    """
+    counted = spellings.groupBy("spelling").agg(F.count("*").alias("n"))
+    return counted.withColumn("form", common_form("spelling")).groupBy("form").agg(
+        F.sum("n").alias("count"), F.count("*").alias("spellings"),
+        F.min(F.struct((-F.col("n")).alias("fewer"), "spelling"))["spelling"].alias("titleName"))
+
+
+def merged_spelling_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of the queries in the collectors' lines as they were typed, with spaces
+    and commas; lines with fewer than five parts between tabs are no searches."""
+    parts = F.split(F.rtrim("value", F.lit("\t")), "\t", -1)
+    lines = log_lines(spark, base).select(F.inline(F.array(F.struct(parts.alias("parts")))))
+    return merge_spellings(lines.filter(F.size("parts") >= 5).select(strip_brackets(F.get("parts", F.lit(2))).alias("spelling")))

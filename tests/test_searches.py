@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import unicodedata
+from collections import Counter
 
 import pytest
 
-from searchtally.plans import searches
+from searchtally.plans import common, searches
 from tests.conftest import normalize
 
 START = dt.datetime(2026, 6, 1, 9, 59)
@@ -59,3 +61,26 @@ def test_rising(spark):
     first = dt.date(2026, 6, 8)
     assert got == [(first, 1, "news", 3, 0, 3.0), (first, 2, "a", 1, 0, 1.0),
                    (first + dt.timedelta(days=1), 1, "news", 1, 3, 4 / 7)]
+
+
+def test_merged_spellings(spark):
+    spellings = ["ＡＢＣ", "abc ", "Abc", "Abc", "é", "e\u0301", " \u3000", "", "a\u2003\t b", "A B", "a\x1cb", "ß"]
+    rows = spark.createDataFrame([(s,) for s in spellings], "spelling string")
+    got = {r.form: (r["count"], r.spellings, r.titleName) for r in searches.merge_spellings(rows).collect()}
+    assert got == {"abc": (4, 3, "Abc"), "é": (2, 2, "e\u0301"), "": (2, 2, ""), "a b": (2, 2, "A B"), "a\x1cb": (1, 1, "a\x1cb"),
+                   "ß": (1, 1, "ß")}
+
+
+def test_spellings_of_all_lines(spark, small_base):
+    counts = Counter()
+    for line in common.log_lines(spark, small_base).collect():
+        parts = line.value.rstrip("\t").split("\t")
+        if len(parts) >= 5:
+            counts[parts[2].replace("[", "").replace("]", "")] += 1
+    forms = {}
+    for spelling, n in counts.items():
+        form = " ".join(unicodedata.normalize("NFKC", spelling).lower().split())
+        forms.setdefault(form, []).append((-n, spelling.encode(), spelling))
+    want = {form: (-sum(f[0] for f in found), len(found), min(found)[2]) for form, found in forms.items()}
+    got = {r.form: (r["count"], r.spellings, r.titleName) for r in searches.merged_spelling_counts(spark, small_base).collect()}
+    assert got == want and len(want) < len(counts)
