@@ -1,6 +1,7 @@
-"""What people search for: sessions, rising searches, and spellings of one query.
+"""What people search for: sessions, rising and related searches, and spellings of
+one query.
 
-Sessions and rising searches go by the message time of the ``weblog`` topic, so a
+All but the spellings go by the message time of the ``weblog`` topic, so a
 late message counts where its time puts it.  The ``*_SQL`` constants state the same
 results in DuckDB SQL.
 """
@@ -29,7 +30,7 @@ def searches(spark: SparkSession, base: str) -> DataFrame:
     """The topic's records as (userid, titleName, timestamp), titles without brackets."""
     parsed = with_fields(topic_text(spark, base, WEBLOG_TOPIC)).filter(F.col("n_fields") >= len(WEBLOG_COLUMNS))
     return parsed.select(F.get("fields", F.lit(1)).alias("userid"), strip_brackets(F.get("fields", F.lit(2))).alias("titleName"),
-                         "timestamp")
+                         "timestamp", "partition", "offset")
 
 
 def sessions(records: DataFrame, gap: str = SESSION_GAP, time_slice: str = SLICE) -> DataFrame:
@@ -117,6 +118,47 @@ SELECT day, CAST(rank AS INTEGER) AS rank, titleName, count, week_before, (7 * c
 """
 
 
+def related(records: DataFrame, top: int = 5, gap: str = SESSION_GAP, time_slice: str = SLICE) -> DataFrame:
+    """For each search, those that most users go on to next: (titleName, rank, related,
+    users).
+
+    ``records`` has userid, titleName, timestamp, partition and offset.  A user goes on
+    from one title to another if a record of it is the user's next one, at most ``gap``
+    later; users who repeat a step count once.  Ties are ranked by title.  As for
+    :func:`sessions`, records are put in order within slices of time, and each slice's
+    last record is then followed by the first of the user's next slice.
+    """
+    seconds = F.expr(f"CAST(INTERVAL {time_slice} AS INTERVAL SECOND)").cast("bigint")
+    record = F.struct("timestamp", "partition", "offset", "titleName")
+    sliced = records.select("userid", F.floor(F.unix_seconds("timestamp") / seconds).alias("slice"), record.alias("record"))
+    steps = sliced.withColumn("next", F.lead("record").over(Window.partitionBy("userid", "slice").orderBy("record")))
+    ends = (sliced.groupBy("userid", "slice").agg(F.min("record").alias("first"), F.max("record").alias("record"))
+            .withColumn("next", F.lead("first").over(Window.partitionBy("userid").orderBy("slice"))))
+    pairs = steps.select("userid", "record", "next").union(ends.select("userid", "record", "next"))
+    followed = pairs.filter((F.col("next.timestamp") <= F.col("record.timestamp") + F.expr(f"INTERVAL {gap}"))
+                            & (F.col("next.titleName") != F.col("record.titleName")))
+    users = (followed.select("userid", "record.titleName", F.col("next.titleName").alias("related")).distinct()
+             .groupBy("titleName", "related").agg(F.count("*").alias("users")))
+    best = Window.partitionBy("titleName").orderBy(F.desc("users"), "related")
+    return users.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top).select(
+        "titleName", "rank", "related", "users")
+
+
+def related_searches(spark: SparkSession, base: str) -> DataFrame:
+    """What a search page suggests: the five searches that most users go on to."""
+    return related(searches(spark, base))
+
+
+RELATED_SEARCHES_SQL = f"""
+WITH r AS (SELECT fields[2] AS userid, replace(replace(fields[3], '[', ''), ']', '') AS a, "timestamp" AS t, "partition" AS p, "offset" AS o
+           FROM ({SQL_WEBLOG_TOPIC}) WHERE len(fields) >= 6),
+n AS (SELECT userid, a, t, lead(a) OVER w AS b, lead(t) OVER w AS next_t FROM r WINDOW w AS (PARTITION BY userid ORDER BY t, p, o)),
+u AS (SELECT a, b, count(DISTINCT userid) AS users FROM n WHERE b <> a AND next_t <= t + INTERVAL 30 MINUTE GROUP BY a, b),
+k AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY users DESC, encode(b)) AS rank FROM u)
+SELECT a AS titleName, CAST(rank AS INTEGER) AS rank, b AS related, users FROM k WHERE rank <= 5
+"""
+
+
 def common_form(spelling: Column | str) -> Column:
     """A spelling in Unicode's normal form NFKC and lower case, with single spaces: the
     same for full and half width, composed and decomposed accents, and any spacing."""

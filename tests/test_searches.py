@@ -17,7 +17,8 @@ RECORDS = "userid string, titleName string, timestamp timestamp"
 
 
 @pytest.mark.parametrize("job, sql", [(searches.search_sessions, searches.SEARCH_SESSIONS_SQL),
-                                      (searches.rising_searches, searches.RISING_SEARCHES_SQL)])
+                                      (searches.rising_searches, searches.RISING_SEARCHES_SQL),
+                                      (searches.related_searches, searches.RELATED_SEARCHES_SQL)])
 def test_jobs(spark, small_base, duck_small, job, sql):
     got = normalize(job(spark, small_base).collect())
     assert got == normalize(duck_small.execute(sql).fetchall()) and got
@@ -84,3 +85,16 @@ def test_spellings_of_all_lines(spark, small_base):
     want = {form: (-sum(f[0] for f in found), len(found), min(found)[2]) for form, found in forms.items()}
     got = {r.form: (r["count"], r.spellings, r.titleName) for r in searches.merged_spelling_counts(spark, small_base).collect()}
     assert got == want and len(want) < len(counts)
+
+
+def test_related(spark):
+    rows, offset = [], 0
+    # The third step of each user is exactly 30 minutes long and crosses a slice of time; the last one is too long.
+    for user, titles in {"one": "ababc", "two": "abbcd", "three": "adbca"}.items():
+        for title, minute in zip(titles, (0, 0, 5, 35, 66), strict=True):
+            rows.append((user, title, START + dt.timedelta(minutes=minute), 0, offset))
+            offset += 1
+    records = spark.createDataFrame(rows[::-1], RECORDS + ", partition int, offset long")
+    got = sorted(tuple(r) for r in searches.related(records, top=2).collect())
+    assert got == [("a", 1, "b", 2), ("a", 2, "d", 1), ("b", 1, "c", 2), ("b", 2, "a", 1), ("d", 1, "b", 1)]
+    assert searches.related(records.limit(0)).collect() == []
