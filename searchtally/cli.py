@@ -19,14 +19,14 @@ import argparse
 import inspect
 import os
 
-from searchtally.plans import archive, demos, logs, offsets, searches, serving, streams, topics
+from searchtally.plans import archive, demos, logs, offsets, release, searches, serving, streams, topics
 from searchtally.session import build_session
 from searchtally.sinks.jdbc import upsert_jdbc
 from searchtally.sinks.stream import ServingTable
 from searchtally.sources.topics import stream_topic
 from searchtally.streaming import jobs
 
-PLAN_MODULES = (logs, topics, archive, offsets, serving, demos, searches, streams)
+PLAN_MODULES = (logs, topics, archive, offsets, serving, demos, release, searches, streams)
 
 
 def batch_jobs() -> dict:
