@@ -11,6 +11,7 @@ Vectors that share a filter are compared exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,10 @@ MIN_COSINE = 0.98
 CODES = 4
 FILTERS_PER_CODE = 16
 SMALLEST_DIMENSION = 16
+# Products of vectors and codewords in memory together.
+PRODUCTS_AT_ONCE = 1 << 22
+# Links that a task sums up together.
+LINKS_AT_ONCE = 1 << 20
 
 
 class CapFilters:
@@ -38,30 +43,36 @@ class CapFilters:
         self.dimension, self.codewords = dimension, codewords
         size = max(dimension + dimension % 2, SMALLEST_DIMENSION)
         probes = self._unit(rng.normal(size=(200, size)))
+        # The codes differ in their rotations and share their codewords.
+        self.words = [self._unit(rng.normal(size=(codewords, size // 2))).astype(np.float32) for _ in range(2)]
+        # The sum of the i-th and j-th largest products has i * j - 1 others above it, so these hold the largest of all.
+        most = np.arange(1, min(codewords, 40 * per_code) + 1)
+        i, j = np.nonzero(most[:, None] * most <= 40 * per_code)
         self.codes = []
         for _ in range(codes):
             rotation = np.linalg.qr(rng.normal(size=(size, size)))[0]
-            words = [self._unit(rng.normal(size=(codewords, size // 2))) for _ in range(2)]
+            first, second = (-np.sort(-products, axis=1) for products in self._products(probes, rotation))
+            sums = np.sort((first[:, i] + second[:, j]).ravel())
             # The threshold that random vectors exceed in per_code filters on average.
-            most = [np.sort((a[:, None] + b).ravel())[-40 * per_code:].copy() for a, b in zip(*self._products(probes, rotation, words))]
-            threshold = np.sort(np.concatenate(most))[-min(per_code * len(probes), codewords ** 2 * len(probes))]
-            self.codes.append((rotation, words, threshold))
+            self.codes.append((rotation, sums[-min(per_code * len(probes), len(sums))]))
 
     @staticmethod
     def _unit(x: np.ndarray) -> np.ndarray:
         return x / np.linalg.norm(x, axis=1, keepdims=True)
 
-    @staticmethod
-    def _products(x: np.ndarray, rotation: np.ndarray, words: list[np.ndarray]) -> list[np.ndarray]:
-        turned = x @ rotation[:x.shape[1]]
-        half = turned.shape[1] // 2
-        return [turned[:, :half] @ words[0].T, turned[:, half:] @ words[1].T]
+    def _products(self, x: np.ndarray, rotation: np.ndarray) -> list[np.ndarray]:
+        halves = np.split((x @ rotation[:x.shape[1]]).astype(np.float32), 2, axis=1)
+        return [half @ words.T for half, words in zip(halves, self.words)]
 
     def of(self, x: np.ndarray) -> list[list[int]]:
         """Numbers of the filters that each of the unit vectors ``x`` exceeds."""
+        at_once = max(1, PRODUCTS_AT_ONCE // self.codewords)
+        return [row for start in range(0, len(x), at_once) for row in self._of_some(x[start:start + at_once])]
+
+    def _of_some(self, x: np.ndarray) -> list[list[int]]:
         found: list[list[int]] = [[] for _ in x]
-        for code, (rotation, words, threshold) in enumerate(self.codes):
-            for row, first, second in zip(found, *self._products(x, rotation, words)):
+        for code, (rotation, threshold) in enumerate(self.codes):
+            for row, first, second in zip(found, *self._products(x, rotation)):
                 a = np.flatnonzero(first >= threshold - second.max())
                 b = np.flatnonzero(second >= threshold - first.max())
                 i, j = np.nonzero(first[a][:, None] + second[b] >= threshold)
@@ -94,30 +105,64 @@ def vector_filters(vector: Column | str, codewords: int) -> Column:
     return filters(vector)
 
 
-def cosine(a: Column | str, b: Column | str) -> Column:
-    """Cosine of two non-zero vectors of equal length, in double precision."""
+def cosines(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """Cosines of non-zero vectors with those of equal length beside them, in double precision."""
+    out = np.zeros(len(a))
+    for places in a.groupby(a.map(len).to_numpy()).indices.values():
+        out[places] = (_unit_rows(a.iloc[places]) * _unit_rows(b.iloc[places])).sum(axis=1)
+    return out
+
+
+def _smallest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ..., the smallest one that links between ``a`` and ``b`` lead to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        for end in (root[a], root[b]):
+            np.minimum.at(root, end, low)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
-    @F.pandas_udf("double")
-    def products(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = pd.Series(0.0, a.index)
-        for _, same in a.groupby(a.map(len)):
-            out[same.index] = (_unit_rows(same) * _unit_rows(b[same.index])).sum(axis=1)
-        return out
 
-    return products(a, b)
+def summarise_links(links: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b, a_copies, b_copies) as one row for each node: (node, others, root),
+    the copies that it links to and the smallest node that these links lead to."""
+    nodes, ends = np.unique(links[["a", "b"]].to_numpy().T, return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    others = np.bincount(a, links["b_copies"], len(nodes)) + np.bincount(b, links["a_copies"], len(nodes))
+    return pd.DataFrame({"node": nodes, "others": others.astype(np.int64), "root": nodes[_smallest_reachable(a, b, len(nodes))]})
 
 
 def near_vector_links(classes: DataFrame, codewords: int, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Pairs (a, b), a < b, of ``node`` numbers whose vectors have at least
-    ``min_cosine``.  ``classes`` has node, label and vector, all different."""
+    """What links vectors with at least ``min_cosine``: rows (node, others, root).
+
+    ``classes`` has node, label, vector and copies, all vectors of a label different.
+    The sum of ``others`` is the number of copies a node links to, and the pairs
+    (node, root) connect what the links connect.  Links are summed up by the tasks that
+    find them, so that a group of near vectors passes on few rows, not one for each pair.
+    """
     listed = cut_lineage(classes.select("node", "label", F.size("vector").alias("dimension"),
                                         F.explode(vector_filters("vector", codewords)).alias("filter")))
     key = ["label", "dimension", "filter"]
     pairs = (listed.withColumnRenamed("node", "a").join(listed.withColumnRenamed("node", "b"), key)
              .filter("a < b").select("a", "b").distinct())
-    vectors = {n: classes.select(F.col("node").alias(n), F.col("vector").alias(f"{n}_vector")) for n in ("a", "b")}
-    return (pairs.join(vectors["a"], "a").join(vectors["b"], "b")
-            .filter(cosine("a_vector", "b_vector") >= min_cosine).select("a", "b"))
+    ends = {n: classes.select(F.col("node").alias(n), F.col("vector").alias(f"{n}_vector"), F.col("copies").alias(f"{n}_copies"))
+            for n in ("a", "b")}
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, size = [], 0
+        for batch in batches:
+            near = cosines(batch["a_vector"], batch["b_vector"]) >= min_cosine
+            found.append(batch.loc[near, ["a", "b", "a_copies", "b_copies"]])
+            size += len(found[-1])
+            if size >= LINKS_AT_ONCE:
+                yield summarise_links(pd.concat(found))
+                found, size = [], 0
+        if size:
+            yield summarise_links(pd.concat(found))
+
+    return pairs.join(ends["a"], "a").join(ends["b"], "b").mapInPandas(compare, "node long, others long, root long")
 
 
 def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -141,12 +186,10 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     classes = cut_lineage(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("smallest"), F.count("*").alias("copies"))
                           .withColumn("node", F.monotonically_increasing_id()))
     # As many filters as vectors keep the number of vectors in each alike at any size.
-    codewords = min(4096, max(64, math.isqrt(4 * classes.count())))
-    links = cut_lineage(near_vector_links(classes.select("node", "label", "vector"), codewords, min_cosine))
-    sizes = classes.select("node", "copies")
-    linked = (links.union(links.select("b", "a")).join(sizes.withColumnRenamed("node", "b"), "b")
-              .groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others")))
-    grouped = (classes.join(linked, "node", "left").join(connected_components(links), "node", "left")
+    codewords = max(64, math.isqrt(4 * classes.count()))
+    links = cut_lineage(near_vector_links(classes.select("node", "label", "vector", "copies"), codewords, min_cosine))
+    linked = links.groupBy("node").agg(F.sum("others").alias("others"))
+    grouped = (classes.join(linked, "node", "left").join(connected_components(links.select("node", "root")), "node", "left")
                .select("label", "vector", "copies", "others", "smallest", F.coalesce("component_id", "node").alias("root")))
     names = grouped.groupBy("root").agg(F.min("smallest").alias("component_id"))
     named = grouped.join(names, "root").select(

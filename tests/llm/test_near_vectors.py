@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
-from searchtally.llm.near_vectors import CapFilters, embedding_groups, near_vector_groups
+from searchtally.llm.near_vectors import CapFilters, embedding_groups, near_vector_groups, near_vector_links, summarise_links
 from tests.conftest import data_dir
 
 
@@ -28,7 +29,7 @@ def plain_groups(rows, min_cosine=0.98):
 
 def test_filters_catch_near_vectors():
     rng = np.random.default_rng(3)
-    for dimension, codewords in ((64, 64), (64, 450), (7, 64)):
+    for dimension, codewords in ((64, 64), (64, 450), (7, 64), (64, 4096)):
         x = CapFilters._unit(rng.normal(size=(800, dimension)))
         side = rng.normal(size=x.shape)
         side = CapFilters._unit(side - (side * x).sum(axis=1, keepdims=True) * x)
@@ -65,3 +66,18 @@ def test_odd_vectors(spark):
     got = near_vector_groups(spark.createDataFrame([(*v, "x", None) for v in vectors], schema)).collect()
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == sorted(
         [(i, 0, i) for i in (1, 2, 3, 4, 5, 6, 7, 10, 11)] + [(8, 2, 8), (9, 2, 8), (9, 2, 8)])
+
+
+def test_links_are_summed_up():
+    links = pd.DataFrame([(1, 5, 1, 2), (3, 5, 1, 2), (2, 3, 4, 1), (7, 9, 1, 1)], columns=["a", "b", "a_copies", "b_copies"])
+    assert summarise_links(links).to_numpy().tolist() == [[1, 2, 1], [2, 1, 1], [3, 6, 1], [5, 2, 1], [7, 1, 7], [9, 1, 7]]
+    chain = pd.DataFrame({"a": range(999), "b": range(1, 1000), "a_copies": 1, "b_copies": 1}).sample(frac=1, random_state=1)
+    assert set(summarise_links(chain)["root"]) == {0}
+
+
+def test_a_large_group_passes_on_few_rows(spark):
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=32)
+    rows = [(i, 1, (centre + rng.normal(size=32) * 0.05).tolist(), 1) for i in range(600)]
+    found = near_vector_links(spark.createDataFrame(rows, "node long, label int, vector array<double>, copies long"), 64).collect()
+    assert sum(r.others for r in found) == 600 * 599 and len(found) < 600 * 10
