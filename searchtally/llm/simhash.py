@@ -3,8 +3,8 @@
 A fingerprint has 64 bits.  Two of them that differ in at most ``d`` bits
 differ in at most ``d`` bytes, so at least ``8 - d`` of their bytes agree,
 position by position.  The index lists fingerprints under the bytes they hold
-at given positions; only pairs that reach that guaranteed count of shared
-bytes are compared bit by bit.
+at given positions.  The entries that a pair shares are tallied, and only pairs
+that reach the count guaranteed by that many shared bytes are compared bit by bit.
 """
 
 from __future__ import annotations
@@ -61,41 +61,36 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text)
 
 
-def _byte(bits: Column, position: int) -> Column:
-    return F.shiftrightunsigned(bits, 8 * position).bitwiseAND(F.lit(0xFF))
+def _postings(distinct: DataFrame, positions_together: int) -> DataFrame:
+    """Index entries (positions, held, fingerprint) for each choice of that many bytes.
 
-
-def _postings(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Index entries (positions, held, fingerprint).
-
-    Bytes are dealt into two halves of four.  With at least ``8 - max_bits``
-    shared bytes, one half shares at least half as many, rounded up, so a pair
-    that can link meets in an entry for that many positions of one half.
+    Entries of single bytes would each list one in 256 of all fingerprints.
     """
-    together = (8 - max_bits + 1) // 2
     entries = []
-    for half in (range(4), range(4, 8)):
-        for positions in combinations(half, together):
-            mask = sum(0xFF << 8 * p for p in positions)
-            signed = mask - (1 << 64) if mask >> 63 else mask
-            entries.append(F.struct(F.lit(sum(1 << p for p in positions)).alias("positions"),
-                                    F.col("fingerprint").bitwiseAND(F.lit(signed)).alias("held")))
+    for positions in combinations(range(8), positions_together):
+        mask = sum(0xFF << 8 * p for p in positions)
+        signed = mask - (1 << 64) if mask >> 63 else mask
+        entries.append(F.struct(F.lit(sum(1 << p for p in positions)).cast("short").alias("positions"),
+                                F.col("fingerprint").bitwiseAND(F.lit(signed)).alias("held")))
     return distinct.select("fingerprint", F.explode(F.array(*entries)).alias("entry")).select("entry.*", "fingerprint")
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (a, b), a < b, of distinct fingerprints that differ in at most
-    ``max_bits`` bits (0 to 6); ``distinct`` has one column, ``fingerprint``."""
+    ``max_bits`` bits (0 to 6); ``distinct`` has one column, ``fingerprint``.
+
+    Such a pair shares at least ``n = 8 - max_bits`` bytes, and so at least ``n`` of the
+    entries for ``n - 1`` bytes each.  A pair that shares just ``n - 1`` bytes meets in a
+    single entry, as most chance meetings do, and its tally drops it.
+    """
     if not 0 <= max_bits <= 6:
         raise ValueError("max_bits must be from 0 to 6")
-    entries = _postings(distinct, max_bits)
+    shared = 8 - max_bits
+    entries = _postings(distinct, shared - 1)
     a = entries.withColumnRenamed("fingerprint", "a")
     b = entries.withColumnRenamed("fingerprint", "b")
-    changed = F.col("a").bitwiseXOR(F.col("b"))
-    shared = sum((_byte(changed, p) == 0).cast("int") for p in range(8))
-    return (a.join(b, ["positions", "held"])
-            .filter((F.col("a") < F.col("b")) & (shared >= 8 - max_bits) & (F.bit_count(changed) <= max_bits))
-            .select("a", "b").distinct())
+    tallied = a.join(b, ["positions", "held"]).filter("a < b").groupBy("a", "b").agg(F.count("*").alias("met"))
+    return tallied.filter((F.col("met") >= shared) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -46,17 +46,18 @@ def test_fingerprint(text):
     assert text_fingerprint(text) == plain_fingerprint(text)
 
 
-def test_links_of_fingerprints(spark):
+@pytest.mark.parametrize("max_bits", [0, 3, 6])
+def test_links_of_fingerprints(spark, max_bits):
     rng = random.Random(5)
     values = {rng.getrandbits(64) for _ in range(60)}
     for v in list(values):
-        for bits in range(1, 6):
+        for bits in range(1, 8):
             values.add(v ^ sum(1 << b for b in rng.sample(range(64), bits)))
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    got = {tuple(r) for r in fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"))
+    got = {tuple(r) for r in fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), max_bits)
            .collect()}
-    want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 3}
-    assert got == want and want
+    want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits}
+    assert got == want and bool(want) == (max_bits > 0)
 
 
 def test_groups_of_documents(spark):
