@@ -29,13 +29,16 @@ EM_ROUNDS = 4
 # Marks the start of a word in the vocabulary's pieces.
 WORD_START = "▁"
 LETTERS = re.compile(r"[^\W\d_]+")
-# Longer runs of letters are scored in parts of this length.
+# A model is fitted to longer words in parts of this length; texts are scored by whole words.
 PART_LETTERS = 30
-LONGEST_PIECE = 12
 # Probability of a character that no piece covers, in every language.
 UNKNOWN_PROBABILITY = 1e-7
-# Words whose scores a task keeps at a time.
-CACHED_WORDS = 150_000
+# Letters of the words whose scores a task keeps at a time.
+CACHED_LETTERS = 1_200_000
+# Letters whose pieces are looked up together.
+LETTERS_AT_ONCE = 200_000
+# Letters after which the probabilities of a word's beginnings are scaled, as they would vanish in long words.
+SCALED_EVERY = 16
 # Texts whose words are in memory together.
 TEXTS_AT_ONCE = 200
 
@@ -46,17 +49,20 @@ def vocabulary(path: str | None = None) -> list[str]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return sorted({p.lower() for p in pieces if len(p) <= LONGEST_PIECE and LETTERS.fullmatch(p.lstrip(WORD_START) or "a")})
+    return sorted({p.lower() for p in pieces if LETTERS.fullmatch(p.lstrip(WORD_START) or "a")})
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters in lower case, the longest ones in parts."""
+    """Runs of letters in lower case."""
     found = LETTERS.findall((text or "").lower())
     if found and not "".join(found).isalpha():  # signs such as ² and ½ are no letters
         found = "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
-    if max(map(len, found), default=0) <= PART_LETTERS:
-        return found
-    return [w[i:i + PART_LETTERS] for w in found for i in range(0, len(w), PART_LETTERS)]
+    return found
+
+
+def word_parts(text: str | None) -> list[str]:
+    """The words of a text, long ones in parts."""
+    return [w[i:i + PART_LETTERS] for w in words_of(text) for i in range(0, len(w), PART_LETTERS)]
 
 
 def _extend(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -72,7 +78,8 @@ class Segmentations:
         # piece goes on, with the piece's number or -1.
         known = {p[:k]: -1 for p in pieces for k in range(1, len(p))} | {p: i for i, p in enumerate(pieces)}
         self.unknown = len(pieces)
-        letters = np.array(list(known), f"U{LONGEST_PIECE}").view(np.uint32).reshape(len(known), -1)
+        self.longest = max(map(len, known))
+        letters = np.array(list(known), f"U{self.longest}").view(np.uint32).reshape(len(known), -1)
         lengths = np.fromiter(map(len, known), np.int64, len(known))
         hashes = np.zeros(len(known), np.uint64)
         for k in range(letters.shape[1]):
@@ -81,32 +88,57 @@ class Segmentations:
         self.hashes = hashes[order]
         self.ids = np.fromiter(known.values(), np.int32, len(known))[order]
 
-    def batches(self, words: list[str], size: int = 20_000) -> Iterable[tuple[np.ndarray, np.ndarray]]:
-        """(places of the words, piece ids by word, start and length less one); -1
-        where no piece fits.  The words of a batch have the same length."""
+    def batches(self, words: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """(places of the words, letters by word): the words of a batch have the same length."""
         by_length: dict[int, list[int]] = {}
         for place, word in enumerate(words):
             by_length.setdefault(len(word) + 1, []).append(place)
         for n, places in by_length.items():
+            size = max(1, LETTERS_AT_ONCE // n)
             for start in range(0, len(places), size):
                 part = places[start:start + size]
-                yield np.array(part), self._pieces([WORD_START + words[place] for place in part], n)
-
-    def _pieces(self, words: list[str], n: int) -> np.ndarray:
-        letters = np.array(words, f"U{n}").view(np.uint32)
-        ids = np.full((len(letters), LONGEST_PIECE), -1, np.int32)
-        starts = np.arange(len(letters))
-        hashes = np.zeros(len(letters), np.uint64)
-        for k in range(min(LONGEST_PIECE, n)):
-            inside = starts % n + k < n
-            starts, hashes = starts[inside], hashes[inside]
-            hashes = _extend(hashes, letters[starts + k])
-            place = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
-            goes_on = self.hashes[place] == hashes
-            starts, hashes = starts[goes_on], hashes[goes_on]
-            ids[starts, k] = self.ids[place[goes_on]]
+                yield np.array(part), np.array([WORD_START + words[place] for place in part], f"U{n}").view(np.uint32).reshape(-1, n)
+
+    def pieces(self, letters: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Piece ids by word, first letter from ``start`` to ``stop``, and length less one;
+        -1 where no piece fits."""
+        n, width = letters.shape[1], stop - start
+        ids = np.full((len(letters) * width, self.longest), -1, np.int32)
+        rows = np.arange(len(ids))
+        places = rows // width * n + rows % width + start
+        letters, hashes = letters.ravel(), np.zeros(len(ids), np.uint64)
+        for k in range(min(self.longest, n - start)):
+            inside = places % n + k < n
+            rows, places, hashes = rows[inside], places[inside], hashes[inside]
+            hashes = _extend(hashes, letters[places + k])
+            found = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
+            goes_on = self.hashes[found] == hashes
+            rows, places, hashes = rows[goes_on], places[goes_on], hashes[goes_on]
+            ids[rows, k] = self.ids[found[goes_on]]
         ids[:, 0] = np.where(ids[:, 0] < 0, self.unknown, ids[:, 0])
-        return ids.reshape(len(words), n, LONGEST_PIECE)
+        return ids.reshape(-1, width, self.longest)
+
+    def log_probabilities(self, words: list[str], probabilities: np.ndarray) -> np.ndarray:
+        """Logarithm of each word's probability in each language, summed over all its
+        segmentations.  Only the latest beginnings of a word are in memory."""
+        scores = np.zeros((len(words), probabilities.shape[1]))
+        for places, letters in self.batches(words):
+            n, kept = letters.shape[1], self.longest + 1
+            totals = np.zeros((kept, *scores[places].shape))
+            totals[0] = 1
+            for start in range(0, n, LETTERS_AT_ONCE):
+                ids = self.pieces(letters, start, min(n, start + LETTERS_AT_ONCE))
+                for i, fits in enumerate(ids.transpose(1, 2, 0), start):
+                    if i % SCALED_EVERY == SCALED_EVERY - 1:
+                        most = totals.max(axis=0)
+                        totals /= most
+                        scores[places] += np.log(most)
+                    here = totals[i % kept]
+                    k, rows = np.nonzero(fits >= 0)
+                    totals[(i + k + 1) % kept, rows] += here[rows] * probabilities[fits[k, rows]]
+                    here[:] = 0
+            scores[places] += np.log(totals[n % kept])
+        return scores
 
 
 def _forward(ids: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
@@ -115,7 +147,7 @@ def _forward(ids: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     total = np.zeros((n + 1, len(ids), probabilities.shape[1]))
     total[0] = 1
     for i in range(n):
-        for k in range(min(LONGEST_PIECE, n - i)):
+        for k in range(min(ids.shape[2], n - i)):
             total[i + k + 1] += total[i] * probabilities[ids[:, i, k]]
     return total
 
@@ -126,7 +158,7 @@ def _backward(ids: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     total = np.zeros((n + 1, len(ids), probabilities.shape[1]))
     total[n] = 1
     for i in reversed(range(n)):
-        for k in range(min(LONGEST_PIECE, n - i)):
+        for k in range(min(ids.shape[2], n - i)):
             total[i] += total[i + k + 1] * probabilities[ids[:, i, k]]
     return total
 
@@ -139,7 +171,8 @@ def fit_pieces(words: list[str], counts: np.ndarray, pieces: list[str], rounds:
     """
     size = len(pieces)
     fitted = np.append(np.full(size, 1 / size), [UNKNOWN_PROBABILITY, 0])
-    cuts = [(counts[places], ids) for places, ids in Segmentations(pieces).batches(words)]
+    known = Segmentations(pieces)
+    cuts = [(counts[places], known.pieces(letters, 0, letters.shape[1])) for places, letters in known.batches(words)]
     for _ in range(rounds):
         expected = np.zeros(size + 2)
         for weight, ids in cuts:
@@ -147,7 +180,7 @@ def fit_pieces(words: list[str], counts: np.ndarray, pieces: list[str], rounds:
             ahead, behind = _forward(ids, p)[:, :, 0], _backward(ids, p)[:, :, 0]
             share = weight / ahead[-1]
             for i in range(ids.shape[1]):
-                for k in range(min(LONGEST_PIECE, ids.shape[1] - i)):
+                for k in range(min(ids.shape[2], ids.shape[1] - i)):
                     use = ids[:, i, k]
                     expected += np.bincount(use % (size + 2), share * ahead[i] * fitted[use] * behind[i + k + 1],
                                             size + 2)
@@ -170,16 +203,15 @@ class LanguageModel:
 
     def _places(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Row of each word in the table of kept word scores, and that table."""
-        if "rows" not in self._cache or len(self._cache["rows"]) > CACHED_WORDS:
-            self._cache.update(rows={}, scores=np.zeros((0, len(self.languages))))
+        if self._cache.get("letters", CACHED_LETTERS) >= CACHED_LETTERS:
+            self._cache.update(rows={}, letters=0, scores=np.zeros((0, len(self.languages))))
         rows = self._cache["rows"]
         new = [w for w in dict.fromkeys(words) if w not in rows]
         if new:
-            scores = np.zeros((len(new), len(self.languages)))
-            cuts = self._cache.setdefault("cuts", None) or Segmentations(self.pieces)
-            self._cache["cuts"] = cuts
-            for places, ids in cuts.batches(new):
-                scores[places] = np.log(np.maximum(_forward(ids, self.probabilities)[-1], 1e-300))
+            if "cuts" not in self._cache:
+                self._cache["cuts"] = Segmentations(self.pieces)
+            scores = self._cache["cuts"].log_probabilities(new, self.probabilities)
+            self._cache["letters"] += sum(map(len, new))
             rows.update(zip(new, range(len(rows), len(rows) + len(new))))
             self._cache["scores"] = np.concatenate([self._cache["scores"], scores])
         return np.fromiter(map(rows.__getitem__, words), np.int64, len(words)), self._cache["scores"]
@@ -228,7 +260,7 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
 
     @F.pandas_udf("array<string>")
     def words(texts: pd.Series) -> pd.Series:
-        return texts.map(words_of)
+        return texts.map(word_parts)
 
     counts = (usable.select("lang", F.explode(words("text")).alias("word"))
               .groupBy("lang", "word").agg(F.count("*").alias("n")))

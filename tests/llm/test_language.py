@@ -74,3 +74,17 @@ def test_nothing_to_learn_from(spark, rows):
 def test_number_signs_are_no_letters():
     assert words_of("② ½ a²b Ⅷ x٣") == ["a", "b", "x"]
     assert words_of("²") == []
+
+
+def test_long_words_are_scored_whole():
+    pieces = ["▁", "a", "b", "ab", "abbaabbaabbaabba"]
+    table = np.array([[0.2, 0.3], [0.3, 0.1], [0.1, 0.3], [0.2, 0.2], [0.2, 0.1], [UNKNOWN_PROBABILITY] * 2, [0, 0]])
+    model = LanguageModel(["x", "y"], pieces, table)
+    word = "abbaabbaabbaabba" * 3 + "aab" * 700 + "z"
+    # Logarithms of the probabilities of all beginnings of the word, summed one cut at a time.
+    totals = [np.zeros(2)]
+    for end in range(1, len(word) + 2):
+        ways = [totals[end - len(p)] + np.log(q) for p, q in zip([*pieces, "z"], table) if ("▁" + word)[:end].endswith(p)]
+        totals.append(np.logaddexp.reduce(ways))
+    places, scores = model._places([word, "ab"])
+    assert np.allclose(scores[places[0]], totals[-1]) and totals[-1].max() < -700
