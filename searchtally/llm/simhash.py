@@ -88,7 +88,9 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     shared = 8 - max_bits
     entries = _postings(distinct, shared - 1)
     a = entries.withColumnRenamed("fingerprint", "a")
-    b = entries.withColumnRenamed("fingerprint", "b")
+    # Spark estimates the entries by the fingerprints they come from, which are far fewer, and
+    # would gather them in its driver for a broadcast.
+    b = entries.withColumnRenamed("fingerprint", "b").hint("merge")
     tallied = a.join(b, ["positions", "held"]).filter("a < b").groupBy("a", "b").agg(F.count("*").alias("met"))
     return tallied.filter((F.col("met") >= shared) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
 

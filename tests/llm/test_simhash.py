@@ -60,6 +60,12 @@ def test_links_of_fingerprints(spark, max_bits):
     assert got == want and bool(want) == (max_bits > 0)
 
 
+def test_index_entries_are_never_broadcast(spark):
+    links = fingerprint_links(spark.range(100).selectExpr("id AS fingerprint").distinct())
+    links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_of_documents(spark):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(400)]
