@@ -230,6 +230,17 @@ def test_counts_per_file_across_restart(spark, tmp_path):
             assert got == {n: want[n] for n in range(i + 1)}
 
 
+@pytest.mark.parametrize("job, out", [("term_count_snapshots_per_file", "snapshots")])
+def test_few_lines_need_one_state_partition(spark, tmp_path, job, out):
+    from searchtally.plans import streams
+
+    src, before = str(tmp_path / "in"), spark.conf.get("spark.sql.shuffle.partitions")
+    _write_file(spark, src, "f0", [f"[{i}]" for i in range(50)], 1_700_000_000)
+    assert getattr(streams, job)(spark, src, run=str(tmp_path / "run")).count() == 50
+    assert len(list((tmp_path / "run" / out / "batch_id=0").glob("*.parquet"))) == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_serving_plan_restarts_from_its_folder(spark, small_base, tmp_path):
     from searchtally.plans import streams
 
