@@ -230,7 +230,7 @@ def test_counts_per_file_across_restart(spark, tmp_path):
             assert got == {n: want[n] for n in range(i + 1)}
 
 
-@pytest.mark.parametrize("job, out", [("term_count_snapshots_per_file", "snapshots")])
+@pytest.mark.parametrize("job, out", [("term_count_snapshots_per_file", "snapshots"), ("term_count_updates_per_file", "updates")])
 def test_few_lines_need_one_state_partition(spark, tmp_path, job, out):
     from searchtally.plans import streams
 
