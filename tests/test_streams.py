@@ -241,6 +241,15 @@ def test_few_lines_need_one_state_partition(spark, tmp_path, job, out):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_replay_of_few_lines_needs_one_state_partition(spark, tmp_path):
+    from searchtally.plans import streams
+
+    rows = [("old.log", i, bytearray(_line(f"[{i}]").encode())) for i in range(50)]
+    spark.createDataFrame(rows, streams.LEGACY_LINE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in"))
+    assert streams.log_replay_backfill(spark, str(tmp_path / "in"), run=str(tmp_path / "run")).count() == 50
+    assert len(list((tmp_path / "run/updates/batch_id=0").glob("*.parquet"))) == 1
+
+
 def test_serving_plan_restarts_from_its_folder(spark, small_base, tmp_path):
     from searchtally.plans import streams
 
