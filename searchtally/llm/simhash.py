@@ -111,11 +111,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                      simhash(docs[text_col], shingle_words).alias("fingerprint")))
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
     groups = connected_components(fingerprint_links(classes.select("fingerprint"), max_bits))
-    grouped = (classes.join(groups, classes["fingerprint"] == groups["node"], "left")
+    # These tables have up to a row for each document, which Spark's driver should not gather for a broadcast.
+    grouped = (classes.join(groups.hint("merge"), classes["fingerprint"] == groups["node"], "left")
                .select("fingerprint", "smallest", F.coalesce("component_id", "fingerprint").alias("root")))
     names = grouped.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    named = grouped.join(names, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = grouped.join(names.hint("merge"), "root").select("fingerprint", "component_id")
+    return marked.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -66,6 +66,13 @@ def test_index_entries_are_never_broadcast(spark):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_classes_of_documents_are_never_broadcast(spark):
+    groups = near_duplicate_groups(spark.range(100).selectExpr("id AS doc_id", "concat('word ', id) AS text"))
+    assert groups.count() == 100
+    groups.collect()
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_of_documents(spark):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(400)]
