@@ -167,9 +167,10 @@ def mix(docs: DataFrame, schedules: dict[str | None, list[float]] | None = None,
     in_part = F.when(fits, F.col("before")).otherwise(F.col("late_begin"))
     chosen = F.when(in_part.isNull(), begins).otherwise(
         F.concat(begins, F.array(F.col("whole") * F.col("source_size") + in_part)))
-    return (taken.withColumn("positions", due("source", chosen))
-            .select("doc_id", "text_hash", "size", "source_size", "target",
-                    F.size("positions").alias("copies"), "positions"))
+    # There are as many copies as begins; counting these needs no Python, where a filter by copies
+    # would have the positions worked out twice, each time in a process of its own.
+    return taken.select("doc_id", "text_hash", "size", "source_size", "target",
+                        F.size(chosen).alias("copies"), due("source", chosen).alias("positions"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",

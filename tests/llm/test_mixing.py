@@ -66,3 +66,10 @@ def test_odd_documents(spark):
     assert mixed.columns == docs.columns
     words = {r.doc_id: r["size"] for r in got}
     assert sum(r["size"] * r.copies for r in got) == sum(words[r.doc_id] for r in mixed.collect())
+
+
+def test_positions_are_worked_out_once(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, "d e", "y"), (3, "f", None)], "doc_id long, text string, source string")
+    chosen = mix(docs).filter("copies > 0")
+    assert all(r.copies == len(r.positions) for r in chosen.collect())
+    assert chosen._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
