@@ -10,6 +10,8 @@ So the size of batches, restarts and repeated batches leave the stores the same.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from searchtally.functions.text import normalize_delimiters, strip_brackets
 from searchtally.operators.archive import latest_per_key
 from searchtally.operators.counts import COUNTER_COLUMN, COUNTER_ROW
 from searchtally.operators.records import WEBLOG_COLUMNS, merge_feeds, with_fields, with_row_key
-from searchtally.sinks.stream import ServingTable, batch_path, read_batches, run_until_done, write_batch
+from searchtally.sinks.stream import ServingTable, read_batches, run_until_done, write_batch
 from searchtally.sources.tables import is_directory
 from searchtally.streaming.jobs import LINE_ORDER, read_archive, serving_stream
 
@@ -34,7 +36,6 @@ class SearchService:
     def deliver(self, lines: DataFrame, batch_id: int) -> None:
         """Write one batch of cleaned lines (file_name, line_no, raw_value, value) to
         all stores but the serving table."""
-        spark = lines.sparkSession
         parsed = with_fields(lines).withColumn("file_day", F.regexp_extract("file_name", r"\d{4}-\d{2}-\d{2}", 0)).persist()
         try:
             write_batch(parsed.select(F.lit(self.topic).alias("topic"), F.lit(None).cast("string").alias("key"), "value"),
@@ -48,7 +49,7 @@ class SearchService:
                                   lambda path: path.isNotNull())
             write_batch(parsed.withColumn("refused_by", F.explode(refused_by)).select(
                 "refused_by", "file_name", "line_no", F.col("raw_value").alias("value"), "n_fields"), f"{self.root}/rejects", batch_id)
-            received = spark.read.parquet(batch_path(f"{self.root}/topic", batch_id)).agg(F.count("*").alias("count"))
+            received = parsed.agg(F.count("*").alias("count"))
             write_batch(received.select(F.lit(COUNTER_ROW).alias("id"), F.lit(COUNTER_COLUMN).alias("qualifier"), "count"),
                         f"{self.root}/counter", batch_id)
         finally:
@@ -85,9 +86,9 @@ class SearchService:
             self.stop()
             raise
 
-    def archive(self, spark: SparkSession) -> DataFrame:
-        """The archive: the last record of each id."""
-        return read_archive(spark, f"{self.root}/archive", LINE_ORDER)
+    def archive(self, spark: SparkSession, columns: Sequence[str] = WEBLOG_COLUMNS) -> DataFrame:
+        """The archive: the last record of each id, with those of its ``columns``."""
+        return read_archive(spark, f"{self.root}/archive", LINE_ORDER, columns)
 
     def lines_received(self, spark: SparkSession) -> DataFrame:
         """The ingest counter over all lines, rejected ones included: (id, qualifier, count)."""
@@ -98,7 +99,7 @@ class SearchService:
         number of archive records with that title.  No lines give no titles."""
         if not is_directory(spark, f"{self.root}/archive"):
             return spark.createDataFrame([], "titleName string, count bigint, archived bigint")
-        kept = (self.archive(spark).groupBy(strip_brackets("searchname").alias("titleName"))
+        kept = (self.archive(spark, ["searchname"]).groupBy(strip_brackets("searchname").alias("titleName"))
                 .agg(F.count("*").alias("archived")))
         return self.serving.current(spark).join(kept, "titleName", "left").na.fill(0, ["archived"]).select(
             "titleName", "count", "archived")

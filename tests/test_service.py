@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from searchtally.plans import common, streams
 from searchtally.sinks.stream import read_batches
 from searchtally.sources.logs import LOG_LINE_SCHEMA, stream_stored_lines
+from searchtally.streaming import service as service_module
 from searchtally.streaming.service import SearchService
 from tests.conftest import normalize
+from tests.test_plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +59,24 @@ def test_whole_job(spark, small_base, wanted):
     assert normalize(streams.search_service_job(spark, small_base).collect()) == wanted
 
 
+def test_stores_are_read_only_for_what_is_asked(spark, small_base, tmp_path, monkeypatch):
+    read = []
+
+    def write_batch(df, root, batch_id):
+        read.extend(df.inputFiles())
+        df.write.parquet(f"{root}/batch_id={batch_id}")
+
+    monkeypatch.setattr(service_module, "write_batch", write_batch)
+    service = SearchService(str(tmp_path / "service"))
+    lines = common.log_lines(spark, small_base)
+    lines = lines.union(lines.limit(1).withColumn("value", F.lit(None).cast("string"))).withColumn("raw_value", F.col("value"))
+    service.deliver(lines, 0)
+    assert not [f for f in read if str(tmp_path) in f]
+    assert service.lines_received(spark).select("count").collect() == [(lines.count(),)]
+    text = plan_text(service.titles(spark))
+    assert "searchname:string" in text and "cliurl" not in text
+
+
 def test_restarts_and_repeated_batches(spark, small_base, wanted, tmp_path):
     lines, folder = common.log_lines(spark, small_base), str(tmp_path / "lines")
     for part in range(4):
