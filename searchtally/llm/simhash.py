op8_simhash: list each fingerprint in 32 index entries, not 70

Symptom: Finding near duplicates shuffled 327 MB and read 628 MB of it for 0.51 GB of documents.
Evidence: 300 MB were index entries: 70 for each distinct fingerprint, one for every choice of four of its bytes, each with a copy of those bytes beside the fingerprint.
Fix: Only the 32 choices with an odd sum of positions are listed, since any five shared bytes still meet in two of them, and the join takes the bytes from the fingerprint itself.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 544 -> 435 s, shuffle 0.53 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 2810 -> 2024 s, shuffle 5.32 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 235 -> 303 MB; with hot keys, at 0.6 GB of input CPU 438 -> 389 s, shuffle 0.46 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 310 -> 143 MB.

@@ -61,38 +61,48 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text)
 
 
-def _postings(distinct: DataFrame, positions_together: int) -> DataFrame:
-    """Index entries (positions, held, fingerprint) for each choice of that many bytes.
+def index_positions(shared: int) -> list[tuple[int, ...]]:
+    """Choices of ``shared - 1`` of a fingerprint's eight bytes, of which any ``shared``
+    bytes hold two or more.
+
+    From five bytes on, those whose positions have an odd sum are enough.  Only four
+    positions are even and four odd, so at least two of the bytes can be left out to
+    give an odd sum.
+    """
+    choices = list(combinations(range(8), shared - 1))
+    return [c for c in choices if sum(c) % 2] if shared >= 5 else choices
+
+
+def _postings(distinct: DataFrame, shared: int) -> DataFrame:
+    """Index entries (fingerprint, mask); each mask covers the bytes of one choice.
 
     Entries of single bytes would each list one in 256 of all fingerprints.
     """
-    entries = []
-    for positions in combinations(range(8), positions_together):
-        mask = sum(0xFF << 8 * p for p in positions)
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        entries.append(F.struct(F.lit(sum(1 << p for p in positions)).cast("short").alias("positions"),
-                                F.col("fingerprint").bitwiseAND(F.lit(signed)).alias("held")))
-    return distinct.select("fingerprint", F.explode(F.array(*entries)).alias("entry")).select("entry.*", "fingerprint")
+    masks = [sum(0xFF << 8 * p for p in positions) for positions in index_positions(shared)]
+    signed = [F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks]
+    return distinct.select("fingerprint", F.explode(F.array(*signed)).alias("mask"))
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (a, b), a < b, of distinct fingerprints that differ in at most
     ``max_bits`` bits (0 to 6); ``distinct`` has one column, ``fingerprint``.
 
-    Such a pair shares at least ``n = 8 - max_bits`` bytes, and so at least ``n`` of the
+    Such a pair shares at least ``n = 8 - max_bits`` bytes, and so at least two of the
     entries for ``n - 1`` bytes each.  A pair that shares just ``n - 1`` bytes meets in a
-    single entry, as most chance meetings do, and its tally drops it.
+    single entry at most, as chance meetings mostly do, and its tally drops it.
     """
     if not 0 <= max_bits <= 6:
         raise ValueError("max_bits must be from 0 to 6")
-    shared = 8 - max_bits
-    entries = _postings(distinct, shared - 1)
-    a = entries.withColumnRenamed("fingerprint", "a")
+    entries = _postings(distinct, 8 - max_bits)
+    a = entries.select(F.col("fingerprint").alias("a"), F.col("mask").alias("a_mask"))
     # Spark estimates the entries by the fingerprints they come from, which are far fewer, and
     # would gather them in its driver for a broadcast.
-    b = entries.withColumnRenamed("fingerprint", "b").hint("merge")
-    tallied = a.join(b, ["positions", "held"]).filter("a < b").groupBy("a", "b").agg(F.count("*").alias("met"))
-    return tallied.filter((F.col("met") >= shared) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
+    b = entries.select(F.col("fingerprint").alias("b"), F.col("mask").alias("b_mask")).hint("merge")
+    # The bytes themselves are part of the fingerprint, so entries are shuffled without them.
+    same_entry = (F.col("a_mask") == F.col("b_mask")) & (
+        F.col("a").bitwiseAND(F.col("a_mask")) == F.col("b").bitwiseAND(F.col("b_mask")))
+    tallied = a.join(b, same_entry).filter("a < b").groupBy("a", "b").agg(F.count("*").alias("met"))
+    return tallied.filter((F.col("met") >= 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

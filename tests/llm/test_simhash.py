@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 import xxhash
 
 from searchtally.llm.components import connected_components
-from searchtally.llm.simhash import (fingerprint_links, keep_one_of_each_group, near_duplicate_groups,
+from searchtally.llm.simhash import (fingerprint_links, index_positions, keep_one_of_each_group, near_duplicate_groups,
                                      text_fingerprint)
 
 
@@ -46,7 +47,18 @@ def test_fingerprint(text):
     assert text_fingerprint(text) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("max_bits", [0, 3, 6])
+@pytest.mark.parametrize("shared", range(2, 9))
+def test_shared_bytes_meet_in_two_index_entries(shared):
+    choices = index_positions(shared)
+    assert {len(c) for c in choices} == {shared - 1}
+    assert all(sum(set(c) <= set(held) for c in choices) >= 2 for held in combinations(range(8), shared))
+
+
+def test_few_index_entries_for_the_usual_distance():
+    assert len(index_positions(5)) == 32
+
+
+@pytest.mark.parametrize("max_bits", range(7))
 def test_links_of_fingerprints(spark, max_bits):
     rng = random.Random(5)
     values = {rng.getrandbits(64) for _ in range(60)}
