op10_personal_data: look for numbers and addresses only where a digit or @ is

Symptom: Finding personal data took 267 seconds of task CPU for each GB of documents, 236 of them in Python.
Evidence: A profile put nearly all of it in one regular expression, run over every text twice, which was tried at each character of each word. In long runs without spaces, as in Chinese, its cost grew with the square of their length.
Fix: The next digit or @ is searched for first, and the expression is tried only at the word around it. The pattern for IP addresses starts with a digit too, so that other text is skipped.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 371 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2165 -> 852 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 221 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -30,11 +30,13 @@ LONGEST_SPAN = 20
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-# No match begins inside a run of digits, so none is tried there.
-IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
+# No match begins inside a run of digits, so none is tried there.  The digit comes
+# first, as the search then skips all other text quickly.
+IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKENS = re.compile(r"[^\W\d_]+|[0-9]+|.", re.DOTALL)
+MARK = re.compile("[0-9@]")
 # Words with a digit or @, and what such words next to each other span.
 STRETCH = re.compile(r"[^\s0-9@]*+[0-9@]\S*+(?:\s[^\s0-9@]*+[0-9@]\S*+)*+")
 
@@ -59,6 +61,19 @@ def passes_luhn(digits: list[int]) -> bool:
     return (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
 
 
+def find_stretches(text: str) -> list[re.Match]:
+    """All matches of :data:`STRETCH`, each tried only at the word of the next digit
+    or ``@``, as most text has neither."""
+    found, end = [], 0
+    while mark := MARK.search(text, end):
+        start = mark.start()
+        while start > end and not text[start - 1].isspace():
+            start -= 1
+        found.append(STRETCH.match(text, start))
+        end = found[-1].end()
+    return found
+
+
 def _emails(text: str) -> list[Span]:
     found, floor, at = [], 0, text.find("@")
     while at >= 0:
@@ -196,7 +211,7 @@ def fit_field(stretches: list[str], epochs: int = EPOCHS) -> np.ndarray:
 def personal_spans(text: str | None, weights: np.ndarray) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, found by a pattern) in code points, by start and kind."""
     text = text or ""
-    stretches = [m for m in STRETCH.finditer(text)]
+    stretches = find_stretches(text)
     if not stretches:
         return []
     base = pattern_spans(text)
@@ -234,7 +249,7 @@ def train_field(texts: DataFrame, text_col: str = "text", max_stretches: int = T
 
     @F.pandas_udf("array<struct<form:string,stretch:string>>")
     def stretches(column: pd.Series) -> pd.Series:
-        return pd.Series([[{"form": _form(m[0]), "stretch": m[0]} for m in STRETCH.finditer(t or "")
+        return pd.Series([[{"form": _form(m[0]), "stretch": m[0]} for m in find_stretches(t or "")
                            if len(m[0]) <= 200] for t in column], dtype=object)
 
     forms = (texts.select(F.explode(stretches(texts[text_col])).alias("found"))

@@ -12,8 +12,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from searchtally.llm.personal_data import (ALWAYS_TRAINED, KINDS, Lattice, find_personal_data, fit_field, mask_personal_data, masked,
-                                           passes_luhn, pattern_spans, personal_data_spans, personal_spans, train_field)
+from searchtally.llm.personal_data import (ALWAYS_TRAINED, KINDS, STRETCH, Lattice, find_personal_data, find_stretches, fit_field,
+                                           mask_personal_data, masked, passes_luhn, pattern_spans, personal_data_spans, personal_spans,
+                                           train_field)
 from tests.conftest import data_dir
 
 CARD = "4111111111111111"
@@ -41,6 +42,19 @@ def test_patterns():
         assert pattern_spans(text) == plain_spans(text)
 
 
+def test_stretches():
+    rng = random.Random(8)
+    parts = ["a", "é", "中文", "1", "@", "23", "٣", ".", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "\u2003", "\u200b"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
+        assert [m.span() for m in find_stretches(text)] == [m.span() for m in STRETCH.finditer(text)]
+
+
+def test_long_words_without_digits_are_passed_over_at_once():
+    assert find_stretches("中" * 3_000_000) == []
+    assert [m.span() for m in find_stretches("中" * 1_000_000 + " a1 2 b")] == [(1_000_001, 1_000_005)]
+
+
 @pytest.fixture(scope="module")
 def weights():
     return fit_field(list(ALWAYS_TRAINED))
