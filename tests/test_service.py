@@ -77,6 +77,25 @@ def test_stores_are_read_only_for_what_is_asked(spark, small_base, tmp_path, mon
     assert "searchname:string" in text and "cliurl" not in text
 
 
+def test_archive_of_one_batch_is_not_resolved_again(spark, small_base, tmp_path):
+    service = SearchService(str(tmp_path / "service"))
+    lines = common.log_lines(spark, small_base).withColumn("raw_value", F.col("value"))
+    lines = lines.withColumn("value", F.translate("value", "\t ", ",,"))
+    service.deliver(lines, 0)
+    one = service.archive(spark)
+    assert "Exchange" not in plan_text(one)
+    first = normalize(one.collect())
+    assert len({r[0] for r in first}) == len(first) > 0
+    # Of a repeated id, the record of the later day wins, whichever batch comes last.
+    later = lines.limit(20).withColumn("value", F.regexp_replace("value", "[^,]+$", "new"))
+    service.deliver(later.withColumn("file_name", F.lit("2999-01-01.log")), 1)
+    service.deliver(lines.withColumn("file_name", F.lit("1999-01-01.log")), 2)
+    both = service.archive(spark)
+    assert "Exchange" in plan_text(both)
+    assert {r.id for r in both.collect()} == {r[0] for r in first} and both.count() == len(first)
+    assert both.filter("cliurl = 'new'").count() > 0
+
+
 def test_restarts_and_repeated_batches(spark, small_base, wanted, tmp_path):
     lines, folder = common.log_lines(spark, small_base), str(tmp_path / "lines")
     for part in range(4):
